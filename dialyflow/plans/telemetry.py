@@ -94,7 +94,12 @@ def last_n_per_card(readings: DataFrame, cards: DataFrame, run_date: dt.date | s
     r = running_readings(readings, run_date, received_by_day_end).where(
         F.col("nfcno").isNotNull())
     newest = top_n_per_key(r, ["nfcno", "run_date"], ["hddate", "reading_id"], n, dense=True)
-    newest = newest.dropDuplicates(["reading_id"])
+    return rank_card_owners(newest.dropDuplicates(["reading_id"]), cards, n)
+
+
+def rank_card_owners(newest: DataFrame, cards: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    """Resolve a card's newest readings to its registered patients and keep the
+    first ``n`` joined rows per card and day (patientid breaks ties)."""
     joined = newest.join(cards.select("nfcno", "patientid"), "nfcno")
     order = [F.col("hddate").desc(), F.col("reading_id").desc(), F.col("patientid").asc()]
     return top_n_per_key(joined, ["nfcno", "run_date"], order, n, rank_col="rn")
@@ -129,15 +134,20 @@ def latest_manual_vitals(manual_vitals: DataFrame,
 
 # ---------------------------------------------------------------- enrichment
 
-def _patient_readings(sessions: DataFrame, readings: DataFrame, cards: DataFrame,
+def _patient_readings(sessions: DataFrame, readings: DataFrame | None, cards: DataFrame,
                       manual_vitals: DataFrame, run_date, n: int,
-                      received_by_day_end: bool) -> DataFrame:
+                      received_by_day_end: bool, ranked: DataFrame | None = None) -> DataFrame:
     """Latest session per patient and day, its newest readings (by card), and the
-    session's latest charted vitals, with the fallback vitals computed."""
+    session's latest charted vitals, with the fallback vitals computed.
+
+    ``ranked`` may give the newest rows per card already resolved to patients
+    (as a stream keeps them); otherwise they are computed from ``readings``.
+    """
     s = latest_sessions(sessions, run_date).select(
         "patientid", "run_date", F.col("id").alias("hd_id"), "chartid", "bedno",
         "startdt", "enddt")
-    r = last_n_per_card(readings, cards, run_date, n, received_by_day_end)
+    r = ranked if ranked is not None else last_n_per_card(
+        readings, cards, run_date, n, received_by_day_end)
     v = latest_manual_vitals_by_day(manual_vitals, run_date).select(
         F.col("hdid").alias("hd_id"), "run_date", F.col("systolic").alias("mv_systolic"),
         F.col("diastolic").alias("mv_diastolic"), F.col("pulse").alias("mv_pulse"))
@@ -180,13 +190,16 @@ def unit_calibration(readings: DataFrame, rules: DataFrame) -> DataFrame:
     return C.calibrate(r, C.valid_rules(rules))
 
 
-def telemetry_rows(sessions: DataFrame, plans: DataFrame, readings: DataFrame,
+def telemetry_rows(sessions: DataFrame, plans: DataFrame, readings: DataFrame | None,
                    cards: DataFrame, manual_vitals: DataFrame, rules: DataFrame,
                    run_date: dt.date | str | None, n: int = DEFAULT_N,
-                   received_by_day_end: bool = False) -> DataFrame:
-    """Telemetry rows with ``run_date``; one day, or every day when ``run_date`` is None."""
+                   received_by_day_end: bool = False, ranked: DataFrame | None = None,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Telemetry rows with ``run_date``; one day, or every day when ``run_date`` is None.
+
+    ``keep`` names extra columns of the ranked readings to carry along."""
     j = _patient_readings(sessions, readings, cards, manual_vitals, run_date, n,
-                          received_by_day_end)
+                          received_by_day_end, ranked)
     p = plan_rows(plans, run_date).withColumnRenamed("hdid", "hd_id")
     joined = j.join(p, ["hd_id", "run_date"])
     out = joined.select(
@@ -200,6 +213,7 @@ def telemetry_rows(sessions: DataFrame, plans: DataFrame, readings: DataFrame,
         F.lit(X.TARGET_ARTERIAL_BLOOD_FLOW).cast("float").alias("target_arterial_blood_flow"),
         "target_sodium",
         *[F.col(src).cast("float").alias(out) for out, src in list(READING_FIELDS.items())[6:]],
+        *keep,
     )
     return C.calibrate(out, C.valid_rules(rules))
 
