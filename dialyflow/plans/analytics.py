@@ -331,3 +331,32 @@ SELECT machineid, CAST(hddate AS DATE) AS day, count(*) AS n_readings,
      AND starts_with(upper(machineid), upper(v.vendor_prefix))) FROM v), false) AS calibrated
 FROM r GROUP BY ALL
 """
+
+BP_SOURCE_MIX_SQL = f"""
+WITH {T._DAILY.format(sodium='NULL', timely='')},
+x AS (SELECT s.run_date, k.systolic, k.diastolic, v.systolic AS ms, v.diastolic AS md,
+        coalesce(k.systolic, v.systolic) AS bps
+      FROM s JOIN k ON k.patientid = s.patientid AND k.run_date = s.run_date
+      LEFT JOIN v ON v.hdid = s.id AND v.run_date = s.run_date)
+SELECT run_date, count(*) AS n_rows, count(*) FILTER (WHERE systolic IS NOT NULL) AS n_machine,
+  count(*) FILTER (WHERE systolic IS NULL AND bps IS NOT NULL) AS n_charted,
+  count(*) FILTER (WHERE bps IS NULL) AS n_missing,
+  count(*) FILTER (WHERE
+    (CASE WHEN systolic IS NOT NULL THEN 'm' WHEN ms IS NOT NULL THEN 'c' ELSE 'n' END)
+    <> (CASE WHEN diastolic IS NOT NULL THEN 'm' WHEN md IS NOT NULL THEN 'c' ELSE 'n' END))
+    AS n_mixed
+FROM x GROUP BY run_date
+"""
+
+CALIBRATED_UF_BY_VENDOR_SQL = f"""
+WITH {T._VALID_RULES},
+r AS (SELECT DISTINCT reading_id, machineid, CAST(hddate AS DATE) AS day,
+        CAST(ufrate AS FLOAT) AS uf_rate, CAST(ufvolumn AS FLOAT) AS total_uf
+      FROM readings WHERE startflag = '1'),
+c AS (SELECT day, r_uf_rate.vendor_prefix AS vendor_prefix,
+        {T._calibrated_sql('uf_rate', 'uf_rate')} AS uf, {T._calibrated_sql('total_uf', 'total_uf')} AS tu
+      FROM r {T._rule_joins(['uf_rate', 'total_uf'])})
+SELECT day, vendor_prefix, count(*) AS n_readings, avg(CAST(uf AS DOUBLE)) AS avg_uf_rate,
+  max(CAST(uf AS DOUBLE)) AS max_uf_rate, avg(CAST(tu AS DOUBLE)) AS avg_total_uf
+FROM c GROUP BY ALL
+"""

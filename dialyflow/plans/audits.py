@@ -348,3 +348,36 @@ SELECT r.patientid, r.lab, r.date AS value_date,
   CAST(DATE '2024-01-15' - CAST(r.date AS DATE) AS INT) AS age_days
 FROM ranked r JOIN s USING (patientid) WHERE rn = 1
 """
+
+FEATURE_COVERAGE_SQL = f"""
+WITH s AS ({S._DAILY_LATEST_SESSIONS_SQL}),
+fb AS (SELECT run_date, count(*) AS n FROM ({S.STATIC_FEATURES_BACKFILL_SQL}) GROUP BY run_date),
+x AS (SELECT s.run_date,
+  EXISTS (SELECT 1 FROM weights w WHERE w.hdid = s.id AND CAST(w.hddate AS DATE) = s.run_date) AS hw,
+  EXISTS (SELECT 1 FROM plans p WHERE p.hdid = s.id AND CAST(p.hddate AS DATE) = s.run_date) AS hp,
+  EXISTS (SELECT 1 FROM intake i WHERE i.patientid = s.patientid) AS hi,
+  EXISTS (SELECT 1 FROM labs l WHERE l.patientid = s.patientid
+          AND (l.date IS NULL OR l.date < s.run_date + INTERVAL 1 DAY)) AS hl
+  FROM s),
+agg AS (SELECT run_date, count(*) AS n_patients, count(*) FILTER (WHERE hw) AS n_with_weight,
+  count(*) FILTER (WHERE hp) AS n_with_plan, count(*) FILTER (WHERE hi) AS n_with_intake,
+  count(*) FILTER (WHERE hl) AS n_with_labs, count(*) FILTER (WHERE hw AND hp AND hi) AS n_complete
+  FROM x GROUP BY run_date)
+SELECT agg.*, coalesce(fb.n, 0) AS n_feature_rows FROM agg LEFT JOIN fb USING (run_date)
+"""
+
+TELEMETRY_COVERAGE_SQL = f"""
+WITH {T._DAILY.format(sodium=T._SODIUM.format(c='hdliqna'), timely=T._TIMELY)},
+tb AS (SELECT run_date, count(DISTINCT patient_uuid) AS np, count(*) AS nr
+       FROM ({T.TELEMETRY_BACKFILL_SQL}) GROUP BY run_date),
+x AS (SELECT s.run_date,
+  EXISTS (SELECT 1 FROM k WHERE k.patientid = s.patientid AND k.run_date = s.run_date) AS hr,
+  EXISTS (SELECT 1 FROM p WHERE p.hdid = s.id AND p.run_date = s.run_date) AS hp,
+  EXISTS (SELECT 1 FROM v WHERE v.hdid = s.id AND v.run_date = s.run_date) AS hc
+  FROM s),
+agg AS (SELECT run_date, count(*) AS n_patients, count(*) FILTER (WHERE hr) AS n_with_readings,
+  count(*) FILTER (WHERE hp) AS n_with_plan, count(*) FILTER (WHERE hc) AS n_with_chart
+  FROM x GROUP BY run_date)
+SELECT agg.*, coalesce(tb.np, 0) AS n_telemetry_patients, coalesce(tb.nr, 0) AS n_telemetry_rows
+FROM agg LEFT JOIN tb USING (run_date)
+"""

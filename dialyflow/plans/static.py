@@ -421,3 +421,48 @@ JOIN intake i ON i.patientid = s.patientid
 LEFT JOIN l ON l.patientid = s.patientid
 LEFT JOIN f ON f.patientid = s.patientid
 """
+
+_DAILY_LATEST_SESSIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, CAST(hddate AS DATE) AS run_date,
+    row_number() OVER (PARTITION BY patientid, CAST(hddate AS DATE)
+                       ORDER BY hddate DESC, id DESC) AS rn
+  FROM sessions WHERE rcdstatus BETWEEN '2' AND '4'
+) WHERE rn = 1
+"""
+
+_DAILY_LABS_SQL = "SELECT d.patientid, d.run_date,\n  " + ",\n  ".join(
+    f"first(l.{src} ORDER BY l.date IS NULL DESC, l.date DESC, l.lab_id DESC) "
+    f"FILTER (WHERE l.{src} IS NOT NULL) AS {out}" for out, src in LAB_COLUMNS.items()
+) + """
+FROM (SELECT DISTINCT patientid, run_date FROM s) d JOIN labs l ON l.patientid = d.patientid
+WHERE l.date IS NULL OR l.date < d.run_date + INTERVAL 1 DAY
+GROUP BY d.patientid, d.run_date"""
+
+STATIC_FEATURES_BACKFILL_SQL = f"""
+WITH s AS ({_DAILY_LATEST_SESSIONS_SQL}),
+w AS (SELECT *, CAST(hddate AS DATE) AS d FROM weights),
+p AS (SELECT hdid, CAST(hddate AS DATE) AS d FROM plans),
+l AS ({_DAILY_LABS_SQL}),
+f AS ({MEDICATION_FLAGS_SQL})
+SELECT s.run_date, s.patientid, s.chartid AS patient_uuid, s.hddate, s.bedno AS bed_name,
+  {_GENDER_SQL} AS gender, CAST(date_part('year', age(s.run_date, s.birthday)) AS INT) AS age,
+  CAST(coalesce(i.sexamheight, 177) / 100 AS DOUBLE) AS height,
+  CAST(w.dryweight AS DOUBLE) AS dry_weight,
+  CAST(w.preweight - coalesce(w.clothweight, 0) - coalesce(w.wchairweight, 0) AS DOUBLE)
+    AS weight_pre_dialysis,
+  CAST(w.postweight - coalesce(w.clothweight2, 0) - coalesce(w.wchairweight2, 0) AS DOUBLE)
+    AS weight_post_dialysis,
+  CAST((w.preweight - coalesce(w.clothweight, 0) - coalesce(w.wchairweight, 0))
+     - (w.postweight - coalesce(w.clothweight2, 0) - coalesce(w.wchairweight2, 0)) AS DOUBLE)
+    AS delta_weight,
+  s.systolics AS bps, s.diastolics AS bpd, s.pulses AS hr,
+  {", ".join(f"CAST(l.{c} AS DOUBLE) AS {c}" for c in LAB_COLUMNS)},
+  {", ".join(f"coalesce(f.{c}, 0) AS {c}" for c in FLAG_COLUMNS)},
+  'N/A' AS x_ray_image, TIMESTAMP '2024-03-01 00:00:00' AS run_ts
+FROM s JOIN w ON w.hdid = s.id AND w.d = s.run_date
+JOIN p ON p.hdid = s.id AND p.d = s.run_date
+JOIN intake i ON i.patientid = s.patientid
+LEFT JOIN l ON l.patientid = s.patientid AND l.run_date = s.run_date
+LEFT JOIN f ON f.patientid = s.patientid
+"""

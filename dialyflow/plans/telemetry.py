@@ -415,3 +415,48 @@ SELECT machineid, hd_id, patient_uuid, transfer_time, bed_name, start_time, end_
 FROM t
 {_rule_joins(_SNAPSHOT_FLOATS)}
 """
+
+
+# Every day at once; the backfill counts readings only when received before the day ended.
+_TIMELY = "AND received_at < CAST(hddate AS DATE) + INTERVAL 1 DAY"
+
+_DAILY = """
+r AS (SELECT DISTINCT *, CAST(hddate AS DATE) AS run_date FROM readings
+      WHERE startflag = '1' AND nfcno IS NOT NULL {timely}),
+j AS (SELECT r.*, c.patientid FROM r JOIN cards c ON c.nfcno = r.nfcno),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY nfcno, run_date
+        ORDER BY hddate DESC, reading_id DESC, patientid ASC) AS rn FROM j) WHERE rn <= 3),
+s AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, CAST(hddate AS DATE) AS run_date, row_number() OVER (
+    PARTITION BY patientid, CAST(hddate AS DATE) ORDER BY hddate DESC, id DESC) AS rn
+  FROM sessions WHERE rcdstatus BETWEEN '2' AND '4') WHERE rn = 1),
+v AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, CAST(hddate AS DATE) AS run_date, row_number() OVER (
+    PARTITION BY hdid, CAST(hddate AS DATE) ORDER BY hddate DESC, record_id DESC) AS rn
+  FROM manual_vitals WHERE hddate IS NOT NULL AND systolic IS NOT NULL
+    AND diastolic IS NOT NULL) WHERE rn = 1),
+p AS (SELECT hdid, CAST(hddate AS DATE) AS run_date, dryweight,
+      {sodium} AS target_sodium FROM plans)
+"""
+
+TELEMETRY_BACKFILL_SQL = f"""
+WITH {_VALID_RULES}, {_DAILY.format(sodium=_SODIUM.format(c='hdliqna'), timely=_TIMELY)},
+t AS (
+  SELECT s.run_date, k.machineid, s.id AS hd_id, s.chartid AS patient_uuid,
+    k.hddate AS transfer_time, s.bedno AS bed_name, s.startdt AS start_time,
+    s.enddt AS end_time,
+    coalesce(k.systolic, v.systolic) AS bps, coalesce(k.diastolic, v.diastolic) AS bpd,
+    coalesce(k.pulse, v.pulse) AS pulse, coalesce(k.pulse, v.pulse) AS hr,
+    CAST(p.dryweight AS FLOAT) AS dry_weight,
+    {", ".join(f"CAST(k.{src} AS FLOAT) AS {out}" for out, src in READING_FIELDS.items())},
+    CAST(220 AS FLOAT) AS target_arterial_blood_flow, p.target_sodium
+  FROM s JOIN k ON k.patientid = s.patientid AND k.run_date = s.run_date
+  JOIN p ON p.hdid = s.id AND p.run_date = s.run_date
+  LEFT JOIN v ON v.hdid = s.id AND v.run_date = s.run_date)
+SELECT run_date, machineid, hd_id, patient_uuid, transfer_time, bed_name, start_time,
+  end_time, bps, bpd, pulse, hr,
+  {", ".join(f"{_calibrated_sql(f, f)} AS {f}" for f in _SNAPSHOT_FLOATS)},
+  target_sodium
+FROM t
+{_rule_joins(_SNAPSHOT_FLOATS)}
+"""

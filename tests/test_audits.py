@@ -18,6 +18,10 @@ CASES = [
     (N.medication_flag_prevalence_job, N.MEDICATION_FLAG_PREVALENCE_SQL),
     (N.daily_treatment_census_job, N.DAILY_TREATMENT_CENSUS_SQL),
     (N.machine_daily_usage_job, N.MACHINE_DAILY_USAGE_SQL),
+    (A.feature_coverage_job, A.FEATURE_COVERAGE_SQL),
+    (A.telemetry_coverage_job, A.TELEMETRY_COVERAGE_SQL),
+    (N.bp_source_mix_job, N.BP_SOURCE_MIX_SQL),
+    (N.calibrated_uf_by_vendor_job, N.CALIBRATED_UF_BY_VENDOR_SQL),
 ]
 
 

@@ -21,3 +21,10 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same_rows(job(spark, root), duck(root), sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_backfill_matches_reference_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same_rows(S.static_features_backfill_job(spark, root), duck(root),
+                     S.STATIC_FEATURES_BACKFILL_SQL)

@@ -34,3 +34,9 @@ def test_backfill_day_equals_snapshot_of_timely_readings(spark, sf001):
     a = sorted(map(tuple, back.drop("run_date").collect()), key=str)
     b = sorted(map(tuple, snap.collect()), key=str)
     assert a == b and len(a) > 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_backfill_matches_reference_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same_rows(T.telemetry_backfill_job(spark, root), duck(root), T.TELEMETRY_BACKFILL_SQL)
