@@ -8,6 +8,7 @@ projection inside the scan's code-generated stage.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from dialyflow.functions.expressions import vendor_match
 
+LOG = logging.getLogger("dialyflow.calibration")
+
 # Telemetry fields that carry 32-bit floats and may be corrected.
 FLOAT_FIELDS = (
     "dry_weight", "arterial_blood_flow", "blood_temperature", "dialysate_conductivity",
@@ -63,15 +66,18 @@ def valid_rules(rules: DataFrame) -> list[Rule]:
     """The valid rules, in a stable order, as plain values for building expressions.
 
     The rule table is small configuration; its size is checked before it is
-    brought to the driver.
+    brought to the driver. Rejected rules are reported in the log with their
+    reason, and only the valid ones are returned.
     """
-    ok = (check_rules(rules).where("valid")
-          .select("vendor_prefix", "field", "factor").distinct()
-          .orderBy("vendor_prefix", "field", "factor"))
-    rows = ok.limit(MAX_RULES + 1).collect()
+    rows = (check_rules(rules).distinct().orderBy("vendor_prefix", "field", "factor")
+            .limit(MAX_RULES + 1).collect())
     if len(rows) > MAX_RULES:
         raise ValueError(f"more than {MAX_RULES} calibration rules")
-    return [Rule(r.vendor_prefix, r.field, r.factor[0], r.factor[1:]) for r in rows]
+    for r in rows:
+        if not r.valid:
+            LOG.warning("calibration rule %s %s %r rejected: %s",
+                        r.vendor_prefix, r.field, r.factor, r.reason)
+    return [Rule(r.vendor_prefix, r.field, r.factor[0], r.factor[1:]) for r in rows if r.valid]
 
 
 def apply_factor(value: Column, rule: Rule) -> Column:

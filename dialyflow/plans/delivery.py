@@ -199,13 +199,36 @@ def score_cohort_job(spark, root: str, run_date=S.DEFAULT_RUN_DATE, transport=No
 
 def write_static_features_job(spark, root: str, out: str, run_date=S.DEFAULT_RUN_DATE,
                               run_ts=None) -> int:
-    """Write the day's feature rows under ``out/run_date=D``, replacing that day."""
+    """Write the day's feature rows under ``out/run_date=D``, replacing that day.
+
+    A day without rows writes nothing. Returns the rows written."""
     t = Tables(spark, root)
     rows = S.static_features(t.sessions, t.weights, t.plans, t.labs, t.drug_orders,
                              t.drug_codes, t.intake, run_date, run_ts)
     return sinks.write_day(rows, out, run_date)
 
 
+def write_static_features_backfill_job(spark, root: str, out: str,
+                                       run_ts=dt.datetime(2024, 3, 1), days=None) -> int:
+    """Write every day's feature rows partitioned by run_date; rerunning replaces
+    only the days written again. ``days`` bounds the backfill to a date range."""
+    t = Tables(spark, root)
+    rows = S.static_features_backfill(t.sessions, t.weights, t.plans, t.labs, t.drug_orders,
+                                      t.drug_codes, t.intake, run_ts, days)
+    return sinks.write_day_partitions(rows, out)
+
+
+def write_telemetry_snapshot_job(spark, root: str, out: str, run_date=S.DEFAULT_RUN_DATE,
+                                 n: int = T.DEFAULT_N) -> int:
+    """Write the day's telemetry snapshot under ``out/run_date=D``, replacing that day."""
+    return sinks.write_day(T.telemetry_snapshot_job(spark, root, run_date, n), out, run_date)
+
+
+def write_telemetry_backfill_job(spark, root: str, out: str, n: int = T.DEFAULT_N) -> int:
+    """Write every day's telemetry snapshot partitioned by run_date."""
+    return sinks.write_day_partitions(T.telemetry_backfill_job(spark, root, n), out)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 COHORT_IDS_SQL = """
