@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialyflow.functions import expressions as X
@@ -132,12 +132,38 @@ def latest_labs_as_of(labs: DataFrame, as_of: dt.datetime | str) -> DataFrame:
 
 def latest_labs_per_day(labs: DataFrame, patient_days: DataFrame) -> DataFrame:
     """Latest non-missing lab values per (patientid, run_date) as a day's run would
-    see them: rows dated before the next midnight, or with no date."""
-    pd_ = patient_days.select("patientid", "run_date").distinct()
-    joined = labs.join(pd_, "patientid").where(
-        F.col("date").isNull() | (F.col("date") < X.next_day_start("run_date")))
-    out = latest_non_null(joined, ["patientid", "run_date"], LAB_COLUMNS, _lab_order())
-    return out.select("patientid", "run_date", *LAB_COLUMNS)
+    see them: rows dated before the next midnight, or with no date.
+
+    An as-of merge instead of a join: the patient's dated lab rows and the
+    patient's run days form one timeline ordered by time, where each run day
+    sits just before the labs of the following midnight; a running "last
+    non-NULL" per column then reads every run day's values in one window pass,
+    so the work grows with labs plus days, not with their product. Undated rows
+    count as newest on every day and override the timeline.
+    """
+    days = patient_days.select("patientid", "run_date").distinct()
+    keys = labs.select("patientid").distinct()
+    days = days.join(keys, "patientid", "left_semi")
+    cols = list(LAB_COLUMNS.values())
+    dated = labs.where(F.col("date").isNotNull()).select(
+        "patientid", F.col("date").alias("t"), F.lit(1).alias("kind"), "lab_id",
+        F.lit(None).cast("date").alias("run_date"), *cols)
+    marks = days.select(
+        "patientid", X.next_day_start("run_date").alias("t"), F.lit(0).alias("kind"),
+        F.lit(None).cast("long").alias("lab_id"), "run_date",
+        *[F.lit(None).cast("decimal(10,2)").alias(c) for c in cols])
+    w = (Window.partitionBy("patientid").orderBy("t", "kind", "lab_id")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    timeline = dated.unionByName(marks).select(
+        "patientid", "run_date", "kind",
+        *[F.last(c, ignorenulls=True).over(w).alias(c) for c in cols])
+    as_of = timeline.where(F.col("kind") == 0).drop("kind")
+    undated = latest_non_null(labs.where(F.col("date").isNull()), ["patientid"],
+                              {f"u_{c}": c for c in cols}, [F.col("lab_id")])
+    out = as_of.join(undated, "patientid", "left")
+    return out.select("patientid", "run_date", *[
+        F.coalesce(F.col(f"u_{src}"), F.col(src)).alias(name)
+        for name, src in LAB_COLUMNS.items()])
 
 
 # ---------------------------------------------------------------- drugs
@@ -221,6 +247,11 @@ def static_features(sessions: DataFrame, weights: DataFrame, plans: DataFrame,
     """The day's feature rows, one per matching weight, plan and intake row of
     each patient's latest session; labs over the whole history, NULLs kept."""
     run_ts = run_ts or default_run_ts(run_date)
+    # Only the day's patients need their lab history and orders reduced; the
+    # semi-joins cut both aggregates to them before the shuffle.
+    cohort = latest_sessions(sessions, run_date).select("patientid")
+    labs = labs.join(cohort, "patientid", "left_semi")
+    drug_orders = drug_orders.join(cohort, "patientid", "left_semi")
     out = _features(sessions, weights, plans, latest_labs(labs), ["patientid"],
                     medication_flags(drug_orders, drug_codes), intake, run_date, run_ts)
     return out.select(*FEATURE_COLUMNS)
