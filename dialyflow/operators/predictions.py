@@ -68,8 +68,10 @@ def classify_replies(replies: DataFrame) -> DataFrame:
 def reply_entries(classified: DataFrame) -> DataFrame:
     """One row per entry (list element and patient key) of the usable replies, with
     ``element`` (position in the list) and ``missing`` (an index absent from a map)."""
-    ok = classified.where(F.col("outcome") == "ok")
-    elements = ok.select("*", F.posexplode("parsed").alias("element", "entry_map"))
+    # Exploding only the usable replies' lists (others explode to nothing) keeps
+    # the body parsed once; a filter first would be pushed below the parse.
+    usable = F.when(F.col("outcome") == "ok", F.col("parsed"))
+    elements = classified.select("*", F.posexplode(usable).alias("element", "entry_map"))
     entries = elements.select(
         "*", F.explode("entry_map").alias("patient_key", "entry")).drop("entry_map", "parsed")
     p = F.col("entry.prediction")
