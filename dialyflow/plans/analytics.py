@@ -57,25 +57,43 @@ def interdialytic_weight_gain(sessions: DataFrame, weights: DataFrame) -> DataFr
         (F.col("pre") - F.col("prev_post")).cast("double").alias("idwg"))
 
 
-def resolved_readings(readings: DataFrame, cards: DataFrame) -> DataFrame:
-    """Running readings of every day, once per reading and patient of the card."""
-    r = (readings.where(F.col("startflag") == "1")
-         .withColumn("day", X.calendar_day("hddate"))
-         .dropDuplicates(["reading_id"]))
-    owners = cards.select("nfcno", "patientid").distinct()
-    return r.join(owners, "nfcno")
+def running_once(readings: DataFrame) -> DataFrame:
+    """Running readings of every day, once per reading_id, with their day."""
+    return (readings.where(F.col("startflag") == "1")
+            .withColumn("day", X.calendar_day("hddate"))
+            .dropDuplicates(["reading_id"]))
+
+
+def card_owners(cards: DataFrame) -> DataFrame:
+    return cards.select("nfcno", "patientid").distinct()
 
 
 def patient_day_vitals_summary(readings: DataFrame, cards: DataFrame) -> DataFrame:
-    """Per patient and day, the range of machine blood pressure and venous pressure."""
-    r = resolved_readings(readings, cards)
-    return r.groupBy("patientid", "day").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.count("systolic").alias("n_bp"),
-        F.min("systolic").alias("min_systolic"), F.max("systolic").alias("max_systolic"),
-        F.avg("systolic").cast("double").alias("avg_systolic"),
+    """Per patient and day, the range of machine blood pressure and venous pressure.
+
+    Readings are first reduced per card and day (all figures are decomposable:
+    counts, sums, extremes), and only those partial rows are joined to the
+    card owners, so a card carrying a large share of the readings never
+    meets the join or the final shuffle as raw rows.
+    """
+    per_card = running_once(readings).groupBy("nfcno", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.count("systolic").alias("n_bp"),
+        F.sum("systolic").alias("sum_sys"),
+        F.min("systolic").alias("min_sys"), F.max("systolic").alias("max_sys"),
         F.max("vp").alias("max_vp"),
         F.min("hddate").alias("first_at"), F.max("hddate").alias("last_at"))
+    j = per_card.join(card_owners(cards), "nfcno")
+    out = j.groupBy("patientid", "day").agg(
+        F.sum("n").alias("n_readings"), F.sum("n_bp").alias("n_bp"),
+        F.min("min_sys").alias("min_systolic"), F.max("max_sys").alias("max_systolic"),
+        F.sum("sum_sys").alias("sum_sys"),
+        F.max("max_vp").alias("max_vp"),
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    return out.select(
+        "patientid", "day", F.col("n_readings").cast("long"), F.col("n_bp").cast("long"),
+        "min_systolic", "max_systolic",
+        F.try_divide(F.col("sum_sys"), F.col("n_bp")).cast("double").alias("avg_systolic"),
+        "max_vp", "first_at", "last_at")
 
 
 def bp_source_mix(t: Tables, n: int = T.DEFAULT_N) -> DataFrame:
@@ -157,13 +175,19 @@ def calibrated_uf_by_vendor(readings: DataFrame, rules: DataFrame) -> DataFrame:
 
 def approx_daily_patients(readings: DataFrame, cards: DataFrame) -> DataFrame:
     """Per day, an HLL estimate of distinct patients with running readings and the
-    exact number of resolved readings."""
-    r = resolved_readings(readings, cards)
-    per_day = r.groupBy("day").agg(
+    exact number of resolved readings.
+
+    Readings are counted per card and day before the card join; a reading of a
+    card with several owners still counts once.
+    """
+    per_card = running_once(readings).groupBy("nfcno", "day").agg(
+        F.count(F.lit(1)).alias("n"))
+    owners = card_owners(cards)
+    resolved = per_card.join(owners.select("nfcno").distinct(), "nfcno", "left_semi")
+    ids = resolved.groupBy("day").agg(F.sum("n").cast("long").alias("n_readings"))
+    patients = per_card.join(owners, "nfcno").groupBy("day").agg(
         F.hll_sketch_agg("patientid", HLL_LG_K).alias("sketch"))
-    ids = (r.select("day", "reading_id").distinct().groupBy("day")
-           .agg(F.count(F.lit(1)).alias("n_readings")))
-    return per_day.join(ids, "day").select(
+    return patients.join(ids, "day").select(
         "day", F.hll_sketch_estimate("sketch").cast("long").alias("n_patients_est"),
         "n_readings")
 
@@ -202,6 +226,46 @@ def approx_top_cards(readings: DataFrame, k: int = 10) -> DataFrame:
         "day", F.col("rank").cast("int"), "nfcno", "est_count", "n_day")
 
 
+def session_duration_summary(sessions: DataFrame) -> DataFrame:
+    """Per day, how long sessions in treatment lasted and how many are still open,
+    ran past midnight or end before they start, to find unclosed or mistyped
+    sessions before they distort the features."""
+    s = S.active_sessions(sessions).withColumn("day", X.calendar_day("hddate"))
+    closed = F.col("startdt").isNotNull() & F.col("enddt").isNotNull()
+    minutes = F.floor(F.expr("timestampdiff(MICROSECOND, startdt, enddt)") / F.lit(60_000_000))
+    return s.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        _count_if(closed).alias("n_closed"),
+        _count_if(F.col("enddt").isNull()).alias("n_open"),
+        _count_if(closed & (X.calendar_day("enddt") > X.calendar_day("startdt")))
+        .alias("n_overnight"),
+        _count_if(closed & (F.col("enddt") < F.col("startdt"))).alias("n_negative"),
+        F.avg(F.when(closed, minutes)).cast("double").alias("avg_minutes"),
+        F.max(F.when(closed, minutes)).cast("long").alias("max_minutes"))
+
+
+def uf_goal_attainment(readings: DataFrame, cards: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per patient and day, the ultrafiltration volume at the day's last running
+    reading against the machine's goal, both after unit correction.
+
+    The last reading of each card and day is chosen before the card join, then
+    the last among the patient's cards; a ratio far from 1 flags a unit mismatch
+    between the volume and the goal.
+    """
+    r = running_once(readings).where(F.col("nfcno").isNotNull())
+    order = ["hddate", "reading_id"]
+    last_card = top_n_per_key(r, ["nfcno", "day"], order, 1)
+    j = last_card.join(card_owners(cards), "nfcno")
+    last = top_n_per_key(j, ["patientid", "day"], order, 1)
+    out = last.select("patientid", "day", "reading_id", "machineid",
+                      F.col("ufvolumn").cast("float").alias("total_uf"),
+                      F.col("ufgoal").cast("float").alias("target_uf"))
+    out = C.calibrate(out, C.valid_rules(rules))
+    ratio = F.when(F.col("target_uf") != 0,
+                   F.col("total_uf").cast("double") / F.col("target_uf").cast("double"))
+    return out.withColumn("attainment", ratio)
+
+
 # ---------------------------------------------------------------- jobs over a table root
 
 def interdialytic_weight_gain_job(spark, root: str) -> DataFrame:
@@ -360,3 +424,47 @@ SELECT day, vendor_prefix, count(*) AS n_readings, avg(CAST(uf AS DOUBLE)) AS av
   max(CAST(uf AS DOUBLE)) AS max_uf_rate, avg(CAST(tu AS DOUBLE)) AS avg_total_uf
 FROM c GROUP BY ALL
 """
+
+
+def session_duration_summary_job(spark, root: str) -> DataFrame:
+    """Daily session lengths and unclosed sessions."""
+    return session_duration_summary(read_table(spark, root, "sessions"))
+
+
+def uf_goal_attainment_job(spark, root: str) -> DataFrame:
+    """Daily ultrafiltration volume against goal per patient."""
+    t = Tables(spark, root)
+    return uf_goal_attainment(t.readings, t.cards, t.calibration_rules)
+
+
+SESSION_DURATION_SUMMARY_SQL = """
+WITH s AS (SELECT *, CAST(hddate AS DATE) AS day,
+             startdt IS NOT NULL AND enddt IS NOT NULL AS closed,
+             floor(date_diff('microsecond', startdt, enddt) / 60000000) AS minutes
+           FROM sessions WHERE rcdstatus BETWEEN '2' AND '4')
+SELECT day, count(*) AS n_sessions, count(*) FILTER (WHERE closed) AS n_closed,
+  count(*) FILTER (WHERE enddt IS NULL) AS n_open,
+  count(*) FILTER (WHERE closed AND CAST(enddt AS DATE) > CAST(startdt AS DATE)) AS n_overnight,
+  count(*) FILTER (WHERE closed AND enddt < startdt) AS n_negative,
+  avg(minutes) FILTER (WHERE closed) AS avg_minutes,
+  CAST(max(minutes) FILTER (WHERE closed) AS BIGINT) AS max_minutes
+FROM s GROUP BY day
+"""
+
+UF_GOAL_ATTAINMENT_SQL = f"""
+WITH {T._VALID_RULES},
+r AS (SELECT DISTINCT * FROM readings WHERE startflag = '1' AND nfcno IS NOT NULL),
+j AS (SELECT r.*, c.patientid, CAST(r.hddate AS DATE) AS day
+      FROM r JOIN (SELECT DISTINCT nfcno, patientid FROM cards) c USING (nfcno)),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY patientid, day
+        ORDER BY hddate DESC, reading_id DESC) AS rn FROM j) WHERE rn = 1),
+x AS (SELECT patientid, day, reading_id, machineid, CAST(ufvolumn AS FLOAT) AS total_uf,
+        CAST(ufgoal AS FLOAT) AS target_uf FROM l),
+c AS (SELECT patientid, day, reading_id, machineid,
+        {T._calibrated_sql('total_uf', 'total_uf')} AS total_uf,
+        {T._calibrated_sql('target_uf', 'target_uf')} AS target_uf
+      FROM x {T._rule_joins(['total_uf', 'target_uf'])})
+SELECT *, CASE WHEN target_uf <> 0 THEN CAST(total_uf AS DOUBLE) / CAST(target_uf AS DOUBLE) END
+  AS attainment
+FROM c
+"""

@@ -22,6 +22,8 @@ CASES = [
     (A.telemetry_coverage_job, A.TELEMETRY_COVERAGE_SQL),
     (N.bp_source_mix_job, N.BP_SOURCE_MIX_SQL),
     (N.calibrated_uf_by_vendor_job, N.CALIBRATED_UF_BY_VENDOR_SQL),
+    (N.session_duration_summary_job, N.SESSION_DURATION_SUMMARY_SQL),
+    (N.uf_goal_attainment_job, N.UF_GOAL_ATTAINMENT_SQL),
 ]
 
 
