@@ -147,19 +147,24 @@ def orphan_manual_vitals(manual_vitals: DataFrame, sessions: DataFrame) -> DataF
 
 def reading_duplicates(readings: DataFrame) -> DataFrame:
     """Per day, load copies (same reading_id) and retransmissions (same content
-    under a new reading_id, ignoring when it arrived)."""
+    under a new reading_id, ignoring when it arrived).
+
+    One scan, three reductions: rows per (content, id), ids per content, and
+    contents per day; copies of an id always share its content. Grouping treats
+    NULL as equal to NULL, as the content comparison requires.
+    """
     content = ["nfcno", "machineid", "startflag", "hddate", "systolic", "diastolic",
                "pulse", *[c for c in T.READING_FIELDS.values()]]
     r = readings.withColumn("day", X.calendar_day("hddate"))
-    rows = r.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"))
-    ids = (r.groupBy("day", "reading_id").count().groupBy("day")
-           .agg(F.count(F.lit(1)).alias("n_ids")))
-    contents = (r.groupBy("day", *content).count().groupBy("day")
-                .agg(F.count(F.lit(1)).alias("n_contents")))
-    j = rows.join(ids, "day").join(contents, "day")
-    return j.select("day", "n_rows", "n_ids",
-                    (F.col("n_rows") - F.col("n_ids")).alias("n_copies"),
-                    (F.col("n_ids") - F.col("n_contents")).alias("n_retransmitted"))
+    per_id = r.groupBy("day", *content, "reading_id").agg(F.count(F.lit(1)).alias("k"))
+    per_content = per_id.groupBy("day", *content).agg(
+        F.sum("k").alias("k"), F.count(F.lit(1)).alias("ids"))
+    per_day = per_content.groupBy("day").agg(
+        F.sum("k").cast("long").alias("n_rows"), F.sum("ids").cast("long").alias("n_ids"),
+        F.count(F.lit(1)).alias("n_contents"))
+    return per_day.select("day", "n_rows", "n_ids",
+                          (F.col("n_rows") - F.col("n_ids")).alias("n_copies"),
+                          (F.col("n_ids") - F.col("n_contents")).alias("n_retransmitted"))
 
 
 def late_readings(readings: DataFrame) -> DataFrame:
