@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialyflow.functions.expressions import TARGET_ARTERIAL_BLOOD_FLOW
+from dialyflow.session import checkpoint_root
 
 DEFAULT_BATCH_SIZE = 500
 
@@ -131,9 +132,13 @@ TELEMETRY_SPEC = (
 def _number_bodies(bodies: DataFrame) -> DataFrame:
     """Give each (partition, chunk) body a distinct int ``batch_no``.
 
-    Only the body keys are ranked (one row per body, never per record), so the
-    single ordered window here handles rows / batch size keys.
+    The bodies are checkpointed first, so packing runs once and both the body
+    keys and the bodies are read from the checkpoint. Only the body keys are
+    ranked (one row per body, never per record), so the single ordered window
+    here handles rows / batch size keys.
     """
+    checkpoint_root(bodies.sparkSession)
+    bodies = bodies.checkpoint()
     keys = bodies.select("pid", "chunk").distinct().withColumn(
         "batch_no", F.row_number().over(Window.orderBy("pid", "chunk")).cast("int"))
     return bodies.join(keys, ["pid", "chunk"]).drop("pid", "chunk")
