@@ -10,8 +10,11 @@ other key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,3 +59,51 @@ def latest_non_null(df: DataFrame, keys: Sequence[str], columns: dict[str, str],
         for out, src in columns.items()
     ]
     return df.groupBy(*keys).agg(*aggs)
+
+
+def _local_newest(keys: list[str], order: list[str], unique: str, n: int):
+    """Per Arrow batch: drop repeated ``unique`` values, then keep the first ``n``
+    rows of each key group under ``order`` (descending)."""
+    sort_keys = [(k, "ascending") for k in keys] + [(o, "descending") for o in order]
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            t = pa.Table.from_batches([batch])
+            t = t.take(pc.sort_indices(t, sort_keys=sort_keys + [(unique, "ascending")]))
+            m = t.num_rows
+            same_group = np.ones(m, dtype=bool)
+            same_group[0] = False
+            for k in keys:
+                col = t.column(k)
+                eq = pc.fill_null(pc.equal(col.slice(1), col.slice(0, m - 1)), False)
+                both_null = pc.and_(pc.is_null(col.slice(1)), pc.is_null(col.slice(0, m - 1)))
+                same_group[1:] &= pc.or_(eq, both_null).to_numpy(zero_copy_only=False)
+            u = t.column(unique)
+            same_id = np.zeros(m, dtype=bool)
+            same_id[1:] = pc.fill_null(pc.equal(u.slice(1), u.slice(0, m - 1)), False) \
+                .to_numpy(zero_copy_only=False) & same_group[1:]
+            keep = ~same_id
+            # Position of each kept row inside its key group.
+            starts = np.flatnonzero(~same_group)
+            group = np.cumsum(~same_group) - 1
+            kept_before = np.cumsum(keep) - keep
+            pos = kept_before - kept_before[starts][group]
+            keep &= pos < n
+            yield from t.filter(pa.array(keep)).to_batches()
+    return reduce
+
+
+def partial_top_n(df: DataFrame, keys: Sequence[str], order: Sequence[str], unique: str,
+                  n: int) -> DataFrame:
+    """Within each input partition, the newest ``n`` distinct rows of each key group.
+
+    A map-side reduction before a ranking shuffle: rows beyond a partition's own
+    newest ``n`` can never be among a group's newest ``n``, and repeated copies of
+    one ``unique`` value collapse to one, so neither a dominant key nor a
+    heavily copied row sends more than ``n`` rows per partition into the
+    shuffle. Works in Arrow batches inside the task; the final ranking after the
+    shuffle stays a Spark window.
+    """
+    return df.mapInArrow(_local_newest(list(keys), list(order), unique, n), df.schema)

@@ -4,11 +4,13 @@ enriched with the session, the prescription and charted vitals, unit-corrected.
 Readings are by far the largest table. The plan keeps them cheap:
 
 * the day filter is a range on ``hddate`` pushed into the Parquet scan;
-* the newest N per card are chosen *before* the card join, with a
-  ``WindowGroupLimit`` on both sides of the shuffle, so a card that carries a
-  large share of the day (a shared ward card) sends only N rows per map task;
-* load copies (same ``reading_id``) share a rank (``dense_rank``) and are
-  dropped after the limit, on at most N rows per card;
+* the newest N per card are chosen *before* the card join: each map task first
+  keeps its own newest N distinct readings per card (copies of one reading
+  collapse there), then a ``dense_rank`` window ranks after the shuffle, so a
+  card that carries a large share of the day (a shared ward card), or a
+  reading loaded many times, sends at most N rows per map task;
+* the few copies that survive in different map tasks share a rank and are
+  dropped after the limit, on at most N rows per card and task;
 * everything after that is joins of small per-day results.
 
 All steps carry the reading day in their keys, so a backfill over all days is
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from dialyflow import schemas
 from dialyflow.functions import calibration as C
 from dialyflow.functions import expressions as X
-from dialyflow.operators.recency import latest_per_key, top_n_per_key
+from dialyflow.operators.recency import latest_per_key, partial_top_n, top_n_per_key
 from dialyflow.plans.static import DEFAULT_RUN_DATE, day_rows, latest_sessions
 from dialyflow.sources.tables import Tables, read_table
 
@@ -93,7 +95,9 @@ def last_n_per_card(readings: DataFrame, cards: DataFrame, run_date: dt.date | s
     """
     r = running_readings(readings, run_date, received_by_day_end).where(
         F.col("nfcno").isNotNull())
-    newest = top_n_per_key(r, ["nfcno", "run_date"], ["hddate", "reading_id"], n, dense=True)
+    keys, order = ["nfcno", "run_date"], ["hddate", "reading_id"]
+    r = partial_top_n(r, keys, order, "reading_id", n)
+    newest = top_n_per_key(r, keys, order, n, dense=True)
     return rank_card_owners(newest.dropDuplicates(["reading_id"]), cards, n)
 
 

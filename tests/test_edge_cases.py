@@ -181,3 +181,22 @@ def test_backfill_write_is_partitioned_by_day(spark, sf001, tmp_path):
     n = D.write_telemetry_backfill_job(spark, sf001, out)
     parts = [p for p in os.listdir(out) if p.startswith("run_date=")]
     assert n == spark.read.parquet(out).count() and len(parts) > 20
+
+
+def test_partial_top_n_collapses_copies_and_keeps_newest(spark):
+    from dialyflow.operators.recency import partial_top_n
+    base = D15.replace(hour=8)
+    rows = []
+    # One reading loaded 300 times, two older readings, and a second card.
+    rows += [("A", 1, base + dt.timedelta(hours=3))] * 300
+    rows += [("A", 2, base + dt.timedelta(hours=1)), ("A", 3, base + dt.timedelta(hours=2)),
+             ("A", 4, base), ("B", 9, base), (None, 7, base)]
+    df = spark.createDataFrame(rows, "nfcno string, reading_id long, hddate timestamp_ntz") \
+        .repartition(3)
+    out = partial_top_n(df, ["nfcno"], ["hddate", "reading_id"], "reading_id", 3).collect()
+    per_card = {}
+    for r in out:
+        per_card.setdefault(r.nfcno, []).append(r.reading_id)
+    assert len(out) <= 3 * 3 * 3
+    assert set(per_card["A"]) == {1, 2, 3} and per_card["A"].count(1) <= 3
+    assert per_card["B"] == [9] and per_card[None] == [7]
