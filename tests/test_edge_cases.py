@@ -198,5 +198,7 @@ def test_partial_top_n_collapses_copies_and_keeps_newest(spark):
     for r in out:
         per_card.setdefault(r.nfcno, []).append(r.reading_id)
     assert len(out) <= 3 * 3 * 3
-    assert set(per_card["A"]) == {1, 2, 3} and per_card["A"].count(1) <= 3
+    # Each of the 3 partitions keeps at most its own newest 3 of card A.
+    assert {1, 2, 3} <= set(per_card["A"]) and per_card["A"].count(1) <= 3
+    assert len(per_card["A"]) <= 9
     assert per_card["B"] == [9] and per_card[None] == [7]
