@@ -98,7 +98,7 @@ def patient_day_vitals_summary(readings: DataFrame, cards: DataFrame) -> DataFra
 
 def bp_source_mix(t: Tables, n: int = T.DEFAULT_N) -> DataFrame:
     """Per day, where the telemetry blood pressure came from."""
-    j = T._patient_readings(t.sessions, t.readings, t.cards, t.manual_vitals, None, n, False)
+    j = T.patient_readings(t.sessions, t.readings, t.cards, t.manual_vitals, None, n, False)
 
     def source(machine, charted):
         return (F.when(F.col(machine).isNotNull(), F.lit("machine"))
@@ -397,7 +397,7 @@ FROM r GROUP BY ALL
 """
 
 BP_SOURCE_MIX_SQL = f"""
-WITH {T._DAILY.format(sodium='NULL', timely='')},
+WITH {T.DAILY_TELEMETRY_CTES.format(sodium='NULL', timely='')},
 x AS (SELECT s.run_date, k.systolic, k.diastolic, v.systolic AS ms, v.diastolic AS md,
         coalesce(k.systolic, v.systolic) AS bps
       FROM s JOIN k ON k.patientid = s.patientid AND k.run_date = s.run_date
@@ -413,13 +413,13 @@ FROM x GROUP BY run_date
 """
 
 CALIBRATED_UF_BY_VENDOR_SQL = f"""
-WITH {T._VALID_RULES},
+WITH {T.VALID_RULES_CTE},
 r AS (SELECT DISTINCT reading_id, machineid, CAST(hddate AS DATE) AS day,
         CAST(ufrate AS FLOAT) AS uf_rate, CAST(ufvolumn AS FLOAT) AS total_uf
       FROM readings WHERE startflag = '1'),
 c AS (SELECT day, r_uf_rate.vendor_prefix AS vendor_prefix,
-        {T._calibrated_sql('uf_rate', 'uf_rate')} AS uf, {T._calibrated_sql('total_uf', 'total_uf')} AS tu
-      FROM r {T._rule_joins(['uf_rate', 'total_uf'])})
+        {T.calibrated_sql('uf_rate', 'uf_rate')} AS uf, {T.calibrated_sql('total_uf', 'total_uf')} AS tu
+      FROM r {T.rule_joins(['uf_rate', 'total_uf'])})
 SELECT day, vendor_prefix, count(*) AS n_readings, avg(CAST(uf AS DOUBLE)) AS avg_uf_rate,
   max(CAST(uf AS DOUBLE)) AS max_uf_rate, avg(CAST(tu AS DOUBLE)) AS avg_total_uf
 FROM c GROUP BY ALL
@@ -452,7 +452,7 @@ FROM s GROUP BY day
 """
 
 UF_GOAL_ATTAINMENT_SQL = f"""
-WITH {T._VALID_RULES},
+WITH {T.VALID_RULES_CTE},
 r AS (SELECT DISTINCT * FROM readings WHERE startflag = '1' AND nfcno IS NOT NULL),
 j AS (SELECT r.*, c.patientid, CAST(r.hddate AS DATE) AS day
       FROM r JOIN (SELECT DISTINCT nfcno, patientid FROM cards) c USING (nfcno)),
@@ -461,9 +461,9 @@ l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY patientid, day
 x AS (SELECT patientid, day, reading_id, machineid, CAST(ufvolumn AS FLOAT) AS total_uf,
         CAST(ufgoal AS FLOAT) AS target_uf FROM l),
 c AS (SELECT patientid, day, reading_id, machineid,
-        {T._calibrated_sql('total_uf', 'total_uf')} AS total_uf,
-        {T._calibrated_sql('target_uf', 'target_uf')} AS target_uf
-      FROM x {T._rule_joins(['total_uf', 'target_uf'])})
+        {T.calibrated_sql('total_uf', 'total_uf')} AS total_uf,
+        {T.calibrated_sql('target_uf', 'target_uf')} AS target_uf
+      FROM x {T.rule_joins(['total_uf', 'target_uf'])})
 SELECT *, CASE WHEN target_uf <> 0 THEN CAST(total_uf AS DOUBLE) / CAST(target_uf AS DOUBLE) END
   AS attainment
 FROM c

@@ -355,7 +355,7 @@ FROM ranked r JOIN s USING (patientid) WHERE rn = 1
 """
 
 FEATURE_COVERAGE_SQL = f"""
-WITH s AS ({S._DAILY_LATEST_SESSIONS_SQL}),
+WITH s AS ({S.DAILY_LATEST_SESSIONS_SQL}),
 fb AS (SELECT run_date, count(*) AS n FROM ({S.STATIC_FEATURES_BACKFILL_SQL}) GROUP BY run_date),
 x AS (SELECT s.run_date,
   EXISTS (SELECT 1 FROM weights w WHERE w.hdid = s.id AND CAST(w.hddate AS DATE) = s.run_date) AS hw,
@@ -372,7 +372,7 @@ SELECT agg.*, coalesce(fb.n, 0) AS n_feature_rows FROM agg LEFT JOIN fb USING (r
 """
 
 TELEMETRY_COVERAGE_SQL = f"""
-WITH {T._DAILY.format(sodium=T._SODIUM.format(c='hdliqna'), timely=T._TIMELY)},
+WITH {T.DAILY_TELEMETRY_CTES.format(sodium=T.SODIUM_SQL.format(c='hdliqna'), timely=T.TIMELY_SQL)},
 tb AS (SELECT run_date, count(DISTINCT patient_uuid) AS np, count(*) AS nr
        FROM ({T.TELEMETRY_BACKFILL_SQL}) GROUP BY run_date),
 x AS (SELECT s.run_date,

@@ -453,7 +453,7 @@ LEFT JOIN l ON l.patientid = s.patientid
 LEFT JOIN f ON f.patientid = s.patientid
 """
 
-_DAILY_LATEST_SESSIONS_SQL = """
+DAILY_LATEST_SESSIONS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, CAST(hddate AS DATE) AS run_date,
     row_number() OVER (PARTITION BY patientid, CAST(hddate AS DATE)
@@ -462,7 +462,7 @@ SELECT * EXCLUDE (rn) FROM (
 ) WHERE rn = 1
 """
 
-_DAILY_LABS_SQL = "SELECT d.patientid, d.run_date,\n  " + ",\n  ".join(
+DAILY_LABS_SQL = "SELECT d.patientid, d.run_date,\n  " + ",\n  ".join(
     f"first(l.{src} ORDER BY l.date IS NULL DESC, l.date DESC, l.lab_id DESC) "
     f"FILTER (WHERE l.{src} IS NOT NULL) AS {out}" for out, src in LAB_COLUMNS.items()
 ) + """
@@ -471,10 +471,10 @@ WHERE l.date IS NULL OR l.date < d.run_date + INTERVAL 1 DAY
 GROUP BY d.patientid, d.run_date"""
 
 STATIC_FEATURES_BACKFILL_SQL = f"""
-WITH s AS ({_DAILY_LATEST_SESSIONS_SQL}),
+WITH s AS ({DAILY_LATEST_SESSIONS_SQL}),
 w AS (SELECT *, CAST(hddate AS DATE) AS d FROM weights),
 p AS (SELECT hdid, CAST(hddate AS DATE) AS d FROM plans),
-l AS ({_DAILY_LABS_SQL}),
+l AS ({DAILY_LABS_SQL}),
 f AS ({MEDICATION_FLAGS_SQL})
 SELECT s.run_date, s.patientid, s.chartid AS patient_uuid, s.hddate, s.bedno AS bed_name,
   {_GENDER_SQL} AS gender, CAST(date_part('year', age(s.run_date, s.birthday)) AS INT) AS age,

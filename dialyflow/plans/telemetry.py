@@ -138,7 +138,7 @@ def latest_manual_vitals(manual_vitals: DataFrame,
 
 # ---------------------------------------------------------------- enrichment
 
-def _patient_readings(sessions: DataFrame, readings: DataFrame | None, cards: DataFrame,
+def patient_readings(sessions: DataFrame, readings: DataFrame | None, cards: DataFrame,
                       manual_vitals: DataFrame, run_date, n: int,
                       received_by_day_end: bool, ranked: DataFrame | None = None) -> DataFrame:
     """Latest session per patient and day, its newest readings (by card), and the
@@ -170,7 +170,7 @@ def vitals_fallback(sessions: DataFrame, readings: DataFrame, cards: DataFrame,
                     n: int = DEFAULT_N) -> DataFrame:
     """Pressure and pulse of each newest reading, filled per column from the
     session's latest charted vitals where the machine gave NULL."""
-    j = _patient_readings(sessions, readings, cards, manual_vitals, run_date, n, False)
+    j = patient_readings(sessions, readings, cards, manual_vitals, run_date, n, False)
     return j.select("hd_id", "reading_id", "nfcno", "bps", "bpd",
                     F.col("fallback_pulse").alias("pulse"),
                     F.col("fallback_pulse").alias("hr"))
@@ -202,7 +202,7 @@ def telemetry_rows(sessions: DataFrame, plans: DataFrame, readings: DataFrame |
     """Telemetry rows with ``run_date``; one day, or every day when ``run_date`` is None.
 
     ``keep`` names extra columns of the ranked readings to carry along."""
-    j = _patient_readings(sessions, readings, cards, manual_vitals, run_date, n,
+    j = patient_readings(sessions, readings, cards, manual_vitals, run_date, n,
                           received_by_day_end, ranked)
     p = plan_rows(plans, run_date).withColumnRenamed("hdid", "hd_id")
     joined = j.join(p, ["hd_id", "run_date"])
@@ -345,12 +345,12 @@ SELECT s.id AS hd_id, r.reading_id, r.nfcno,
 FROM s JOIN r ON r.patientid = s.patientid LEFT JOIN v ON v.hdid = s.id
 """
 
-_SODIUM = """CASE WHEN regexp_full_match(regexp_replace({c}, '[^0-9.]', '', 'g'),
+SODIUM_SQL = """CASE WHEN regexp_full_match(regexp_replace({c}, '[^0-9.]', '', 'g'),
   '[0-9]+[.]?[0-9]*|[.][0-9]+')
   THEN TRY_CAST(regexp_replace({c}, '[^0-9.]', '', 'g') AS DECIMAL(18,6)) END"""
 
 TARGET_SODIUM_SQL = f"""
-SELECT hdid, hdliqna, {_SODIUM.format(c='hdliqna')} AS target_sodium
+SELECT hdid, hdliqna, {SODIUM_SQL.format(c='hdliqna')} AS target_sodium
 FROM plans WHERE {_DAY.format(t='')}
 """
 
@@ -369,7 +369,7 @@ SELECT vendor_prefix, field, factor, reason, reason = 'ok' AS valid FROM (
 """
 
 
-def _calibrated_sql(value: str, field: str) -> str:
+def calibrated_sql(value: str, field: str) -> str:
     k = f"CAST(CAST(substr(r_{field}.factor, 2) AS FLOAT) AS DOUBLE)"
     return (f"CASE left(r_{field}.factor, 1) "
             f"WHEN '*' THEN CAST(CAST({value} AS DOUBLE) * {k} AS FLOAT) "
@@ -377,30 +377,30 @@ def _calibrated_sql(value: str, field: str) -> str:
             f"ELSE {value} END")
 
 
-def _rule_joins(fields, machine: str = "machineid") -> str:
+def rule_joins(fields, machine: str = "machineid") -> str:
     return "\n".join(
         f"LEFT JOIN vr AS r_{f} ON r_{f}.field = '{f}' AND length({machine}) > 0 "
         f"AND starts_with(upper({machine}), upper(r_{f}.vendor_prefix))" for f in fields)
 
 
-_VALID_RULES = f"vr AS (SELECT * FROM ({CALIBRATION_RULE_CHECK_SQL}) WHERE valid)"
+VALID_RULES_CTE = f"vr AS (SELECT * FROM ({CALIBRATION_RULE_CHECK_SQL}) WHERE valid)"
 
 UNIT_CALIBRATION_SQL = f"""
-WITH {_VALID_RULES},
+WITH {VALID_RULES_CTE},
 r AS (SELECT DISTINCT reading_id, machineid,
   {", ".join(f"CAST({src} AS FLOAT) AS {out}" for out, src in READING_FIELDS.items())}
   FROM readings)
 SELECT reading_id, machineid,
-  {", ".join(f"{_calibrated_sql(out, out)} AS {out}" for out in READING_FIELDS)}
+  {", ".join(f"{calibrated_sql(out, out)} AS {out}" for out in READING_FIELDS)}
 FROM r
-{_rule_joins(READING_FIELDS)}
+{rule_joins(READING_FIELDS)}
 """
 
-_SNAPSHOT_FLOATS = [f for f in SNAPSHOT_COLUMNS[11:] if f != "target_sodium"]
+SNAPSHOT_FLOATS = [f for f in SNAPSHOT_COLUMNS[11:] if f != "target_sodium"]
 
 TELEMETRY_SNAPSHOT_SQL = f"""
-WITH {_VALID_RULES}, s AS ({_LATEST_SESSION}), r AS ({LAST_N_READINGS_SQL}), v AS ({LATEST_MANUAL_VITALS_SQL}),
-p AS (SELECT hdid, dryweight, {_SODIUM.format(c='hdliqna')} AS target_sodium
+WITH {VALID_RULES_CTE}, s AS ({_LATEST_SESSION}), r AS ({LAST_N_READINGS_SQL}), v AS ({LATEST_MANUAL_VITALS_SQL}),
+p AS (SELECT hdid, dryweight, {SODIUM_SQL.format(c='hdliqna')} AS target_sodium
       FROM plans WHERE {_DAY.format(t='')}),
 t AS (
   SELECT r.machineid, s.id AS hd_id, s.chartid AS patient_uuid, r.hddate AS transfer_time,
@@ -414,17 +414,17 @@ t AS (
   LEFT JOIN v ON v.hdid = s.id)
 SELECT machineid, hd_id, patient_uuid, transfer_time, bed_name, start_time, end_time,
   bps, bpd, pulse, hr,
-  {", ".join(f"{_calibrated_sql(f, f)} AS {f}" for f in _SNAPSHOT_FLOATS)},
+  {", ".join(f"{calibrated_sql(f, f)} AS {f}" for f in SNAPSHOT_FLOATS)},
   target_sodium
 FROM t
-{_rule_joins(_SNAPSHOT_FLOATS)}
+{rule_joins(SNAPSHOT_FLOATS)}
 """
 
 
 # Every day at once; the backfill counts readings only when received before the day ended.
-_TIMELY = "AND received_at < CAST(hddate AS DATE) + INTERVAL 1 DAY"
+TIMELY_SQL = "AND received_at < CAST(hddate AS DATE) + INTERVAL 1 DAY"
 
-_DAILY = """
+DAILY_TELEMETRY_CTES = """
 r AS (SELECT DISTINCT *, CAST(hddate AS DATE) AS run_date FROM readings
       WHERE startflag = '1' AND nfcno IS NOT NULL {timely}),
 j AS (SELECT r.*, c.patientid FROM r JOIN cards c ON c.nfcno = r.nfcno),
@@ -444,7 +444,7 @@ p AS (SELECT hdid, CAST(hddate AS DATE) AS run_date, dryweight,
 """
 
 TELEMETRY_BACKFILL_SQL = f"""
-WITH {_VALID_RULES}, {_DAILY.format(sodium=_SODIUM.format(c='hdliqna'), timely=_TIMELY)},
+WITH {VALID_RULES_CTE}, {DAILY_TELEMETRY_CTES.format(sodium=SODIUM_SQL.format(c='hdliqna'), timely=TIMELY_SQL)},
 t AS (
   SELECT s.run_date, k.machineid, s.id AS hd_id, s.chartid AS patient_uuid,
     k.hddate AS transfer_time, s.bedno AS bed_name, s.startdt AS start_time,
@@ -459,8 +459,8 @@ t AS (
   LEFT JOIN v ON v.hdid = s.id AND v.run_date = s.run_date)
 SELECT run_date, machineid, hd_id, patient_uuid, transfer_time, bed_name, start_time,
   end_time, bps, bpd, pulse, hr,
-  {", ".join(f"{_calibrated_sql(f, f)} AS {f}" for f in _SNAPSHOT_FLOATS)},
+  {", ".join(f"{calibrated_sql(f, f)} AS {f}" for f in SNAPSHOT_FLOATS)},
   target_sodium
 FROM t
-{_rule_joins(_SNAPSHOT_FLOATS)}
+{rule_joins(SNAPSHOT_FLOATS)}
 """
