@@ -108,7 +108,8 @@ def score_and_store(spark, bodies: DataFrame, transport, job: str, run_date, run
     rows = PR.prediction_rows(flat, run_ts)
     n = sinks.append_predictions(spark, rows, table)
     rej = P.rejects(classified, entries)
-    rej.write.mode("append").parquet(f"{table}_rejects")
+    if not rej.isEmpty():
+        rej.write.mode("append").parquet(f"{table}_rejects")
     if n == 0:
         return rows.limit(0)
     return spark.read.parquet(table).where(F.col("predictiondate") == X.ts_literal(run_ts))

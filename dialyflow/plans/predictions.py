@@ -114,7 +114,8 @@ def append_predictions_job(spark, root: str, run_ts: dt.datetime | str = DEFAULT
     rows = prediction_rows(flat, run_ts)
     sinks.append_predictions(spark, rows, table)
     rej = P.rejects(classified, P.reply_entries(classified))
-    rej.write.mode("append").parquet(f"{folder}/prediction_rejects")
+    if not rej.isEmpty():
+        rej.write.mode("append").parquet(f"{folder}/prediction_rejects")
     return spark.read.parquet(table).where(
         F.col("predictiondate") == X.ts_literal(run_ts))
 

@@ -81,3 +81,35 @@ def test_empty_day_sends_nothing(spark, sf001):
     out = D.publish_static_features_job(spark, sf001, run_date="2023-06-01",
                                         transport=recording)
     assert out.count() == 0 and not calls
+
+
+def test_empty_cohort_writes_nothing(spark, sf001, tmp_path):
+    calls = []
+
+    def recording(body):
+        calls.append(body)
+        return 200, "[]"
+    table = str(tmp_path / "predictions")
+    out = D.score_cohort_job(spark, sf001, run_date="2023-06-02", transport=recording,
+                             table=table)
+    assert out.count() == 0 and not calls
+    import os
+    assert not os.path.exists(table) and not os.path.exists(table + "_rejects")
+
+
+def test_static_payload_defaults(spark, sf001):
+    rows = D.static_payload_job(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert r.X_ray_Image == "N/A" and r.Timestamp == "2024-01-15 00:00:00"
+        assert r.patient_uuid is not None and r.Bed_Name is not None
+        assert None not in (r.Gender, r.Age, r.BPS, r.BPD, r.HR, r.DeltaWeight, r.CA)
+
+
+def test_telemetry_payload_fixed_fields(spark, sf001):
+    rows = D.telemetry_payload_job(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert r.TargetArterialBloodFlow == 220.0
+        assert r.ArterialPressure is None and r.BloodFlowRate is None
+        assert r.HeparinAccumulatedVolume == 0.0 and r.HR == float(r.Pulse)
