@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialyflow import schemas
 from dialyflow.functions import expressions as X
 from dialyflow.operators import predictions as P
 from dialyflow.session import run_folder
@@ -41,10 +42,10 @@ def prediction_rows(flat: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
     """Flattened rows as prediction-table rows: the patient key goes to the column
     of its job, the other key stays NULL."""
     key = F.col("patient_key")
+    keys = [F.when(F.col("job") == job, key).alias(column)
+            for job, column in KEY_COLUMN_BY_JOB.items()]
     return flat.select(
-        F.when(F.col("job") == "telemetry", key).alias("patientuuid"),
-        F.when(F.col("job") == "cohort", key).alias("patientid"),
-        "category", "result", "probability", "threshold",
+        *keys, "category", "result", "probability", "threshold",
         X.ts_literal(run_ts).alias("predictiondate"))
 
 
@@ -112,10 +113,12 @@ def append_predictions_job(spark, root: str, run_ts: dt.datetime | str = DEFAULT
     classified = P.classify_replies(replies).checkpoint()
     flat = P.flatten(P.reply_entries(classified)).select(*FLAT_COLUMNS)
     rows = prediction_rows(flat, run_ts)
-    sinks.append_predictions(spark, rows, table)
+    n = sinks.append_predictions(spark, rows, table)
     rej = P.rejects(classified, P.reply_entries(classified))
     if not rej.isEmpty():
         rej.write.mode("append").parquet(f"{folder}/prediction_rejects")
+    if n == 0:
+        return spark.createDataFrame([], schemas.PREDICTIONS)
     return spark.read.parquet(table).where(
         F.col("predictiondate") == X.ts_literal(run_ts))
 
