@@ -18,9 +18,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-OrderSpec = Sequence[Column]
-
-
 def _order(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(o).desc() if isinstance(o, str) else o for o in order]
 

@@ -233,9 +233,18 @@ def telemetry_snapshot(sessions: DataFrame, plans: DataFrame, readings: DataFram
 
 def telemetry_backfill(sessions: DataFrame, plans: DataFrame, readings: DataFrame,
                        cards: DataFrame, manual_vitals: DataFrame, rules: DataFrame,
-                       n: int = DEFAULT_N) -> DataFrame:
+                       n: int = DEFAULT_N,
+                       days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """The snapshot each day's end-of-day run would have produced, for every day,
-    from the readings that had arrived by the end of that day."""
+    from the readings that had arrived by the end of that day. ``days`` bounds
+    the backfill to an inclusive date range (pushed into every scan)."""
+    if days is not None:
+        lo, hi = X.day_start(days[0]), X.day_start(days[1] + dt.timedelta(days=1))
+
+        def bound(df):
+            return df.where((F.col("hddate") >= lo) & (F.col("hddate") < hi))
+        sessions, plans, readings, manual_vitals = (
+            bound(sessions), bound(plans), bound(readings), bound(manual_vitals))
     return telemetry_rows(sessions, plans, readings, cards, manual_vitals, rules,
                           None, n, received_by_day_end=True).select(
         "run_date", *SNAPSHOT_COLUMNS)

@@ -40,3 +40,16 @@ def test_backfill_day_equals_snapshot_of_timely_readings(spark, sf001):
 def test_backfill_matches_reference_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same_rows(T.telemetry_backfill_job(spark, root), duck(root), T.TELEMETRY_BACKFILL_SQL)
+
+
+def test_bounded_backfill_is_a_slice(spark, sf001):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from dialyflow.sources.tables import Tables
+    t = Tables(spark, sf001)
+    part = T.telemetry_backfill(t.sessions, t.plans, t.readings, t.cards, t.manual_vitals,
+                                t.calibration_rules, days=(dt.date(2024, 1, 10),
+                                                           dt.date(2024, 1, 12)))
+    full = T.telemetry_backfill_job(spark, sf001).where(
+        F.col("run_date").between("2024-01-10", "2024-01-12"))
+    assert sorted(map(tuple, part.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
