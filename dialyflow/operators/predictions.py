@@ -52,7 +52,7 @@ def classify_replies(replies: DataFrame) -> DataFrame:
     """Replies with ``parsed`` (the typed body) and ``outcome``: status, empty,
     malformed or ok."""
     parsed = F.from_json(F.col("body"), schemas.REPLY_TEXT)
-    trimmed = F.trim(F.col("body"))
+    trimmed = F.regexp_replace(F.col("body"), r"^\s+|\s+$", "")
     malformed_shape = F.exists(
         F.col("parsed"),
         lambda el: el.isNull() | F.exists(F.map_values(el), _bad_entry))

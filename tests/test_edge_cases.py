@@ -202,3 +202,11 @@ def test_partial_top_n_collapses_copies_and_keeps_newest(spark):
     assert {1, 2, 3} <= set(per_card["A"]) and per_card["A"].count(1) <= 3
     assert len(per_card["A"]) <= 9
     assert per_card["B"] == [9] and per_card[None] == [7]
+
+
+def test_empty_bodies_with_any_white_space(spark):
+    replies = spark.createDataFrame(
+        [(i, "cohort", dt.date(2024, 1, 15), D15, 200, b)
+         for i, b in enumerate(["\n[]\t", " null\r\n", "[ ]"])], schemas.MODEL_REPLIES)
+    got = [r.outcome for r in P.classify_replies(replies).orderBy("reply_id").collect()]
+    assert got == ["empty", "empty", "empty"]
