@@ -4,13 +4,14 @@ enriched with the session, the prescription and charted vitals, unit-corrected.
 Readings are by far the largest table. The plan keeps them cheap:
 
 * the day filter is a range on ``hddate`` pushed into the Parquet scan;
-* the newest N per card are chosen *before* the card join, on the narrow key
-  columns of distinct readings: copies of one reading collapse in the
-  map-side half of the distinct, which spreads a dominant card (a shared ward
-  card) by reading_id, and the ranking window keeps N rows per card and task
-  on both sides of its shuffle (``WindowGroupLimit``);
-* the full rows of the survivors are fetched by a semi-join against the small
-  set of chosen ids, and their copies dropped there;
+* the newest N per card are chosen *before* the card join: each map task first
+  keeps its own newest N distinct readings per card (an Arrow pass inside the
+  task, where copies of one reading collapse), then a ``dense_rank`` window
+  ranks after the shuffle, so a card that carries a large share of the day (a
+  shared ward card), or a reading loaded many times, sends at most N rows per
+  map task, and the full day of readings is never shuffled;
+* copies that survive in different map tasks share a rank and are dropped
+  after the limit, on at most N rows per card and task;
 * everything after that is joins of small per-day results.
 
 All steps carry the reading day in their keys, so a backfill over all days is
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from dialyflow import schemas
 from dialyflow.functions import calibration as C
 from dialyflow.functions import expressions as X
-from dialyflow.operators.recency import latest_per_key, top_n_per_key
+from dialyflow.operators.recency import latest_per_key, partial_top_n, top_n_per_key
 from dialyflow.plans.static import DEFAULT_RUN_DATE, day_rows, latest_sessions
 from dialyflow.sources.tables import Tables, read_table
 
@@ -96,15 +97,13 @@ def last_n_per_card(readings: DataFrame, cards: DataFrame, run_date: dt.date | s
     r = running_readings(readings, run_date, received_by_day_end).where(
         F.col("nfcno").isNotNull())
     keys, order = ["nfcno", "run_date"], ["hddate", "reading_id"]
-    # Rank on the narrow key columns of distinct readings: load copies collapse
-    # in the map-side half of the distinct, and the distinct spreads a dominant
-    # card's readings by reading_id, so no task receives a card's raw rows.
-    ids = r.select(*keys, *order).distinct()
-    top = top_n_per_key(ids, keys, order, n).select("reading_id")
-    # Fetch the full rows of the survivors (at most n per card) and drop the
-    # copies again, on the small side.
-    newest = r.join(top, "reading_id", "left_semi").dropDuplicates(["reading_id"])
-    return rank_card_owners(newest, cards, n)
+    # Each task first keeps its own newest n distinct readings per card; copies
+    # of one reading collapse there, so neither a dominant card nor a heavily
+    # copied reading sends more than n rows per task into the ranking shuffle,
+    # and the full readings never shuffle.
+    r = partial_top_n(r, keys, order, "reading_id", n)
+    newest = top_n_per_key(r, keys, order, n, dense=True)
+    return rank_card_owners(newest.dropDuplicates(["reading_id"]), cards, n)
 
 
 def rank_card_owners(newest: DataFrame, cards: DataFrame, n: int = DEFAULT_N) -> DataFrame:
