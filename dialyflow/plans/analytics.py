@@ -266,6 +266,25 @@ def uf_goal_attainment(readings: DataFrame, cards: DataFrame, rules: DataFrame)
     return out.withColumn("attainment", ratio)
 
 
+def reading_session_alignment(t: Tables, n: int = T.DEFAULT_N) -> DataFrame:
+    """Per day, how the telemetry rows' reading times sit against the session they
+    are sent with: before its start, after its end, inside it, or with the
+    session still open. Readings attach to the patient's latest session of the
+    day, so readings of an earlier session that day show up as before start."""
+    rows = T.telemetry_backfill(t.sessions, t.plans, t.readings, t.cards, t.manual_vitals,
+                                t.calibration_rules, n)
+    at, start, end = F.col("transfer_time"), F.col("start_time"), F.col("end_time")
+    before = start.isNotNull() & (at < start)
+    after = end.isNotNull() & (at > end)
+    return rows.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        _count_if(before).alias("n_before_start"),
+        _count_if(after).alias("n_after_end"),
+        _count_if(end.isNull() & ~F.coalesce(before, F.lit(False))).alias("n_open_session"),
+        _count_if(start.isNotNull() & end.isNotNull() & (at >= start) & (at <= end))
+        .alias("n_within"))
+
+
 # ---------------------------------------------------------------- jobs over a table root
 
 def interdialytic_weight_gain_job(spark, root: str) -> DataFrame:
@@ -468,3 +487,22 @@ SELECT *, CASE WHEN target_uf <> 0 THEN CAST(total_uf AS DOUBLE) / CAST(target_u
   AS attainment
 FROM c
 """
+
+
+def reading_session_alignment_job(spark, root: str, n: int = T.DEFAULT_N) -> DataFrame:
+    """Daily placement of telemetry reading times against their session."""
+    return reading_session_alignment(Tables(spark, root), n)
+
+
+READING_SESSION_ALIGNMENT_SQL = f"""
+WITH t AS ({T.TELEMETRY_BACKFILL_SQL})
+SELECT run_date, count(*) AS n_rows,
+  count(*) FILTER (WHERE start_time IS NOT NULL AND transfer_time < start_time) AS n_before_start,
+  count(*) FILTER (WHERE end_time IS NOT NULL AND transfer_time > end_time) AS n_after_end,
+  count(*) FILTER (WHERE end_time IS NULL
+                   AND NOT coalesce(start_time IS NOT NULL AND transfer_time < start_time, false))
+    AS n_open_session,
+  count(*) FILTER (WHERE start_time IS NOT NULL AND end_time IS NOT NULL
+                   AND transfer_time >= start_time AND transfer_time <= end_time) AS n_within
+FROM t GROUP BY run_date
+"""

@@ -24,6 +24,7 @@ CASES = [
     (N.calibrated_uf_by_vendor_job, N.CALIBRATED_UF_BY_VENDOR_SQL),
     (N.session_duration_summary_job, N.SESSION_DURATION_SUMMARY_SQL),
     (N.uf_goal_attainment_job, N.UF_GOAL_ATTAINMENT_SQL),
+    (N.reading_session_alignment_job, N.READING_SESSION_ALIGNMENT_SQL),
 ]
 
 
