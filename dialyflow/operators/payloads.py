@@ -132,16 +132,21 @@ TELEMETRY_SPEC = (
 def _number_bodies(bodies: DataFrame) -> DataFrame:
     """Give each (partition, chunk) body a distinct int ``batch_no``.
 
-    The bodies are checkpointed first, so packing runs once and both the body
-    keys and the bodies are read from the checkpoint. Only the body keys are
-    ranked (one row per body, never per record), so the single ordered window
-    here handles rows / batch size keys.
+    Chunks are numbered 0, 1, ... inside each packing partition, so a body's
+    number is the count of bodies in earlier partitions plus its chunk. Only one
+    row per packing partition is ranked (bounded by the partition count, not by
+    the data) and that small table is broadcast back. The bodies are
+    checkpointed first, so packing runs once.
     """
     checkpoint_root(bodies.sparkSession)
     bodies = bodies.checkpoint()
-    keys = bodies.select("pid", "chunk").distinct().withColumn(
-        "batch_no", F.row_number().over(Window.orderBy("pid", "chunk")).cast("int"))
-    return bodies.join(keys, ["pid", "chunk"]).drop("pid", "chunk")
+    per_pid = bodies.groupBy("pid").agg((F.max("chunk") + 1).alias("k"))
+    earlier = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_pid.select("pid", F.coalesce(F.sum("k").over(earlier), F.lit(0))
+                             .alias("offset"))
+    out = bodies.join(F.broadcast(offsets), "pid")
+    return out.withColumn("batch_no", (F.col("offset") + F.col("chunk") + 1).cast("int")) \
+        .drop("pid", "chunk", "offset")
 
 
 def pack_values(df: DataFrame, value: Column, key: str, batch_size: int = DEFAULT_BATCH_SIZE
