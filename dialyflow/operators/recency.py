@@ -42,20 +42,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
 
 
 def latest_non_null(df: DataFrame, keys: Sequence[str], columns: dict[str, str],
-                    order: Sequence[Column]) -> DataFrame:
+                    order: Sequence[Column], extra: Sequence[Column] = ()) -> DataFrame:
     """Per key, for each column separately, its value on the greatest ``order``
     among the rows where that column is not NULL.
 
     ``columns`` maps output names to input columns. ``order`` must be a total
     order (add a unique tie-break); it is compared as one struct. One aggregate,
-    one shuffle, with partial aggregation before the shuffle.
+    one shuffle, with partial aggregation before the shuffle; ``extra``
+    aggregates ride along in the same pass.
     """
     key_struct = F.struct(*order)
     aggs = [
         F.max_by(F.col(src), F.when(F.col(src).isNotNull(), key_struct)).alias(out)
         for out, src in columns.items()
     ]
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*aggs, *extra)
 
 
 def _local_newest(keys: list[str], order: list[str], unique: str, n: int):

@@ -123,11 +123,9 @@ def latest_labs_as_of(labs: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     patient's latest date before ``as_of``."""
     cut = labs.where(F.col("date").isNotNull() & (F.col("date") < X.ts_literal(as_of)))
     order = [F.col("date"), F.col("lab_id")]
-    out = latest_non_null(cut, ["patientid"], LAB_COLUMNS, order)
-    last = cut.groupBy("patientid").agg(F.max("date").alias("last_date"))
-    # Both sides are one row per patient, from the same scan; Spark plans one
-    # shuffle each and a key-unique join.
-    return out.join(last, "patientid").select("patientid", *LAB_COLUMNS, "last_date")
+    out = latest_non_null(cut, ["patientid"], LAB_COLUMNS, order,
+                          extra=[F.max("date").alias("last_date")])
+    return out.select("patientid", *LAB_COLUMNS, "last_date")
 
 
 def latest_labs_per_day(labs: DataFrame, patient_days: DataFrame) -> DataFrame:
