@@ -1,8 +1,10 @@
 import json
+import os
 from collections import Counter
 
 import pytest
 
+from dialyflow.operators.payloads import STATIC_SPEC
 from dialyflow.plans import delivery as D
 from dialyflow.sources.service import LocalRiskModel
 from tests.compare import assert_same_rows, duck
@@ -72,28 +74,41 @@ def test_outcomes_report_failures(spark, sf001):
     assert out and all(not r.ok and r.status == 503 and r.error == "busy" for r in out)
 
 
-def test_empty_day_sends_nothing(spark, sf001):
-    calls = []
+class Recording:
+    """A transport that leaves one file per request in a folder."""
 
-    def recording(body):
-        calls.append(body)
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, body):
+        import uuid
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as f:
+            f.write(body)
         return 200, "[]"
+
+
+def test_empty_day_sends_nothing(spark, sf001, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
     out = D.publish_static_features_job(spark, sf001, run_date="2023-06-01",
-                                        transport=recording)
-    assert out.count() == 0 and not calls
+                                        transport=Recording(str(calls)))
+    assert out.count() == 0 and not os.listdir(calls)
 
 
-def test_empty_cohort_writes_nothing(spark, sf001, tmp_path):
-    calls = []
+def test_recording_transport_sees_requests(spark, sf001, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    out = D.publish_static_features_job(spark, sf001, transport=Recording(str(calls)))
+    assert len(os.listdir(calls)) == out.count() > 0
 
-    def recording(body):
-        calls.append(body)
-        return 200, "[]"
+
+def test_empty_cohort_writes_nothing(spark, sf001, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
     table = str(tmp_path / "predictions")
-    out = D.score_cohort_job(spark, sf001, run_date="2023-06-02", transport=recording,
-                             table=table)
-    assert out.count() == 0 and not calls
-    import os
+    out = D.score_cohort_job(spark, sf001, run_date="2023-06-02",
+                             transport=Recording(str(calls)), table=table)
+    assert out.count() == 0 and not os.listdir(calls)
     assert not os.path.exists(table) and not os.path.exists(table + "_rejects")
 
 
@@ -113,3 +128,16 @@ def test_telemetry_payload_fixed_fields(spark, sf001):
         assert r.TargetArterialBloodFlow == 220.0
         assert r.ArterialPressure is None and r.BloodFlowRate is None
         assert r.HeparinAccumulatedVolume == 0.0 and r.HR == float(r.Pulse)
+
+
+def test_publish_acknowledges_every_feature_row(spark, sf001):
+    def acknowledging(body):
+        items = json.loads(body)
+        return 200, json.dumps({"received": len(items), "fields": sorted(items[0])})
+    out = D.publish_static_features_job(spark, sf001, transport=acknowledging).collect()
+    payload = D.static_payload_job(spark, sf001).count()
+    assert out and sum(r.n_rows for r in out) == payload and all(r.ok for r in out)
+    fields = sorted(f.name for f in STATIC_SPEC)
+    for r in out:
+        ack = json.loads(r.response)
+        assert ack["received"] == r.n_rows and ack["fields"] == fields
