@@ -9,6 +9,7 @@ action or a later stage failure never sends a request again.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,16 @@ from dialyflow.sources.tables import Tables, read_table
 
 DEFAULT_ZONE = "UTC"
 
+LOG = logging.getLogger("dialyflow.delivery")
+
+
+def resolve_transport(transport):
+    """The given transport, or the in-process stand-in model with a warning."""
+    if transport is not None:
+        return transport
+    LOG.warning("no transport given: requests go to the in-process LocalRiskModel")
+    return LocalRiskModel()
+
 
 # ---------------------------------------------------------------- payloads
 
@@ -162,7 +173,7 @@ def publish_static_features_job(spark, root: str, run_date=S.DEFAULT_RUN_DATE, r
     """
     payload = static_payload_job(spark, root, run_date, run_ts, zone)
     bodies = static_request_batches(payload, batch_size)
-    return send(bodies, transport or LocalRiskModel())
+    return send(bodies, resolve_transport(transport))
 
 
 def delivery_outcomes_job(spark, root: str, run_date=S.DEFAULT_RUN_DATE, n: int = T.DEFAULT_N,
@@ -171,7 +182,7 @@ def delivery_outcomes_job(spark, root: str, run_date=S.DEFAULT_RUN_DATE, n: int
     """Send the day's telemetry bodies once each and report per request the rows
     sent, success, status and error text."""
     bodies = telemetry_request_batches_job(spark, root, run_date, n, zone, batch_size)
-    return send(bodies, transport or LocalRiskModel()).select(
+    return send(bodies, resolve_transport(transport)).select(
         "batch_no", "n_rows", "ok", "status", "error")
 
 
@@ -183,7 +194,7 @@ def score_telemetry_job(spark, root: str, run_date=S.DEFAULT_RUN_DATE, n: int =
     run_ts = run_ts or S.default_run_ts(run_date)
     table = table or f"{run_folder(spark, 'score_telemetry')}/predictions"
     bodies = telemetry_request_batches_job(spark, root, run_date, n, zone, batch_size)
-    return score_and_store(spark, bodies, transport or LocalRiskModel(), "telemetry",
+    return score_and_store(spark, bodies, resolve_transport(transport), "telemetry",
                            run_date, run_ts, table)
 
 
@@ -194,7 +205,7 @@ def score_cohort_job(spark, root: str, run_date=S.DEFAULT_RUN_DATE, transport=No
     run_ts = run_ts or S.default_run_ts(run_date)
     table = table or f"{run_folder(spark, 'score_cohort')}/predictions"
     bodies = cohort_request_batches_job(spark, root, run_date, batch_size)
-    return score_and_store(spark, bodies, transport or LocalRiskModel(), "cohort",
+    return score_and_store(spark, bodies, resolve_transport(transport), "cohort",
                            run_date, run_ts, table)
 
 

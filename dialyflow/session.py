@@ -35,14 +35,18 @@ def build_session(master: str = "local[*]", app_name: str = "dialyflow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh folder is made
-    under the system temporary directory and registered as the checkpoint folder,
-    so ``DataFrame.checkpoint`` and streaming checkpoints both work.
+    When the session names none and runs in local mode (a local run or a test),
+    a fresh folder is made under the system temporary directory and registered
+    as the checkpoint folder, so ``DataFrame.checkpoint`` and streaming
+    checkpoints both work. On a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; "
+                               "checkpoints and stream state must survive lost executors")
         root = tempfile.mkdtemp(prefix="dialyflow-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
