@@ -65,13 +65,15 @@ def telemetry_coverage(t: Tables, n: int = T.DEFAULT_N) -> DataFrame:
     """Per day, the patients in treatment and how many keep readings, a plan and
     charted vitals, next to what the telemetry output holds."""
     cohort = S.latest_sessions(t.sessions).select("patientid", "run_date", "id")
-    r = (T.last_n_per_card(t.readings, t.cards, None, n, received_by_day_end=True)
-         .select("patientid", "run_date").distinct().withColumn("has_readings", F.lit(True)))
+    # One ranking of the readings feeds both the reach counts and the output rows.
+    ranked = T.last_n_per_card(t.readings, t.cards, None, n, received_by_day_end=True)
+    r = (ranked.select("patientid", "run_date").distinct()
+         .withColumn("has_readings", F.lit(True)))
     p = S.day_rows(t.plans, None, ["hdid"]).distinct().withColumn("has_plan", F.lit(True))
     v = (T.latest_manual_vitals_by_day(t.manual_vitals).select("hdid", "run_date")
          .withColumn("has_chart", F.lit(True)))
-    tele = (T.telemetry_backfill(t.sessions, t.plans, t.readings, t.cards, t.manual_vitals,
-                                 t.calibration_rules, n)
+    tele = (T.telemetry_rows(t.sessions, t.plans, None, t.cards, t.manual_vitals,
+                             t.calibration_rules, None, n, ranked=ranked)
             .groupBy("run_date").agg(
                 F.countDistinct("patient_uuid").alias("n_telemetry_patients"),
                 F.count(F.lit(1)).alias("n_telemetry_rows")))
