@@ -87,22 +87,34 @@ def card_readings(readings: DataFrame, cards: DataFrame,
 
 
 def last_n_per_card(readings: DataFrame, cards: DataFrame, run_date: dt.date | str | None,
-                    n: int = DEFAULT_N, received_by_day_end: bool = False) -> DataFrame:
+                    n: int = DEFAULT_N, received_by_day_end: bool = False,
+                    map_side: str = "arrow") -> DataFrame:
     """Newest ``n`` joined (reading, card owner) rows per card and day, with ``rn``.
 
     The n newest distinct readings of a card are chosen first; the joined rows
     of a card can only come from them, so the card join sees at most n
-    readings per card.
+    readings per card. ``map_side`` picks how copies and dominant cards are
+    kept out of the ranking shuffle:
+
+    * ``"arrow"``: each task first keeps its own newest n distinct readings per
+      card in an Arrow pass; the full readings never shuffle;
+    * ``"jvm"``: the narrow key columns are made distinct (copies collapse
+      map-side, a dominant card spreads by reading_id), ranked, and the full
+      rows of the survivors fetched by a semi-join; no Python step, but the
+      semi-join shuffles the readings once the chosen ids outgrow a broadcast.
     """
     r = running_readings(readings, run_date, received_by_day_end).where(
         F.col("nfcno").isNotNull())
     keys, order = ["nfcno", "run_date"], ["hddate", "reading_id"]
-    # Each task first keeps its own newest n distinct readings per card; copies
-    # of one reading collapse there, so neither a dominant card nor a heavily
-    # copied reading sends more than n rows per task into the ranking shuffle,
-    # and the full readings never shuffle.
-    r = partial_top_n(r, keys, order, "reading_id", n)
-    newest = top_n_per_key(r, keys, order, n, dense=True)
+    if map_side == "jvm":
+        ids = r.select(*keys, *order).distinct()
+        top = top_n_per_key(ids, keys, order, n).select("reading_id")
+        newest = r.join(top, "reading_id", "left_semi")
+    elif map_side == "arrow":
+        r = partial_top_n(r, keys, order, "reading_id", n)
+        newest = top_n_per_key(r, keys, order, n, dense=True)
+    else:
+        raise ValueError(f"map_side must be 'arrow' or 'jvm', not {map_side!r}")
     return rank_card_owners(newest.dropDuplicates(["reading_id"]), cards, n)
 
 

@@ -46,3 +46,11 @@ def test_features_independent_of_order(spark, odd):
                                     t.plans.repartition(4), t.labs.orderBy(F.rand(5)),
                                     t.drug_orders.repartition(9), t.drug_codes, t.intake))
     assert base == again and base
+
+
+def test_newest_per_card_strategies_agree(spark, odd):
+    t = Tables(spark, odd)
+    cols = ["nfcno", "run_date", "rn", "reading_id", "patientid"]
+    arrow = T.last_n_per_card(t.readings, t.cards, None, 3, True, map_side="arrow")
+    jvm = T.last_n_per_card(t.readings, t.cards, None, 3, True, map_side="jvm")
+    assert _rows(arrow.select(*cols)) == _rows(jvm.select(*cols))
