@@ -45,6 +45,19 @@ def on_day(ts: str | Column, day: dt.date | str) -> Column:
         c < F.lit(d + dt.timedelta(days=1)).cast("timestamp_ntz"))
 
 
+def slice_day(df, ts: str, day: dt.date | str, partition_col: str = "day"):
+    """Rows of ``df`` whose ``ts`` falls on ``day``.
+
+    When the table is stored partitioned by day (a ``day`` column from
+    ``day=YYYY-MM-DD`` folders), the same day is also required of that column,
+    so Spark skips every other day's folder instead of only its row groups.
+    """
+    out = df.where(on_day(ts, day))
+    if partition_col in df.columns:
+        out = out.where(F.col(partition_col) == F.lit(as_date(day)))
+    return out
+
+
 def calendar_day(ts: str | Column) -> Column:
     """Calendar day of a zone-less timestamp (no zone shift)."""
     c = F.col(ts) if isinstance(ts, str) else ts

@@ -50,7 +50,7 @@ def active_sessions(sessions: DataFrame, run_date: dt.date | str | None = None)
     """Sessions in treatment, on one calendar day or (``run_date=None``) on every day."""
     out = sessions.where(X.in_treatment("rcdstatus"))
     if run_date is not None:
-        out = out.where(X.on_day("hddate", run_date))
+        out = X.slice_day(out, "hddate", run_date)
     return out
 
 
@@ -69,7 +69,7 @@ def latest_session(sessions: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DA
 
 def day_rows(table: DataFrame, run_date: dt.date | str | None, columns: list[str]) -> DataFrame:
     """Rows of a session-keyed table (weights, plans) with their calendar day."""
-    out = table if run_date is None else table.where(X.on_day("hddate", run_date))
+    out = table if run_date is None else X.slice_day(table, "hddate", run_date)
     return out.select(*columns, X.calendar_day("hddate").alias("run_date"))
 
 

@@ -68,7 +68,7 @@ def running_readings(readings: DataFrame, run_date: dt.date | str | None = None,
     ``run_date``; optionally only those received before their day ended."""
     r = readings.where(F.col("startflag") == "1")
     if run_date is not None:
-        r = r.where(X.on_day("hddate", run_date))
+        r = X.slice_day(r, "hddate", run_date)
     r = r.withColumn("run_date", X.calendar_day("hddate"))
     if received_by_day_end:
         r = r.where(F.col("received_at") < X.next_day_start("run_date"))
@@ -142,7 +142,7 @@ def latest_manual_vitals_by_day(manual_vitals: DataFrame,
     mv = manual_vitals.where(F.col("hddate").isNotNull() & F.col("systolic").isNotNull()
                              & F.col("diastolic").isNotNull())
     if run_date is not None:
-        mv = mv.where(X.on_day("hddate", run_date))
+        mv = X.slice_day(mv, "hddate", run_date)
     mv = mv.withColumn("run_date", X.calendar_day("hddate"))
     return latest_per_key(mv, ["hdid", "run_date"], ["hddate", "record_id"])
 

@@ -53,3 +53,21 @@ def test_bounded_backfill_is_a_slice(spark, sf001):
     full = T.telemetry_backfill_job(spark, sf001).where(
         F.col("run_date").between("2024-01-10", "2024-01-12"))
     assert sorted(map(tuple, part.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+
+
+def test_day_partitioned_readings_are_pruned(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    from dialyflow.sources.tables import read_table
+    root = str(tmp_path)
+    (read_table(spark, sf001, "readings").withColumn("day", F.to_date("hddate"))
+     .write.partitionBy("day").parquet(f"{root}/readings.parquet"))
+    read_table(spark, sf001, "cards").write.parquet(f"{root}/cards.parquet")
+    got = T.last_n_readings_job(spark, root)
+    import contextlib
+    import io
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        got.explain("formatted")
+    assert "PartitionFilters: [isnotnull(day" in text.getvalue()
+    want = T.last_n_readings_job(spark, sf001)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
