@@ -61,6 +61,24 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return up_to(_BASE), up_to(pow(_BASE, -1, _MASK + 1))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the stretches of ``data`` from ``starts`` to each of ``ends``."""
+    power, inverse = _powers(1 << max(21, len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
+    return mixed((sums[np.stack(ends)] - sums[starts]) * inverse[starts])
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of ``is_word`` bytes; none reaches across texts."""
+    inside = is_word[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
+    ends = np.flatnonzero(inside & (edge[1:] | ~np.concatenate((inside[1:], [False])))) + 1
+    return starts, ends
+
+
 class Words(NamedTuple):
     hashes: np.ndarray
     first: np.ndarray
@@ -70,19 +88,10 @@ class Words(NamedTuple):
 def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Words:
     """64-bit hashes of the runs of ``is_word`` bytes in lower-cased texts."""
     data = lower_ascii()[data]
-    inside = is_word[data]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
-    ends = np.flatnonzero(inside & (edge[1:] | ~np.concatenate((inside[1:], [False])))) + 1
+    starts, ends = word_spans(data, offsets, is_word)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    size = 1 << int(len(data)).bit_length()
-    power, inverse = _powers(max(size, 1 << 21))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * inverse[starts])
-    return Words(hashes, np.searchsorted(starts, offsets))
+    return Words(span_hashes(data, starts, ends)[0], np.searchsorted(starts, offsets))
 
 
 def shingles(found: Words, text: int, width: int) -> np.ndarray:

@@ -16,7 +16,7 @@ from dialyflow.llm import arrow_text, tables
 
 STRETCH = 512
 UNDETERMINED = "und"
-OUTPUT = "doc_id long, lang_pred string, score double, phrase_rate double"
+FOUND = {"lang_pred": "string", "score": "double", "phrase_rate": "double"}
 
 
 class SuffixAutomaton(NamedTuple):
@@ -132,8 +132,8 @@ def _prepared(text: str) -> bytes:
     return letters_only(data, np.array([0, len(data)]))[0].tobytes()
 
 
-def identify(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
-    """One row per document: doc_id, lang_pred, score, phrase_rate.
+def identify(docs: DataFrame, samples: dict[str, bytes], passing: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """One row per document: the columns ``passing``, then lang_pred, score, phrase_rate.
 
     Each language's suffix automaton spells the whole text with as few phrases from
     its sample as it can. With c phrases over n bytes, c log2(c) / n estimates the
@@ -142,8 +142,8 @@ def identify(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     estimates taken as code lengths of the text, or of a hundred bytes if it has more. ``phrase_rate`` is c / n.
 
     A text that is NULL, empty or without a letter is ``und`` with score 0, and so
-    is every text if ``samples`` is empty. Repeated rows are judged alike; columns
-    other than doc_id and text are ignored.
+    is every text if ``samples`` is empty. Repeated rows are judged alike; other
+    columns of ``docs`` than text aren't looked at.
     """
     names = sorted(samples)
 
@@ -168,12 +168,23 @@ def identify(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
             winner[~has_letter] = -1
             found = winner >= 0
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"),
+                [*map(batch.column, passing),
                  pa.array([names[k] if k >= 0 else UNDETERMINED for k in winner], pa.string()),
                  pa.array(np.where(found, score, 0.0)), pa.array(np.where(found, rate, 0.0))],
-                ["doc_id", "lang_pred", "score", "phrase_rate"])
+                [*passing, *FOUND])
 
-    return docs.select("doc_id", "text").mapInArrow(judge, OUTPUT)
+    schema = docs.select(*passing).schema
+    for name, kind in FOUND.items():
+        schema = schema.add(name, kind)
+    return docs.select(*dict.fromkeys((*passing, "text"))).mapInArrow(judge, schema)
+
+
+def with_language(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
+    """``docs`` with the language found as ``lang``, without texts that have none."""
+    own = {name: name if name == "text" else f"own_{name}" for name in docs.columns}
+    found = identify(docs.select(*(docs[a].alias(b) for a, b in own.items())), samples, tuple(own.values()))
+    return (found.where(F.col("lang_pred") != UNDETERMINED)
+            .select(*(F.col("lang_pred" if a == "lang" else b).alias(a) for a, b in own.items())))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -116,6 +116,19 @@ def _taken(position: Column) -> Column:
     return (rounds * size + F.greatest(F.lit(0), F.least(size, left - position))).cast("long")
 
 
+def mixed(docs: DataFrame, **settings: float) -> DataFrame:
+    """``docs`` as the mix takes them: each as many times as its words are taken, rounded.
+
+    Only the documents at the end of a source's share are taken in part, so rounding
+    moves a source by less than a document each time round. All columns stay.
+    """
+    taken = (mix(docs, **settings).groupBy(F.col("doc_id").alias("_mixed_id"))
+             .agg(F.round(F.max(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int").alias("_times")))
+    times = F.explode(F.sequence(F.lit(1), F.col("_times")))
+    return (docs.join(taken.where("_times > 0"), docs["doc_id"] == F.col("_mixed_id"))
+            .select(*(docs[c] for c in docs.columns), times.alias("_round")).drop("_round"))
+
+
 def mix_job(spark: SparkSession, root: str) -> DataFrame:
     """All documents mixed to 150% of their words, sources weighing 5, 2, 1 in turn."""
     return (mix(tables.read(spark, root, "documents"))
