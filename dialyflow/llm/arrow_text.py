@@ -14,7 +14,7 @@ _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
 
-def slices(column: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def slices(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of runs of whole texts of about ``max_bytes`` each.
 
     NULL counts as empty. Small runs keep the memory of a task's arrays bounded
@@ -63,7 +63,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the stretches of ``data`` from ``starts`` to each of ``ends``."""
-    power, inverse = _powers(1 << max(21, len(data).bit_length()))
+    power, inverse = _powers(1 << max(20, (len(data) - 1).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
     return mixed((sums[np.stack(ends)] - sums[starts]) * inverse[starts])

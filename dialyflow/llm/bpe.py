@@ -20,8 +20,8 @@ from dialyflow.llm import arrow_text, tables
 
 #: How byte-level BPE cuts text into pieces that merges never cross.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_PIECES = 500_000
-CACHED_PAIRS = 1_000_000
+CACHED_PIECES = 300_000
+CACHED_PAIRS = 400_000
 CHARS_AT_ONCE = 1 << 20
 LETTER, NUMBER, SPACE, OTHER = range(4)
 NEVER = 1 << 60

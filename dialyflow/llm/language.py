@@ -38,7 +38,6 @@ def letters_only(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return data[~repeated], kept[offsets]
 
 
-@lru_cache(maxsize=64)
 def automaton(sample: bytes) -> SuffixAutomaton:
     """The suffix automaton of ``sample``, as a table that also restarts phrases.
 
@@ -84,6 +83,12 @@ def automaton(sample: bytes) -> SuffixAutomaton:
     return SuffixAutomaton(moves.ravel(), width, symbols)
 
 
+@lru_cache(maxsize=1)
+def _automata(samples: tuple[bytes, ...]) -> list[SuffixAutomaton]:
+    """Kept between the batches and tasks of a Python worker, for one set of samples."""
+    return [automaton(sample) for sample in samples]
+
+
 def phrases(data: np.ndarray, offsets: np.ndarray, model: SuffixAutomaton) -> np.ndarray:
     """Per text, the number of longest matches needed to spell it.
 
@@ -109,7 +114,7 @@ def phrases(data: np.ndarray, offsets: np.ndarray, model: SuffixAutomaton) -> np
     return np.bincount(owner, begun, minlength=len(sizes))
 
 
-def language_samples(labelled: DataFrame, excerpts: int = 80, excerpt_chars: int = 1500) -> dict[str, bytes]:
+def language_samples(labelled: DataFrame, excerpts: int = 60, excerpt_chars: int = 1000) -> dict[str, bytes]:
     """Per language, the text its automaton is built from.
 
     ``labelled`` has doc_id, text and lang. The sample is bounded: ``excerpts``
@@ -148,7 +153,7 @@ def identify(docs: DataFrame, samples: dict[str, bytes], passing: tuple[str, ...
     names = sorted(samples)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = [automaton(samples[name]) for name in names]
+        models = _automata(tuple(samples[name] for name in names))
         for batch in batches:
             text = batch.column("text").fill_null("")
             has_letter = pc.match_substring_regex(text, r"\p{L}").to_numpy(zero_copy_only=False)
