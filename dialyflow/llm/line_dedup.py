@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialyflow.llm import tables
@@ -10,30 +10,24 @@ from dialyflow.llm import tables
 LINE_KEY = ["key_1", "key_2"]
 
 
-def _words() -> Column:
-    return F.filter(F.split(F.lower("line"), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line_no, words of every line."""
-    split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return split.select("doc_id", "line_no", _words().alias("words"))
+def _words(line: Column) -> Column:
+    return F.split(F.trim(line, F.lit(" \t\r")), " ")
 
 
 def _halves(words: Column, n: Column) -> Column:
     """Hashes of a line's halves: lines one word apart have at least one in common.
 
     The edit lies in the second half, so the first half is the same, or the other
-    way round. Halves of n and of n - 1 words are taken, as an inserted word shifts
-    the middle.
+    way round. An added word shifts the middle, so the halves of n - 1 words count
+    too, of which one is the same as for n.
     """
     def piece(side: str, length: Column) -> Column:
         start = F.lit(1) if side == "head" else n - length + 1
-        return F.xxhash64(F.lit(side), length, F.slice(words, start, length))
+        return F.xxhash64(F.lit(side), F.slice(words, start, length))
 
-    half, less = F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")
-    return F.array_distinct(F.array(piece("head", half), piece("head", less),
-                                    piece("tail", n - half), piece("tail", n - 1 - less)))
+    half = F.floor(n / 2).cast("int")
+    shifted = F.when(n % 2 == 1, piece("tail", half)).otherwise(piece("head", half - 1))
+    return F.array(piece("head", half), piece("tail", n - half), shifted)
 
 
 def _without(words: Column, at: Column) -> Column:
@@ -63,37 +57,64 @@ def _near(distinct: DataFrame, docs: DataFrame, words_per_edit: int) -> DataFram
                         F.col("first.line_no").alias("of_line")))
     # The words of a suspect line are read again where it first stands.
     wanted = suspects.groupBy("of_doc").agg(F.collect_list(F.struct("of_line", *LINE_KEY)).alias("wanted"))
-    texts = (docs.select("doc_id", F.split("text", "\n").alias("lines"))
-             .join(wanted, F.col("doc_id") == F.col("of_doc"))
-             .select("doc_id", "lines", F.explode("wanted").alias("w"))
+    texts = (docs.join(wanted, F.col("doc_id") == F.col("of_doc"))
+             .select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
              .select("doc_id", F.col("w.of_line").alias("line_no"), F.col("w.key_1").alias("key_1"),
-                     F.col("w.key_2").alias("key_2"), F.element_at("lines", F.col("w.of_line") + 1).alias("line"))
-             .select(F.struct("doc_id", "line_no").alias("first"), *LINE_KEY, _words().alias("words")))
+                     F.col("w.key_2").alias("key_2"),
+                     _words(F.get("lines", F.col("w.of_line"))).alias("words")))
     # Two rows of one doc_id may differ in text; only the line that was hashed counts.
-    lines = tables.written(texts.where(_line_keys()[0] == F.col("key_1"))
-                           .dropDuplicates(LINE_KEY), "suspect_lines")
+    # Sorted first, the lines get numbers in the order of their first places.
+    lines = tables.written(
+        texts.where(_line_keys()[0] == F.col("key_1")).dropDuplicates(["doc_id", "line_no"])
+        .orderBy("doc_id", "line_no").withColumn("line", F.monotonically_increasing_id()), "suspect_lines")
+    found = _earliest_neighbours(_variants(lines))
+    other = lines.select(F.struct("doc_id", "line_no").alias("near_first"), F.col("line").alias("near_line"),
+                         F.col("words").alias("near_words"))
+    return (found.join(lines, "line").join(other, "near_line")
+            .where(within_one_word(F.col("words"), F.col("near_words")))
+            .groupBy(*LINE_KEY).agg(F.min("near_first").alias("near_first")))
 
-    n = F.size("words")
-    cut = F.transform(F.sequence(F.lit(0), n - 1),
-                      lambda i: F.struct(i.alias("at"), F.xxhash64(_without(F.col("words"), i)).alias("variant")))
-    whole = F.array(F.struct(F.lit(-1).alias("at"), F.xxhash64("words").alias("variant")))
-    variants = (lines.select(*LINE_KEY, "first", F.explode(F.concat(cut, whole)).alias("v"))
-                .select(*LINE_KEY, "first", "v.at", "v.variant"))
-    # Equal variants cut at one place are lines with one word changed there; a whole
-    # line equal to a cut one is a line with one word added.
-    by_place = variants.groupBy("variant", "at").agg(F.min("first").alias("same_place"))
-    by_variant = by_place.groupBy("variant").agg(
+
+def _variants(lines: DataFrame) -> DataFrame:
+    """line, at, variant: a hash of each line without its word ``at``.
+
+    With ``at`` -1 the hash is that of the whole line. A line's hash combines those
+    of its words and their places, and behind a missing word places move up by one,
+    so running combinations give all variants in one pass.
+    """
+    line = Window.partitionBy("line")
+    before = line.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    through = line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    words = (lines.select("line", F.posexplode("words").alias("at", "word"))
+             .select("line", "at", F.xxhash64("word", "at").alias("placed"),
+                     F.xxhash64("word", F.col("at") - 1).alias("moved")))
+    ahead = F.coalesce(F.bit_xor("placed").over(before), F.lit(0))
+    behind = F.bit_xor("moved").over(line).bitwiseXOR(F.bit_xor("moved").over(through))
+    cut = words.select("line", "at", ahead.bitwiseXOR(behind).alias("variant"),
+                       F.when(F.col("at") == 0, F.bit_xor("placed").over(line)).alias("whole"))
+    entries = F.array(F.struct("at", "variant"), F.struct(F.lit(-1).alias("at"), F.col("whole").alias("variant")))
+    return (cut.select("line", F.explode(F.when(F.col("at") == 0, entries)
+                                                      .otherwise(F.slice(entries, 1, 1))).alias("entry"))
+            .select("line", "entry.at", "entry.variant"))
+
+
+def _earliest_neighbours(variants: DataFrame) -> DataFrame:
+    """line, near_line: for each line the earliest one that shares a variant.
+
+    Equal variants cut at one place are lines with one word changed there; a whole
+    line equal to a cut one is a line with one word added.
+    """
+    by_place = (variants.groupBy("variant", "at")
+                .agg(F.min("line").alias("same_place"), F.count(F.lit(1)).alias("n")))
+    by_variant = (by_place.groupBy("variant").agg(
         F.min(F.when(F.col("at") < 0, F.col("same_place"))).alias("whole"),
-        F.min(F.when(F.col("at") >= 0, F.col("same_place"))).alias("cut"), F.count(F.lit(1)).alias("places"))
+        F.min(F.when(F.col("at") >= 0, F.col("same_place"))).alias("cut"), F.sum("n").alias("n_all"))
+        .where("n_all > 1").drop("n_all"))
     earliest = (by_place.join(by_variant, "variant")
                 .select("variant", "at", F.when(F.col("at") < 0, F.col("cut"))
-                        .otherwise(F.least("same_place", "whole")).alias("near_first")))
-    found = (variants.join(earliest, ["variant", "at"]).where(F.col("near_first") < F.col("first"))
-             .select(*LINE_KEY, "near_first").distinct())
-    other = lines.select(F.col("first").alias("near_first"), F.col("words").alias("near_words"))
-    return (found.join(lines.select(*LINE_KEY, "words"), LINE_KEY).join(other, "near_first")
-            .where(within_one_word(F.col("words"), F.col("near_words")))
-            .groupBy(*LINE_KEY).agg(F.min("near_first").alias("near_first")))
+                        .otherwise(F.least("same_place", "whole")).alias("near_line")))
+    return (variants.join(earliest, ["variant", "at"]).where(F.col("near_line") < F.col("line"))
+            .select("line", "near_line").distinct())
 
 
 def _line_keys() -> tuple[Column, Column]:
@@ -103,7 +124,7 @@ def _line_keys() -> tuple[Column, Column]:
 def repeated_lines(docs: DataFrame, min_words: int = 5, words_per_edit: int = 10) -> DataFrame:
     """doc_id, line_no, like_doc_id, like_line_no: lines that an earlier line repeats.
 
-    Lines are compared as lower-case words. Lines of at least ``min_words`` words
+    Lines are compared as words between blanks, without white space at their ends. Lines of at least ``min_words`` words
     count as repeated when an equal line stands earlier, by doc_id and line number
     (from 0). From ``words_per_edit`` words on, an earlier line that differs in one
     word (changed, added or left out) counts too. Shorter lines never do.
@@ -113,10 +134,11 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, words_per_edit: int = 10
     """
     docs = docs.select("doc_id", "text")
     n = F.size("words")
+    split = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+             .select("doc_id", "line_no", _words(F.col("line")).alias("words")))
     halves = F.when(n >= words_per_edit, _halves(F.col("words"), n))
-    lines = tables.written(
-        _lines(docs).where(n >= min_words)
-        .select("doc_id", "line_no", *_line_keys(), n.alias("n_words"), halves.alias("halves")), "lines")
+    lines = tables.written(split.select("doc_id", "line_no", *_line_keys(), n.alias("n_words"),
+                                        halves.alias("halves")), "lines").where(F.col("n_words") >= min_words)
     distinct = lines.groupBy(*LINE_KEY).agg(
         F.min(F.struct("doc_id", "line_no", "n_words", "halves")).alias("head"), F.count(F.lit(1)).alias("n_lines"))
     distinct = distinct.select(*LINE_KEY, F.struct("head.doc_id", "head.line_no").alias("first"),
