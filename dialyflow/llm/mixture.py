@@ -69,7 +69,7 @@ def apportion(goals: DataFrame, n_blocks: int, min_block: int, max_repeats: floa
 
 def mix(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.5,
         max_repeats: float = 2.0, seed: int = 17, n_blocks: int = 100_000, min_block: int = 16,
-        rows_per_run: int = 50_000) -> DataFrame:
+        rows_per_run: int = 5_000) -> DataFrame:
     """One row per document: doc_id, source, size, source_size, target, taken.
 
     Each source's documents are put in a seeded order and cut into blocks of equal
