@@ -27,6 +27,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """node, component: the smallest node reachable from each node of an edge (a, b).
 
+    That smallest node itself has no row.
+
     Alternates two star operations until nothing changes, which takes a number of
     rounds logarithmic in the longest path. Each round's edges are written to the
     shared folder. Edges from a node to itself don't count.

@@ -42,8 +42,8 @@ def automaton(sample: bytes) -> SuffixAutomaton:
     """The suffix automaton of ``sample``, as a table that also restarts phrases.
 
     Where a state has no move for a symbol, the longest match ends and the next
-    phrase begins with that symbol. Symbols that the sample lacks share column 1
-    and are phrases of their own; column 0 fills up short rows.
+    phrase begins with that symbol. Symbols that the sample lacks share column 0
+    and are phrases of their own; they lead to a last state where nothing matches.
     """
     following: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
@@ -70,16 +70,15 @@ def automaton(sample: bytes) -> SuffixAutomaton:
             link[current] = target
         last = current
     known = sorted(set(sample))
-    symbols = np.ones(256, np.int32)
-    symbols[known] = np.arange(2, len(known) + 2)
-    width = len(known) + 2
-    moves = np.full((len(following), width), -1, np.int32)
+    symbols = np.zeros(256, np.int32)
+    symbols[known] = np.arange(1, len(known) + 1)
+    width, lost = len(known) + 1, len(following)
+    moves = np.full((lost + 1, width), -1, np.int32)
     for state, edges in enumerate(following):
         for symbol, target in edges.items():
             moves[state, symbols[symbol]] = target * width * 2
-    restart = np.where(moves[0] < 0, 0, moves[0]) + 1
+    restart = np.where(moves[0] < 0, lost * width * 2, moves[0]) + 1
     moves = np.where(moves < 0, restart, moves)
-    moves[:, 0] = 0
     return SuffixAutomaton(moves.ravel(), width, symbols)
 
 

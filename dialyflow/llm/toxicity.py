@@ -77,7 +77,7 @@ def _weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
 
 
 def learn(docs: DataFrame, labels: DataFrame, per_label: int = 2000, n_terms: int = 256,
-          min_documents: int = 10) -> Examples:
+          min_documents: int = 5) -> Examples:
     """Examples from ``labels`` (doc_id, toxic 0 or 1) and their texts in ``docs``.
 
     The sample is bounded: at most ``per_label`` documents of each label, picked by
