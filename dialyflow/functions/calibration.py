@@ -29,9 +29,6 @@ FLOAT_FIELDS = (
 # Telemetry fields that carry integers; a factor on them is refused.
 INTEGER_FIELDS = ("bps", "bpd", "pulse")
 
-# A rule table is configuration: more rows than this means the wrong table was given.
-MAX_RULES = 10_000
-
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
@@ -53,7 +50,7 @@ def check_rules(rules: DataFrame) -> DataFrame:
         F.when(factor.isNull() | (factor == ""), F.lit("missing_factor"))
         .when(~op.isin("*", "/"), F.lit("unknown_operator"))
         .when(number.isNull(), F.lit("bad_number"))
-        .when((op == "/") & (number == 0), F.lit("zero_divisor"))
+        .when((op == "/") & (number.cast("float") == 0), F.lit("zero_divisor"))
         .when(F.col("field").isin(*INTEGER_FIELDS), F.lit("integer_field"))
         .when(~F.col("field").isin(*FLOAT_FIELDS), F.lit("unknown_field"))
         .otherwise(F.lit("ok"))
@@ -65,19 +62,13 @@ def check_rules(rules: DataFrame) -> DataFrame:
 def valid_rules(rules: DataFrame) -> list[Rule]:
     """The valid rules, in a stable order, as plain values for building expressions.
 
-    The rule table is small configuration; its size is checked before it is
-    brought to the driver. Rejected rules are reported in the log with their
-    reason, and only the valid ones are returned.
+    Rejected rules are counted in the log by their reason.
     """
-    rows = (check_rules(rules).distinct().orderBy("vendor_prefix", "field", "factor")
-            .limit(MAX_RULES + 1).collect())
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} calibration rules")
-    for r in rows:
-        if not r.valid:
-            LOG.warning("calibration rule %s %s %r rejected: %s",
-                        r.vendor_prefix, r.field, r.factor, r.reason)
-    return [Rule(r.vendor_prefix, r.field, r.factor[0], r.factor[1:]) for r in rows if r.valid]
+    checked = check_rules(rules).distinct()
+    for r in checked.where("not valid").groupBy("reason").count().orderBy("reason").collect():
+        LOG.warning("%d calibration rules rejected: %s", r["count"], r["reason"])
+    rows = checked.where("valid").orderBy("vendor_prefix", "field", "factor").collect()
+    return [Rule(r.vendor_prefix, r.field, r.factor[0], r.factor[1:]) for r in rows]
 
 
 def apply_factor(value: Column, rule: Rule) -> Column:

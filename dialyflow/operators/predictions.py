@@ -7,12 +7,12 @@ reply, list element, patient key and model index. Whatever cannot be flattened
 goes to a rejects frame with a reason instead of failing the batch:
 
 * ``status``: the service answered with an HTTP status other than 200;
-* ``malformed``: the body is not JSON of that shape (cut short, wrong types);
+* ``malformed``: the body is not JSON of that shape (cut short, wrong types, a map absent);
 * ``missing_index``: one entry names a model index that another of its maps
   lacks; the other entries of the reply are kept.
 
-The body is parsed once with every leaf read as text, so wrong types stay
-visible; all checks are higher-order functions on the parsed value and run
+The body is parsed once with every leaf keeping its JSON type, so wrong types stay
+visible, and wrapped in a list, so anything after its end does too; all checks are higher-order functions on the parsed value and run
 inside the JVM.
 """
 
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dialyflow import schemas
 
@@ -35,23 +36,29 @@ def score_text(text: Column) -> Column:
         whole, d.cast("long").cast("string")).otherwise(d.cast("string"))
 
 
-def _bad_number(m: Column) -> Column:
-    return F.exists(F.map_values(F.coalesce(m, F.create_map().cast("map<string,string>"))),
-                    lambda v: v.isNotNull() & v.try_cast("float").isNull())
+def _leaf_text(leaf: Column) -> Column:
+    return F.try_variant_get(leaf, "$", "string")
+
+
+def _wrong_leaf(m: Column, kinds: str) -> Column:
+    """Whether a map holds a value that is neither null nor of the JSON types ``kinds``."""
+    return F.exists(F.map_values(m), lambda v: v.isNotNull() & ~F.schema_of_variant(v).rlike(f"^(VOID|{kinds})"))
 
 
 def _bad_entry(e: Column) -> Column:
     p = e["prediction"]
-    bad = e.isNull() | p.isNull() | p["model"].isNull()
+    bad = e.isNull() | p.isNull() | p["model"].isNull() | _wrong_leaf(p["model"], "STRING")
     for name in SCORE_MAPS:
-        bad = bad | _bad_number(p[name])
+        bad = bad | p[name].isNull() | _wrong_leaf(p[name], "BIGINT|DECIMAL|DOUBLE|FLOAT")
     return bad
 
 
 def classify_replies(replies: DataFrame) -> DataFrame:
     """Replies with ``parsed`` (the typed body) and ``outcome``: status, empty,
     malformed or ok."""
-    parsed = F.from_json(F.col("body"), schemas.REPLY_TEXT)
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(schemas.REPLY),
+                          {"allowSingleQuotes": "false"})
+    parsed = F.when(F.size(wrapped) == 1, wrapped[0])
     trimmed = F.regexp_replace(F.col("body"), r"^\s+|\s+$", "")
     malformed_shape = F.exists(
         F.col("parsed"),
@@ -86,13 +93,13 @@ def reply_entries(classified: DataFrame) -> DataFrame:
 def flatten(entries: DataFrame) -> DataFrame:
     """One row per complete entry and model index, scores as stored text."""
     good = entries.where(~F.col("missing"))
-    rows = good.select("*", F.explode("entry.prediction.model").alias("index", "category"))
+    rows = good.select("*", F.explode("entry.prediction.model").alias("index", "model"))
     p = F.col("entry.prediction")
     return rows.select(
-        *[c for c in rows.columns if c not in ("entry", "missing", "index", "category",
+        *[c for c in rows.columns if c not in ("entry", "missing", "index", "model",
                                                "body", "outcome")],
-        "category",
-        *[score_text(p[name][F.col("index")]).alias(out)
+        _leaf_text(F.col("model")).alias("category"),
+        *[score_text(_leaf_text(p[name][F.col("index")])).alias(out)
           for name, out in (("predict", "result"), ("probability", "probability"),
                             ("threshold", "threshold"))],
     )

@@ -9,7 +9,6 @@ action or a later stage failure never sends a request again.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,21 +21,11 @@ from dialyflow.plans import static as S
 from dialyflow.plans import telemetry as T
 from dialyflow.session import checkpoint_root, run_folder
 from dialyflow.sources import sinks
-from dialyflow.sources.service import LocalRiskModel, post_bodies
+from dialyflow.sources.service import post_bodies
 from dialyflow.sources.tables import Tables, read_table
 
 DEFAULT_ZONE = "UTC"
 
-LOG = logging.getLogger("dialyflow.delivery")
-
-
-def resolve_transport(transport):
-    """The given transport, or the in-process stand-in model with a warning."""
-    if transport is not None:
-        return transport
-    LOG.warning("no transport given: requests go to the in-process LocalRiskModel")
-    return LocalRiskModel()
-
 
 # ---------------------------------------------------------------- payloads
 
@@ -117,13 +106,11 @@ def score_and_store(spark, bodies: DataFrame, transport, job: str, run_date, run
     entries = P.reply_entries(classified)
     flat = P.flatten(entries).select(*PR.FLAT_COLUMNS)
     rows = PR.prediction_rows(flat, run_ts)
-    n = sinks.append_predictions(spark, rows, table)
+    appended = sinks.append_predictions(spark, rows, table)
     rej = P.rejects(classified, entries)
     if not rej.isEmpty():
         rej.write.mode("append").parquet(f"{table}_rejects")
-    if n == 0:
-        return rows.limit(0)
-    return spark.read.parquet(table).where(F.col("predictiondate") == X.ts_literal(run_ts))
+    return appended
 
 
 # ---------------------------------------------------------------- jobs over a table root
@@ -164,8 +151,8 @@ def telemetry_request_batches_job(spark, root: str, run_date=S.DEFAULT_RUN_DATE,
                                      batch_size)
 
 
-def publish_static_features_job(spark, root: str, run_date=S.DEFAULT_RUN_DATE, run_ts=None,
-                                zone: str = DEFAULT_ZONE, transport=None,
+def publish_static_features_job(spark, root: str, transport, run_date=S.DEFAULT_RUN_DATE,
+                                run_ts=None, zone: str = DEFAULT_ZONE,
                                 batch_size: int = W.DEFAULT_BATCH_SIZE) -> DataFrame:
     """Send the day's feature records and return one acknowledgement per request.
 
@@ -173,39 +160,39 @@ def publish_static_features_job(spark, root: str, run_date=S.DEFAULT_RUN_DATE, r
     """
     payload = static_payload_job(spark, root, run_date, run_ts, zone)
     bodies = static_request_batches(payload, batch_size)
-    return send(bodies, resolve_transport(transport))
+    return send(bodies, transport)
 
 
-def delivery_outcomes_job(spark, root: str, run_date=S.DEFAULT_RUN_DATE, n: int = T.DEFAULT_N,
-                          zone: str = DEFAULT_ZONE, transport=None,
+def delivery_outcomes_job(spark, root: str, transport, run_date=S.DEFAULT_RUN_DATE,
+                          n: int = T.DEFAULT_N, zone: str = DEFAULT_ZONE,
                           batch_size: int = W.DEFAULT_BATCH_SIZE) -> DataFrame:
     """Send the day's telemetry bodies once each and report per request the rows
     sent, success, status and error text."""
     bodies = telemetry_request_batches_job(spark, root, run_date, n, zone, batch_size)
-    return send(bodies, resolve_transport(transport)).select(
+    return send(bodies, transport).select(
         "batch_no", "n_rows", "ok", "status", "error")
 
 
-def score_telemetry_job(spark, root: str, run_date=S.DEFAULT_RUN_DATE, n: int = T.DEFAULT_N,
-                        zone: str = DEFAULT_ZONE, transport=None, run_ts=None,
+def score_telemetry_job(spark, root: str, transport, run_date=S.DEFAULT_RUN_DATE,
+                        n: int = T.DEFAULT_N, zone: str = DEFAULT_ZONE, run_ts=None,
                         table: str | None = None,
                         batch_size: int = W.DEFAULT_BATCH_SIZE) -> DataFrame:
     """Score the day's telemetry and append predictions keyed by chart number."""
     run_ts = run_ts or S.default_run_ts(run_date)
     table = table or f"{run_folder(spark, 'score_telemetry')}/predictions"
     bodies = telemetry_request_batches_job(spark, root, run_date, n, zone, batch_size)
-    return score_and_store(spark, bodies, resolve_transport(transport), "telemetry",
+    return score_and_store(spark, bodies, transport, "telemetry",
                            run_date, run_ts, table)
 
 
-def score_cohort_job(spark, root: str, run_date=S.DEFAULT_RUN_DATE, transport=None,
+def score_cohort_job(spark, root: str, transport, run_date=S.DEFAULT_RUN_DATE,
                      run_ts=None, table: str | None = None,
                      batch_size: int = W.DEFAULT_BATCH_SIZE) -> DataFrame:
     """Score the previous day's cohort and append predictions keyed by patient id."""
     run_ts = run_ts or S.default_run_ts(run_date)
     table = table or f"{run_folder(spark, 'score_cohort')}/predictions"
     bodies = cohort_request_batches_job(spark, root, run_date, batch_size)
-    return score_and_store(spark, bodies, resolve_transport(transport), "cohort",
+    return score_and_store(spark, bodies, transport, "cohort",
                            run_date, run_ts, table)
 
 

@@ -113,14 +113,11 @@ def append_predictions_job(spark, root: str, run_ts: dt.datetime | str = DEFAULT
     classified = P.classify_replies(replies).checkpoint()
     flat = P.flatten(P.reply_entries(classified)).select(*FLAT_COLUMNS)
     rows = prediction_rows(flat, run_ts)
-    n = sinks.append_predictions(spark, rows, table)
+    appended = sinks.append_predictions(spark, rows, table)
     rej = P.rejects(classified, P.reply_entries(classified))
     if not rej.isEmpty():
         rej.write.mode("append").parquet(f"{folder}/prediction_rejects")
-    if n == 0:
-        return spark.createDataFrame([], schemas.PREDICTIONS)
-    return spark.read.parquet(table).where(
-        F.col("predictiondate") == X.ts_literal(run_ts))
+    return appended
 
 
 def latest_patient_predictions_job(spark, root: str) -> DataFrame:

@@ -90,13 +90,13 @@ TABLES: dict[str, T.StructType] = {
 
 # The prediction service's reply, read with every leaf as text so that a value of the
 # wrong JSON type is visible (a typed parse would turn it into NULL without a trace).
-_TEXT_MAP = T.MapType(_S, _S)
-REPLY_TEXT = T.ArrayType(
+_LEAVES = T.MapType(_S, T.VariantType())
+REPLY = T.ArrayType(
     T.MapType(
         _S,
         _struct(("prediction", _struct(
-            ("model", _TEXT_MAP), ("predict", _TEXT_MAP),
-            ("probability", _TEXT_MAP), ("threshold", _TEXT_MAP),
+            ("model", _LEAVES), ("predict", _LEAVES),
+            ("probability", _LEAVES), ("threshold", _LEAVES),
         ))),
     )
 )

@@ -5,14 +5,11 @@ sends one JSON request body and returns the HTTP status and the reply text. It
 runs on the executors, one call per request body, so requests go out in
 parallel and never pass through the Spark driver.
 
-``HttpTransport`` posts to a URL. ``LocalRiskModel`` answers in-process with
-the reply shape of the prediction service; it scores with a fixed, transparent
-rule and serves dry runs and tests where no service is reachable.
+``HttpTransport`` posts to a URL.
 """
 
 from __future__ import annotations
 
-import json
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
@@ -42,47 +39,6 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", "replace")
 
 
-class LocalRiskModel:
-    """An in-process stand-in for the prediction service.
-
-    For a list of telemetry records (keyed by ``patient_uuid``) or a list of
-    patient ids it answers one entry per distinct key with four models. Each
-    probability is a multiple of 1/16 derived from the request, so it is exact in
-    32-bit float; the label is 1 when the probability reaches the threshold.
-    """
-
-    MODELS = ("hypotension", "hyperkalemia", "fluid_overload", "access_failure")
-    THRESHOLD = 0.5
-
-    def __call__(self, body: str) -> tuple[int, str]:
-        items = json.loads(body)
-        if not isinstance(items, list):
-            return 400, "expected a JSON list"
-        scores: dict[str, int] = {}
-        for item in items:
-            if isinstance(item, dict):
-                key = item.get("patient_uuid")
-                seed = sum(int(v) for k, v in item.items()
-                           if k in ("BPS", "BPD", "Pulse") and isinstance(v, (int, float)))
-            else:
-                key = item
-                seed = sum(ord(c) for c in str(item))
-            if key is None:
-                continue
-            scores[str(key)] = seed
-        reply = []
-        for key, seed in scores.items():
-            idx = {str(i): name for i, name in enumerate(self.MODELS)}
-            prob = {str(i): ((seed + 5 * i) % 16) / 16 for i in range(len(self.MODELS))}
-            reply.append({key: {"prediction": {
-                "model": idx,
-                "predict": {i: int(p >= self.THRESHOLD) for i, p in prob.items()},
-                "probability": prob,
-                "threshold": {i: self.THRESHOLD for i in idx},
-            }}})
-        return 200, json.dumps(reply)
-
-
 def _post_all(batches: Iterator[pd.DataFrame], transport) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
@@ -91,7 +47,7 @@ def _post_all(batches: Iterator[pd.DataFrame], transport) -> Iterator[pd.DataFra
                 status, text = transport(body)
                 ok = 200 <= int(status) < 300
                 out.append((batch_no, n_rows, ok, int(status),
-                            None if ok else (text or "")[:2000], text))
+                            None if ok else text or "", text))
             except Exception as err:
                 out.append((batch_no, n_rows, False, None, f"{type(err).__name__}: {err}", None))
         yield pd.DataFrame(out, columns=["batch_no", "n_rows", "ok", "status", "error",

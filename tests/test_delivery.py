@@ -6,7 +6,8 @@ import pytest
 
 from dialyflow.operators.payloads import STATIC_SPEC
 from dialyflow.plans import delivery as D
-from dialyflow.sources.service import LocalRiskModel
+from dialyflow.sources.service import post_bodies
+from tests.stand_in import LocalRiskModel
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -54,14 +55,14 @@ def test_telemetry_batches_keep_patients_whole(spark, sf001, size):
 
 
 def test_local_model_reply_flattens(spark, sf001):
-    out = D.score_cohort_job(spark, sf001)
+    out = D.score_cohort_job(spark, sf001, LocalRiskModel())
     ids = D.cohort_ids_job(spark, sf001).distinct().count()
     assert out.count() == ids * len(LocalRiskModel.MODELS)
     assert out.where("patientuuid IS NOT NULL").count() == 0
 
 
 def test_score_telemetry_keys_by_chart(spark, sf001):
-    out = D.score_telemetry_job(spark, sf001)
+    out = D.score_telemetry_job(spark, sf001, LocalRiskModel())
     charts = D.telemetry_payload_job(spark, sf001).select("patient_uuid").distinct().count()
     assert out.count() == charts * len(LocalRiskModel.MODELS)
     assert out.where("patientid IS NOT NULL").count() == 0
@@ -141,3 +142,22 @@ def test_publish_acknowledges_every_feature_row(spark, sf001):
     for r in out:
         ack = json.loads(r.response)
         assert ack["received"] == r.n_rows and ack["fields"] == fields
+
+
+def test_nothing_is_sent_without_a_transport(spark, sf001):
+    for job in (D.score_cohort_job, D.score_telemetry_job, D.publish_static_features_job, D.delivery_outcomes_job):
+        with pytest.raises(TypeError):
+            job(spark, sf001)
+
+
+def test_long_error_texts_stay_whole(spark):
+    bodies = spark.createDataFrame([(1, 2, "[]")], "batch_no int, n_rows int, body string")
+    row = post_bodies(bodies, lambda body: (500, "e" * 5000)).first()
+    assert row.error == row.response == "e" * 5000
+
+
+def test_runs_into_one_table_return_their_own_rows(spark, sf001, tmp_path):
+    table = str(tmp_path / "predictions")
+    runs = [D.score_cohort_job(spark, sf001, LocalRiskModel(), table=table) for _ in range(2)]
+    assert runs[0].count() == runs[1].count() > 0
+    assert spark.read.parquet(table).count() == 2 * runs[0].count()

@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
+from dialyflow.functions.calibration import check_rules
+from dialyflow.operators import predictions as P
 from dialyflow.plans import predictions as PR
 from dialyflow.sources.tables import read_table
 
@@ -40,9 +42,9 @@ def brute_force(root):
                     p = ent["prediction"]
                     assert isinstance(p["model"], dict)
                     for m in ("predict", "probability", "threshold"):
-                        for v in (p.get(m) or {}).values():
+                        for v in p[m].values():
                             assert v is None or isinstance(v, (int, float))
-        except (ValueError, AssertionError, KeyError, TypeError):
+        except (ValueError, AssertionError, KeyError, TypeError, AttributeError):
             rejects.append((rid, job, day, None, "malformed"))
             status.append((rid, day, job, "malformed", 0, 0))
             continue
@@ -51,7 +53,7 @@ def brute_force(root):
             for key, ent in el.items():
                 keys += 1
                 p = ent["prediction"]
-                maps = [p.get(m) or {} for m in ("predict", "probability", "threshold")]
+                maps = [p[m] for m in ("predict", "probability", "threshold")]
                 if any(i not in mp for i in p["model"] for mp in maps):
                     bad += 1
                     rejects.append((rid, job, day, key, "missing_index"))
@@ -131,3 +133,24 @@ def test_append_reads_back(spark, sf001):
     tele = out.where("patientuuid IS NOT NULL AND patientid IS NULL").count()
     cohort = out.where("patientid IS NOT NULL AND patientuuid IS NULL").count()
     assert tele + cohort == out.count()
+
+
+def test_bodies_of_another_shape_are_malformed(spark):
+    # Made-up reply bodies.
+    def body(model='"a"', predict="1"):
+        return (f'[{{"p": {{"prediction": {{"model": {{"0": {model}}}, "predict": {{"0": {predict}}}, '
+                '"probability": {"0": 0.5}, "threshold": {"0": 0.5}}}}]')
+    bodies = {
+        "good": body(), "null score": body(predict="null"), "text after": body() + " more", "two lists": body() + body(),
+        "two lists, comma": body() + "," + body(), "single quotes": body().replace('"', "'"),
+        "quoted number": body(predict='"1"'), "number as name": body(model="7"), "list for map": body().replace('{"0": 1}', "[1]"),
+        "cut short": body()[:-5],
+    }
+    replies = spark.createDataFrame([(k, 200, v) for k, v in bodies.items()], "name string, http_status int, body string")
+    outcomes = {r["name"]: r["outcome"] for r in P.classify_replies(replies).collect()}
+    assert outcomes == {k: "ok" if k in ("good", "null score") else "malformed" for k in bodies}
+
+
+def test_divisors_that_vanish_in_single_precision_are_refused(spark):
+    rules = spark.createDataFrame([("A", "tmp", "/0." + "0" * 50 + "1")], "vendor_prefix string, field string, factor string")
+    assert check_rules(rules).first()["reason"] == "zero_divisor"
