@@ -116,12 +116,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, RECORD)
 
 
-def captures(records: DataFrame) -> DataFrame:
+PARTS = ("capture", "request", "metadata")
+
+
+def captures(records: DataFrame, with_payload: tuple[str, ...] = PARTS) -> DataFrame:
     """One nested row per capture: capture_id, capture, request, metadata.
 
     Records belong together through WARC-Concurrent-To: requests and metadata name
     the response or revisit they were made with. A part that is missing is NULL, and
-    of a record stored twice one copy counts.
+    of a record stored twice one copy counts. Payloads of parts outside
+    ``with_payload`` are NULL and aren't moved; their length and SHA-1 stay.
     """
     parts = {"capture": F.col("record_type").isin("response", "revisit"),
              "request": F.col("record_type") == "request", "metadata": F.col("record_type") == "metadata"}
@@ -131,7 +135,8 @@ def captures(records: DataFrame) -> DataFrame:
                "payload_sha1": F.sha1("payload")}
     rows = records.select(
         F.coalesce("concurrent_to", "record_id").alias("capture_id"),
-        *(F.when(own, value).alias(f"{part}_{name}") for part, own in parts.items() for name, value in columns.items()))
+        *(F.when(own & F.lit(name != "payload" or part in with_payload), value).alias(f"{part}_{name}")
+          for part, own in parts.items() for name, value in columns.items()))
     grouped = rows.groupBy("capture_id").agg(
         *(F.max(c).alias(c) for c in rows.columns if c != "capture_id"))
     return grouped.select("capture_id", *(
@@ -144,7 +149,7 @@ def archive_job(spark: SparkSession, root: str) -> DataFrame:
     record_type and, for revisits, the page_id they refer to."""
     path = f"{run_folder(spark, 'archives')}/warc"
     write_archives(tables.read(spark, root, "pages"), path, date="2024-01-01T00:00:00Z")
-    rows = captures(read_archives(spark, path)).select(
+    rows = captures(read_archives(spark, path), with_payload=("metadata",)).select(
         "capture_id", F.regexp_extract(F.col("metadata.payload").cast("string"), r"page-id: (\S+)", 1)
         .cast("long").alias("page_id"),
         F.col("capture.record_type").alias("record_type"), F.col("capture.refers_to").alias("source"),
