@@ -73,6 +73,10 @@ MODEL_REPLIES = _struct(
     ("http_status", _I), ("body", _S),
 )
 
+CARD_REGISTRATIONS = _struct(
+    ("registration_id", _L), ("nfcno", _S), ("patientid", _S), ("valid_from", _D), ("valid_to", _D),
+)
+
 TABLES: dict[str, T.StructType] = {
     "sessions": SESSIONS,
     "weights": WEIGHTS,
@@ -86,6 +90,7 @@ TABLES: dict[str, T.StructType] = {
     "manual_vitals": MANUAL_VITALS,
     "calibration_rules": CALIBRATION_RULES,
     "model_replies": MODEL_REPLIES,
+    "card_registrations": CARD_REGISTRATIONS,
 }
 
 # The prediction service's reply, read with every leaf as text so that a value of the
