@@ -219,7 +219,7 @@ def pack_records(df: DataFrame, record: Column, key: str,
     packed greedily in one pass that buffers a single key's records at a time.
     """
     ordered = (df.select(F.col(key).alias("__k"), record.alias("__v"))
-               .repartition("__k").sortWithinPartitions("__k")
+               .repartition("__k").sortWithinPartitions("__k", "__v")
                .withColumn("pid", F.spark_partition_id()))
     packed = ordered.mapInPandas(
         lambda it: _greedy_groups(it, batch_size), "pid int, chunk int, __v string")

@@ -149,7 +149,7 @@ def machine_daily_usage(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Per machine and day: readings, running readings, cards seen, and whether a
     vendor unit correction applies to the machine."""
     valid = C.valid_rules(rules)
-    r = (readings.dropDuplicates(["reading_id"])
+    r = (readings.select("reading_id", "machineid", "nfcno", "startflag", "hddate").distinct()
          .withColumn("day", X.calendar_day("hddate")))
     return r.groupBy("machineid", "day").agg(
         F.count(F.lit(1)).alias("n_readings"),
@@ -161,10 +161,10 @@ def machine_daily_usage(readings: DataFrame, rules: DataFrame) -> DataFrame:
 def calibrated_uf_by_vendor(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Per day and matching uf_rate vendor rule, corrected ultrafiltration figures."""
     valid = C.valid_rules(rules)
-    r = readings.dropDuplicates(["reading_id"]).where(F.col("startflag") == "1").select(
-        X.calendar_day("hddate").alias("day"), "machineid",
+    r = readings.where(F.col("startflag") == "1").select(
+        "reading_id", X.calendar_day("hddate").alias("day"), "machineid",
         F.col("ufrate").cast("float").alias("uf_rate"),
-        F.col("ufvolumn").cast("float").alias("total_uf"))
+        F.col("ufvolumn").cast("float").alias("total_uf")).distinct()
     r = C.calibrate(r, valid).withColumn("vendor_prefix", C.matched_prefix(valid, "uf_rate"))
     return r.groupBy("day", "vendor_prefix").agg(
         F.count(F.lit(1)).alias("n_readings"),
@@ -195,7 +195,7 @@ def approx_daily_patients(readings: DataFrame, cards: DataFrame) -> DataFrame:
 def approx_vital_percentiles(readings: DataFrame) -> DataFrame:
     """Per day, approximate median and 90th percentile of machine systolic
     pressure and venous pressure over running readings."""
-    r = (readings.where(F.col("startflag") == "1").dropDuplicates(["reading_id"])
+    r = (readings.where(F.col("startflag") == "1").select("reading_id", "hddate", "systolic", "vp").distinct()
          .withColumn("day", X.calendar_day("hddate")))
     out = r.groupBy("day").agg(
         F.count("systolic").alias("n_systolic"),

@@ -118,8 +118,7 @@ def duplicate_day_rows(sessions: DataFrame, weights: DataFrame, plans: DataFrame
 def unmatched_readings(readings: DataFrame, cards: DataFrame) -> DataFrame:
     """Per day and cause, running readings whose card resolves to no patient."""
     r = (readings.where(F.col("startflag") == "1")
-         .select("reading_id", "nfcno", X.calendar_day("hddate").alias("day"))
-         .dropDuplicates(["reading_id"]))
+         .select("reading_id", "nfcno", X.calendar_day("hddate").alias("day")).distinct())
     known = cards.select("nfcno").distinct()
     unmatched = r.join(known, "nfcno", "left_anti")
     folded = known.select(F.col("nfcno").alias("card"), F.lit(True).alias("case_match"))
@@ -171,7 +170,7 @@ def reading_duplicates(readings: DataFrame) -> DataFrame:
 
 def late_readings(readings: DataFrame) -> DataFrame:
     """Per day, readings that arrived after their day ended."""
-    r = (readings.dropDuplicates(["reading_id"])
+    r = (readings.select("reading_id", "startflag", "hddate", "received_at").distinct()
          .withColumn("day", X.calendar_day("hddate")))
     late = F.col("received_at") >= X.next_day_start("day")
     delay_us = F.expr("timestampdiff(MICROSECOND, hddate, received_at)")

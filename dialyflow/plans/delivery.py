@@ -76,10 +76,11 @@ def static_request_batches(payload: DataFrame,
 
 # ---------------------------------------------------------------- sending
 
-def send(bodies: DataFrame, transport) -> DataFrame:
-    """Post every body once; the outcomes are checkpointed so they are final."""
+def send(bodies: DataFrame, transport, run: str) -> DataFrame:
+    """Post every body once; the outcomes are checkpointed so they are final.
+    ``run`` names the job and its day and enters the request ids."""
     checkpoint_root(bodies.sparkSession)
-    return post_bodies(bodies, transport).checkpoint()
+    return post_bodies(bodies, transport, run).checkpoint()
 
 
 def replies_of(outcomes: DataFrame, job: str, run_date: dt.date | str,
@@ -100,7 +101,7 @@ def score_and_store(spark, bodies: DataFrame, transport, job: str, run_date, run
     Returns the appended prediction rows. Rejected replies and entries are
     written beside the table, under ``<table>_rejects``.
     """
-    outcomes = send(bodies, transport)
+    outcomes = send(bodies, transport, f"{job}/{run_date}")
     replies = replies_of(outcomes, job, run_date, run_ts)
     classified = P.classify_replies(replies)
     entries = P.reply_entries(classified)
@@ -160,7 +161,7 @@ def publish_static_features_job(spark, root: str, transport, run_date=S.DEFAULT_
     """
     payload = static_payload_job(spark, root, run_date, run_ts, zone)
     bodies = static_request_batches(payload, batch_size)
-    return send(bodies, transport)
+    return send(bodies, transport, f"features/{run_date}")
 
 
 def delivery_outcomes_job(spark, root: str, transport, run_date=S.DEFAULT_RUN_DATE,
@@ -169,7 +170,7 @@ def delivery_outcomes_job(spark, root: str, transport, run_date=S.DEFAULT_RUN_DA
     """Send the day's telemetry bodies once each and report per request the rows
     sent, success, status and error text."""
     bodies = telemetry_request_batches_job(spark, root, run_date, n, zone, batch_size)
-    return send(bodies, transport).select(
+    return send(bodies, transport, f"telemetry/{run_date}").select(
         "batch_no", "n_rows", "ok", "status", "error")
 
 
@@ -228,6 +229,35 @@ def write_telemetry_backfill_job(spark, root: str, out: str, n: int = T.DEFAULT_
     return sinks.write_day_partitions(T.telemetry_backfill_job(spark, root, n), out)
 
 
+def _written(rows: DataFrame, name: str, out: str | None, run_date=None) -> DataFrame:
+    """``rows`` written by day to ``out`` (a new folder of this run by default) and read back."""
+    spark = rows.sparkSession
+    out = out or f"{run_folder(spark, name)}/{name}"
+    n = sinks.write_day(rows, out, run_date) if run_date else sinks.write_day_partitions(rows, out)
+    if not n:
+        return spark.createDataFrame([], rows.schema)
+    stored = spark.read.parquet(out)
+    if run_date:
+        stored = stored.where(F.col("run_date") == F.lit(str(run_date)).cast("date"))
+    return stored.select(*rows.columns)
+
+
+def stored_static_features_job(spark, root: str, run_date=S.DEFAULT_RUN_DATE, run_ts=None,
+                               out: str | None = None) -> DataFrame:
+    """Write the day's feature rows, replacing that day, and return them as stored."""
+    return _written(S.static_features_job(spark, root, run_date, run_ts), "static_features", out, run_date)
+
+
+def stored_static_features_backfill_job(spark, root: str, out: str | None = None) -> DataFrame:
+    """Write every day's feature rows by day and return the table as stored."""
+    return _written(S.static_features_backfill_job(spark, root), "static_features_backfill", out)
+
+
+def stored_telemetry_backfill_job(spark, root: str, out: str | None = None) -> DataFrame:
+    """Write every day's telemetry snapshot by day and return the table as stored."""
+    return _written(T.telemetry_backfill_job(spark, root), "telemetry_backfill", out)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 COHORT_IDS_SQL = """

@@ -97,9 +97,16 @@ def flatten_predictions_job(spark, root: str) -> DataFrame:
     return flatten_predictions(read_table(spark, root, "model_replies"))
 
 
-def prediction_rejects_job(spark, root: str) -> DataFrame:
-    """Replies and entries set aside, with the reason."""
-    return prediction_rejects(read_table(spark, root, "model_replies"))
+def prediction_rejects_job(spark, root: str, table: str | None = None) -> DataFrame:
+    """Replies and entries set aside, with the reason, as written to a folder of this
+    run and, if ``table`` is given, appended to that table."""
+    rows = prediction_rejects(read_table(spark, root, "model_replies"))
+    own = f"{run_folder(spark, 'prediction_rejects')}/rows"
+    rows.write.parquet(own)
+    written = spark.read.schema(rows.schema).parquet(own)
+    if table and not written.isEmpty():
+        written.write.mode("append").parquet(table)
+    return written
 
 
 def append_predictions_job(spark, root: str, run_ts: dt.datetime | str = DEFAULT_RUN_TS,

@@ -80,8 +80,7 @@ def card_readings(readings: DataFrame, cards: DataFrame,
     """The day's running readings, once per reading_id, resolved to every patient
     registered to the card."""
     r = (running_readings(readings, run_date)
-         .select("reading_id", "nfcno", "machineid", "hddate", "received_at")
-         .dropDuplicates(["reading_id"]))
+         .select("reading_id", "nfcno", "machineid", "hddate", "received_at").distinct())
     return r.join(cards.select("nfcno", "patientid"), "nfcno").select(
         "reading_id", "nfcno", "patientid", "machineid", "hddate", "received_at")
 
@@ -205,9 +204,9 @@ def target_sodium(plans: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE)
 
 def unit_calibration(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Every distinct reading converted to common units by the valid vendor rules."""
-    r = readings.dropDuplicates(["reading_id"]).select(
+    r = readings.select(
         "reading_id", "machineid",
-        *[F.col(src).cast("float").alias(out) for out, src in READING_FIELDS.items()])
+        *[F.col(src).cast("float").alias(out) for out, src in READING_FIELDS.items()]).distinct()
     return C.calibrate(r, C.valid_rules(rules))
 
 

@@ -1,11 +1,13 @@
 """Talking to the model services: transports and the request step.
 
-A transport is any picklable callable ``transport(body) -> (status, text)`` that
-sends one JSON request body and returns the HTTP status and the reply text. It
+A transport is any picklable callable ``transport(body, request_id) -> (status, text)``
+that sends one JSON request body and returns the HTTP status and the reply text. It
 runs on the executors, one call per request body, so requests go out in
-parallel and never pass through the Spark driver.
+parallel and never pass through the Spark driver. When a task is run again after an
+executor was lost, its requests go out again with the same ids, so the service can
+tell a repeat from a new request.
 
-``HttpTransport`` posts to a URL.
+``HttpTransport`` posts to a URL, with the id in the ``Idempotency-Key`` header.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 OUTCOME_SCHEMA = ("batch_no int, n_rows int, ok boolean, status int, error string, "
                   "response string")
@@ -29,9 +32,10 @@ class HttpTransport:
         self.timeout = timeout
         self.headers = {"Content-Type": "application/json", **(headers or {})}
 
-    def __call__(self, body: str) -> tuple[int, str]:
+    def __call__(self, body: str, request_id: str) -> tuple[int, str]:
         req = urllib.request.Request(self.url, data=body.encode("utf-8"),
-                                     headers=self.headers, method="POST")
+                                     headers={**self.headers, "Idempotency-Key": request_id},
+                                     method="POST")
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", "replace")
@@ -42,9 +46,10 @@ class HttpTransport:
 def _post_all(batches: Iterator[pd.DataFrame], transport) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
-        for batch_no, n_rows, body in zip(pdf["batch_no"], pdf["n_rows"], pdf["body"]):
+        for batch_no, n_rows, body, request_id in zip(pdf["batch_no"], pdf["n_rows"], pdf["body"],
+                                                      pdf["request_id"]):
             try:
-                status, text = transport(body)
+                status, text = transport(body, request_id)
                 ok = 200 <= int(status) < 300
                 out.append((batch_no, n_rows, ok, int(status),
                             None if ok else text or "", text))
@@ -54,11 +59,16 @@ def _post_all(batches: Iterator[pd.DataFrame], transport) -> Iterator[pd.DataFra
                                          "response"])
 
 
-def post_bodies(bodies: DataFrame, transport) -> DataFrame:
+def post_bodies(bodies: DataFrame, transport, run: str = "") -> DataFrame:
     """Send every request body once and record its outcome: rows sent, success,
     status, error text and the reply. Callers checkpoint the result before using
-    it twice, so a second action does not send the requests again."""
+    it twice, so a second action does not send the requests again.
+
+    A request's id is a hash of ``run`` (what is sent, and for which day), the body's
+    number and the body, so equal bodies of one run or of two days have ids of their own.
+    """
     if "n_rows" not in bodies.columns:
         bodies = bodies.withColumnRenamed("n_ids", "n_rows")
-    return bodies.select("batch_no", "n_rows", "body").mapInPandas(
+    request_id = F.sha2(F.concat_ws("\n", F.lit(run), F.col("batch_no").cast("string"), "body"), 256)
+    return bodies.select("batch_no", "n_rows", "body", request_id.alias("request_id")).mapInPandas(
         lambda it: _post_all(it, transport), OUTCOME_SCHEMA)

@@ -17,7 +17,7 @@ class LocalRiskModel:
     MODELS = ("hypotension", "hyperkalemia", "fluid_overload", "access_failure")
     THRESHOLD = 0.5
 
-    def __call__(self, body: str) -> tuple[int, str]:
+    def __call__(self, body: str, request_id: str) -> tuple[int, str]:
         items = json.loads(body)
         if not isinstance(items, list):
             return 400, "expected a JSON list"

@@ -6,6 +6,7 @@ import pytest
 
 from dialyflow.operators.payloads import STATIC_SPEC
 from dialyflow.plans import delivery as D
+from dialyflow.plans import static as S
 from dialyflow.sources.service import post_bodies
 from tests.stand_in import LocalRiskModel
 from tests.compare import assert_same_rows, duck
@@ -69,21 +70,20 @@ def test_score_telemetry_keys_by_chart(spark, sf001):
 
 
 def test_outcomes_report_failures(spark, sf001):
-    def refusing(body):
+    def refusing(body, request_id):
         return 503, "busy"
     out = D.delivery_outcomes_job(spark, sf001, transport=refusing).collect()
     assert out and all(not r.ok and r.status == 503 and r.error == "busy" for r in out)
 
 
 class Recording:
-    """A transport that leaves one file per request in a folder."""
+    """A transport that leaves one file per request id in a folder."""
 
     def __init__(self, folder):
         self.folder = folder
 
-    def __call__(self, body):
-        import uuid
-        with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as f:
+    def __call__(self, body, request_id):
+        with open(os.path.join(self.folder, request_id), "a") as f:
             f.write(body)
         return 200, "[]"
 
@@ -132,7 +132,7 @@ def test_telemetry_payload_fixed_fields(spark, sf001):
 
 
 def test_publish_acknowledges_every_feature_row(spark, sf001):
-    def acknowledging(body):
+    def acknowledging(body, request_id):
         items = json.loads(body)
         return 200, json.dumps({"received": len(items), "fields": sorted(items[0])})
     out = D.publish_static_features_job(spark, sf001, transport=acknowledging).collect()
@@ -152,7 +152,7 @@ def test_nothing_is_sent_without_a_transport(spark, sf001):
 
 def test_long_error_texts_stay_whole(spark):
     bodies = spark.createDataFrame([(1, 2, "[]")], "batch_no int, n_rows int, body string")
-    row = post_bodies(bodies, lambda body: (500, "e" * 5000)).first()
+    row = post_bodies(bodies, lambda body, request_id: (500, "e" * 5000)).first()
     assert row.error == row.response == "e" * 5000
 
 
@@ -161,3 +161,22 @@ def test_runs_into_one_table_return_their_own_rows(spark, sf001, tmp_path):
     runs = [D.score_cohort_job(spark, sf001, LocalRiskModel(), table=table) for _ in range(2)]
     assert runs[0].count() == runs[1].count() > 0
     assert spark.read.parquet(table).count() == 2 * runs[0].count()
+
+
+def test_repeated_requests_carry_the_same_id(spark):
+    bodies = spark.createDataFrame([(1, 1, "[1]"), (2, 1, "[1]")], "batch_no int, n_rows int, body string")
+
+    def ids(run):
+        return [r.response for r in post_bodies(bodies, lambda body, request_id: (200, request_id), run).collect()]
+    first = ids("cohort/2024-01-15")
+    assert first == ids("cohort/2024-01-15") and len({*first, *ids("cohort/2024-01-16")}) == 4
+
+
+def test_features_are_written_by_day_and_returned(spark, sf001, tmp_path):
+    out = str(tmp_path / "features")
+    stored = D.stored_static_features_job(spark, sf001, out=out)
+    D.stored_static_features_job(spark, sf001, "2024-01-16", out=out)
+    want = S.static_features_job(spark, sf001)
+    assert stored.dtypes == want.dtypes and sorted(map(str, stored.collect())) == sorted(map(str, want.collect()))
+    assert sorted(f for f in os.listdir(out) if "=" in f) == ["run_date=2024-01-15", "run_date=2024-01-16"]
+    assert D.stored_static_features_job(spark, sf001, "2023-06-01", out=out).count() == 0
