@@ -31,8 +31,8 @@ class WireField:
     default: object = None
 
 
-def conform(df: DataFrame, spec: Sequence[WireField]) -> DataFrame:
-    """One column per spec field, in spec order, cast and defaulted."""
+def conform(df: DataFrame, spec: Sequence[WireField], keep: Sequence[str] = ()) -> DataFrame:
+    """One column per spec field, in spec order, cast and defaulted, after the columns to ``keep``."""
     cols = []
     for f in spec:
         if f.source is None:
@@ -43,7 +43,7 @@ def conform(df: DataFrame, spec: Sequence[WireField]) -> DataFrame:
             if f.default is not None:
                 value = F.coalesce(value, F.lit(f.default).cast(f.type))
         cols.append(value.alias(f.name))
-    return df.select(*cols)
+    return df.select(*keep, *cols)
 
 
 def record_json(spec: Sequence[WireField]) -> Column:

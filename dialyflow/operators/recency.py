@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def _order(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(o).desc() if isinstance(o, str) else o for o in order]
 
@@ -47,13 +48,13 @@ def latest_non_null(df: DataFrame, keys: Sequence[str], columns: dict[str, str],
     among the rows where that column is not NULL.
 
     ``columns`` maps output names to input columns. ``order`` must be a total
-    order (add a unique tie-break); it is compared as one struct. One aggregate,
+    order (add a unique tie-break); several columns are compared as one struct. One aggregate,
     one shuffle, with partial aggregation before the shuffle; ``extra``
     aggregates ride along in the same pass.
     """
-    key_struct = F.struct(*order)
+    position = order[0] if len(order) == 1 else F.struct(*order)
     aggs = [
-        F.max_by(F.col(src), F.when(F.col(src).isNotNull(), key_struct)).alias(out)
+        F.max_by(F.col(src), F.when(F.col(src).isNotNull(), position)).alias(out)
         for out, src in columns.items()
     ]
     return df.groupBy(*keys).agg(*aggs, *extra)
@@ -95,13 +96,12 @@ def _local_newest(keys: list[str], order: list[str], unique: str, n: int):
 
 def partial_top_n(df: DataFrame, keys: Sequence[str], order: Sequence[str], unique: str,
                   n: int) -> DataFrame:
-    """Within each input partition, the newest ``n`` distinct rows of each key group.
+    """Within each Arrow batch of the input, the newest ``n`` distinct rows of each key group.
 
-    A map-side reduction before a ranking shuffle: rows beyond a partition's own
+    A map-side reduction before a ranking shuffle: rows beyond a batch's own
     newest ``n`` can never be among a group's newest ``n``, and repeated copies of
     one ``unique`` value collapse to one, so neither a dominant key nor a
-    heavily copied row sends more than ``n`` rows per partition into the
-    shuffle. Works in Arrow batches inside the task; the final ranking after the
-    shuffle stays a Spark window.
+    heavily copied row sends more than ``n`` rows per batch into the shuffle. The
+    final ranking after the shuffle stays a Spark window.
     """
     return df.mapInArrow(_local_newest(list(keys), list(order), unique, n), df.schema)

@@ -37,14 +37,14 @@ def static_payload(features: DataFrame, run_ts: dt.datetime | str,
     return W.conform(rows, W.STATIC_SPEC)
 
 
-def telemetry_payload(snapshot: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Telemetry rows as 31-field wire records."""
+def telemetry_payload(snapshot: DataFrame, zone: str = DEFAULT_ZONE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Telemetry rows as 31-field wire records, after the snapshot columns to ``keep``."""
     rows = snapshot.withColumns({
         "transfer_time_text": X.format_local("transfer_time", zone),
         "start_time_text": X.format_local("start_time", zone),
         "end_time_text": X.format_local("end_time", zone),
     })
-    return W.conform(rows, W.TELEMETRY_SPEC)
+    return W.conform(rows, W.TELEMETRY_SPEC, keep)
 
 
 def cohort_ids(sessions: DataFrame, run_date: dt.date | str = S.DEFAULT_RUN_DATE) -> DataFrame:

@@ -10,6 +10,7 @@ join key-unique on the reduced side.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,8 +108,14 @@ def net_weights(sessions: DataFrame, weights: DataFrame,
 # ---------------------------------------------------------------- labs
 
 def _lab_order() -> list:
-    # A NULL date counts as newer than every date; ties go to the greater lab_id.
-    return [F.col("date").isNull(), F.col("date"), F.col("lab_id")]
+    """Date, then lab_id, as one number: a NULL date counts as newer than every date.
+
+    A number, unlike a struct, lets Spark aggregate by hash instead of sorting.
+    """
+    time = F.hour("date") * 3600 + F.minute("date") * 60 + F.date_part(F.lit("SECOND"), "date")
+    micros = (F.unix_date(F.col("date").cast("date")).cast("long") * 86400 + time) * 1000000
+    when = F.coalesce(micros.cast("decimal(19,0)"), F.lit(Decimal(10 ** 18)))
+    return [when * F.lit(Decimal(10 ** 19)) + F.col("lab_id").cast("decimal(19,0)")]
 
 
 def latest_labs(labs: DataFrame) -> DataFrame:
@@ -122,8 +129,7 @@ def latest_labs_as_of(labs: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Latest non-missing lab values among dated rows before ``as_of``, plus the
     patient's latest date before ``as_of``."""
     cut = labs.where(F.col("date").isNotNull() & (F.col("date") < X.ts_literal(as_of)))
-    order = [F.col("date"), F.col("lab_id")]
-    out = latest_non_null(cut, ["patientid"], LAB_COLUMNS, order,
+    out = latest_non_null(cut, ["patientid"], LAB_COLUMNS, _lab_order(),
                           extra=[F.max("date").alias("last_date")])
     return out.select("patientid", *LAB_COLUMNS, "last_date")
 
@@ -139,29 +145,21 @@ def latest_labs_per_day(labs: DataFrame, patient_days: DataFrame) -> DataFrame:
     so the work grows with labs plus days, not with their product. Undated rows
     count as newest on every day and override the timeline.
     """
-    days = patient_days.select("patientid", "run_date").distinct()
-    keys = labs.select("patientid").distinct()
-    days = days.join(keys, "patientid", "left_semi")
     cols = list(LAB_COLUMNS.values())
-    dated = labs.where(F.col("date").isNotNull()).select(
-        "patientid", F.col("date").alias("t"), F.lit(1).alias("kind"), "lab_id",
-        F.lit(None).cast("date").alias("run_date"), *cols)
-    marks = days.select(
-        "patientid", X.next_day_start("run_date").alias("t"), F.lit(0).alias("kind"),
-        F.lit(None).cast("long").alias("lab_id"), "run_date",
-        *[F.lit(None).cast("decimal(10,2)").alias(c) for c in cols])
-    w = (Window.partitionBy("patientid").orderBy("t", "kind", "lab_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    timeline = dated.unionByName(marks).select(
-        "patientid", "run_date", "kind",
-        *[F.last(c, ignorenulls=True).over(w).alias(c) for c in cols])
-    as_of = timeline.where(F.col("kind") == 0).drop("kind")
-    undated = latest_non_null(labs.where(F.col("date").isNull()), ["patientid"],
-                              {f"u_{c}": c for c in cols}, [F.col("lab_id")])
-    out = as_of.join(undated, "patientid", "left")
-    return out.select("patientid", "run_date", *[
-        F.coalesce(F.col(f"u_{src}"), F.col(src)).alias(name)
-        for name, src in LAB_COLUMNS.items()])
+    results = labs.select("patientid", F.col("date").alias("t"), F.lit(1).alias("kind"), "lab_id", *cols)
+    marks = patient_days.select("patientid", "run_date").distinct().select(
+        "patientid", X.next_day_start("run_date").alias("t"), F.lit(0).alias("kind"), "run_date")
+    patient = Window.partitionBy("patientid")
+    so_far = patient.orderBy("t", "kind", "lab_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def known(c: str):
+        undated = F.when(F.col("t").isNull() & F.col(c).isNotNull(), F.col("lab_id"))
+        dated = F.when(F.col("t").isNotNull(), F.col(c))
+        return F.coalesce(F.max_by(c, undated).over(patient), F.last(dated, ignorenulls=True).over(so_far))
+
+    timeline = results.unionByName(marks, allowMissingColumns=True).select(
+        "patientid", "run_date", "kind", *(known(c).alias(name) for name, c in LAB_COLUMNS.items()))
+    return timeline.where(F.col("kind") == 0).drop("kind")
 
 
 # ---------------------------------------------------------------- drugs
@@ -169,11 +167,11 @@ def latest_labs_per_day(labs: DataFrame, patient_days: DataFrame) -> DataFrame:
 def classified_drug_orders(drug_orders: DataFrame, drug_codes: DataFrame) -> DataFrame:
     """Orders with the ATC class of their fee code; unknown codes are dropped.
 
-    The fee-code table is a fixed reference list (hundreds of rows), so it is
-    broadcast and the skewed fee codes of the order table never shuffle.
+    The fee-code table is a reference list of hundreds of rows. At that size Spark
+    broadcasts it by itself, and the skewed fee codes of the order table never shuffle.
     """
     codes = drug_codes.select("feecode", "atc_code")
-    return drug_orders.join(F.broadcast(codes), "feecode").select(
+    return drug_orders.join(codes, "feecode").select(
         "patientid", "feecode", "onflag", "atc_code")
 
 
@@ -266,8 +264,8 @@ def static_features_backfill(sessions: DataFrame, weights: DataFrame, plans: Dat
     if days is not None:
         s = s.where((F.col("hddate") >= X.day_start(days[0]))
                     & (F.col("hddate") < X.day_start(days[1] + dt.timedelta(days=1))))
-    cohort = latest_sessions(s)
-    labs_by_day = latest_labs_per_day(labs, cohort)
+    patient_days = active_sessions(s).select("patientid", X.calendar_day("hddate").alias("run_date"))
+    labs_by_day = latest_labs_per_day(labs, patient_days)
     out = _features(s, weights, plans, labs_by_day, ["patientid", "run_date"],
                     medication_flags(drug_orders, drug_codes), intake, None, run_ts)
     return out.select("run_date", *FEATURE_COLUMNS)

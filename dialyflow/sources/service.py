@@ -20,8 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-OUTCOME_SCHEMA = ("batch_no int, n_rows int, ok boolean, status int, error string, "
-                  "response string")
+OUTCOME = "n_rows int, ok boolean, status int, error string, response string"
 
 
 class HttpTransport:
@@ -43,20 +42,18 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", "replace")
 
 
-def _post_all(batches: Iterator[pd.DataFrame], transport) -> Iterator[pd.DataFrame]:
+def _post_all(batches: Iterator[pd.DataFrame], transport, key: str) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
-        for batch_no, n_rows, body, request_id in zip(pdf["batch_no"], pdf["n_rows"], pdf["body"],
-                                                      pdf["request_id"]):
+        for named, n_rows, body, request_id in zip(pdf[key], pdf["n_rows"], pdf["body"], pdf["request_id"]):
             try:
                 status, text = transport(body, request_id)
                 ok = 200 <= int(status) < 300
-                out.append((batch_no, n_rows, ok, int(status),
+                out.append((named, n_rows, ok, int(status),
                             None if ok else text or "", text))
             except Exception as err:
-                out.append((batch_no, n_rows, False, None, f"{type(err).__name__}: {err}", None))
-        yield pd.DataFrame(out, columns=["batch_no", "n_rows", "ok", "status", "error",
-                                         "response"])
+                out.append((named, n_rows, False, None, f"{type(err).__name__}: {err}", None))
+        yield pd.DataFrame(out, columns=[key, "n_rows", "ok", "status", "error", "response"])
 
 
 def post_bodies(bodies: DataFrame, transport, run: str = "") -> DataFrame:
@@ -71,4 +68,10 @@ def post_bodies(bodies: DataFrame, transport, run: str = "") -> DataFrame:
         bodies = bodies.withColumnRenamed("n_ids", "n_rows")
     request_id = F.sha2(F.concat_ws("\n", F.lit(run), F.col("batch_no").cast("string"), "body"), 256)
     return bodies.select("batch_no", "n_rows", "body", request_id.alias("request_id")).mapInPandas(
-        lambda it: _post_all(it, transport), OUTCOME_SCHEMA)
+        lambda it: _post_all(it, transport, "batch_no"), f"batch_no int, {OUTCOME}")
+
+
+def post_requests(requests: DataFrame, transport) -> DataFrame:
+    """Send every request (request_id, n_items, body) and record its outcome by its id."""
+    return requests.select("request_id", F.col("n_items").alias("n_rows"), "body").mapInPandas(
+        lambda it: _post_all(it, transport, "request_id"), f"request_id string, {OUTCOME}")
