@@ -10,6 +10,10 @@ from dialyflow.llm import tables
 WORD = r"[^\x20\x09-\x0D]+"
 CYCLE = (5.0, 2.0, 1.0)
 
+#: Where to look for the lowest winning quotient, in steps of one block per two sources.
+#: Wide steps serve mixes in which nearly all sources give all they can.
+BOUNDS = (-1e18, -1.0, *(2.0 ** k for k in range(50)))
+
 
 def cyclic_weights(sizes: DataFrame, cycle: tuple[float, ...] = CYCLE) -> DataFrame:
     """source, weight: the weights of ``cycle`` dealt to the sources by code point, NULL last."""
@@ -44,31 +48,47 @@ def targets(sizes: DataFrame, weights: DataFrame, share: float, max_repeats: flo
                     .otherwise(F.least("limit", F.col("weight") * F.col("stop"))).alias("target")))
 
 
-def apportion(goals: DataFrame, n_blocks: int, min_block: int, max_repeats: float) -> DataFrame:
-    """Adds quota: words from whole blocks of equal size, by the highest quotients.
+def apportion(goals: DataFrame, block: int, max_repeats: float) -> DataFrame:
+    """Adds quota: words from whole blocks of ``block`` words, by the highest quotients.
 
     The k-th block of a source has the quotient target / (2k - 1); the highest ones
-    win a block each. ``n_blocks`` sets how finely the mix is cut, so the table of
-    quotients has a fixed size however large the corpus is.
+    win a block each. How many quotients lie above a bound follows from the targets
+    alone, so blocks above a bound that all seats reach are given without listing
+    them. Only quotients between that bound and the next of ``BOUNDS`` compete: a few
+    per source, however many blocks there are.
     """
-    total = F.sum("target").over(Window.partitionBy())
-    sized = goals.withColumn("block", F.greatest(F.lit(min_block), F.ceil(total / n_blocks)))
-    sized = (sized.withColumn("seats", F.round(total / F.col("block")).cast("long"))
-             .withColumn("most", F.floor(F.col("source_size") * max_repeats / F.col("block"))))
-    tried = F.least("most", F.ceil(F.col("target") / F.col("block")) + 2).cast("long")
-    claims = (sized.where("most > 0 and target > 0")
-              .select("source", "seats", "target", F.explode(F.sequence(F.lit(1).cast("long"), tried)).alias("k"))
+    everything = Window.partitionBy()
+    total, sources = F.sum("target").over(everything), F.count(F.lit(1)).over(everything)
+    sized = (goals.withColumn("seats", F.round(total / block).cast("long"))
+             .withColumn("most", F.floor(F.col("source_size") * max_repeats / block))
+             # Bounds are kept as 1 / quotient; rounding moves each source by less than a block.
+             .withColumn("bounds", F.transform(F.array(*map(F.lit, BOUNDS)), lambda step: F.greatest(
+                 F.lit(0.0), (2 * F.col("seats") + step * sources) / total))))
+    above = F.transform("bounds", lambda bound: F.least(
+        "most", F.floor((F.col("target") * bound + 1) / 2)).cast("long"))
+    levels = (sized.where("most > 0 and target > 0")
+              .select("source", "seats", "target", "most", F.posexplode(above).alias("level", "sure")))
+    given = levels.withColumn("given", F.sum("sure").over(Window.partitionBy("level")))
+    steps = Window.partitionBy("source").orderBy("level")
+    last = (given.withColumn("next", F.lead("sure", 1).over(steps))
+            .withColumn("next_given", F.lead("given", 1).over(steps))
+            .where("given <= seats and (next_given is null or next_given > seats)"))
+    claims = (last.where("next > sure")
+              .select("source", "target", (F.col("seats") - F.col("given")).alias("open"),
+                      F.explode(F.sequence(F.col("sure") + 1, F.col("next"))).alias("k"))
               .withColumn("quotient", F.col("target") / (2 * F.col("k") - 1)))
     order = Window.orderBy(F.desc("quotient"), F.col("source").asc_nulls_last(), "k")
-    won = (claims.withColumn("rank", F.row_number().over(order)).where("rank <= seats")
-           .groupBy("source").agg(F.count(F.lit(1)).alias("won")))
+    won = (claims.withColumn("rank", F.row_number().over(order)).where("rank <= open")
+           .select("source", F.lit(1).cast("long").alias("blocks"))
+           .unionByName(last.select("source", F.col("sure").alias("blocks")))
+           .groupBy("source").agg(F.sum("blocks").alias("won")))
     return (tables.join_null_safe(sized, won, ["source"], "left")
             .select("source", "source_size", "target",
-                    (F.coalesce("won", F.lit(0)) * F.col("block")).cast("long").alias("quota")))
+                    (F.coalesce("won", F.lit(0)) * block).cast("long").alias("quota")))
 
 
 def mix(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.5,
-        max_repeats: float = 2.0, seed: int = 17, n_blocks: int = 100_000, min_block: int = 16,
+        max_repeats: float = 2.0, seed: int = 17, min_block: int = 1,
         rows_per_run: int = 5_000) -> DataFrame:
     """One row per document: doc_id, source, size, source_size, target, taken.
 
@@ -76,7 +96,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.5,
     word counts. The blocks its quota has won are taken from the front of that
     order, going round again once every word is taken; ``taken`` counts a document's
     words in them, repeats included. ``weights`` (source, weight > 0) defaults to
-    ``cyclic_weights``.
+    ``cyclic_weights``. Blocks have ``min_block`` words, the least a source can win.
 
     Running positions come from two levels of sums, first over runs of about
     ``rows_per_run`` documents, so one dominant source doesn't land in one task.
@@ -92,7 +112,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.5,
                                        F.count(F.lit(1)).alias("n_docs"))
     goals = apportion(targets(sizes.select("source", "source_size"),
                               cyclic_weights(sizes) if weights is None else weights,
-                              share, max_repeats), n_blocks, min_block, max_repeats)
+                              share, max_repeats), min_block, max_repeats)
     n_runs = max(1, -(-rows.count() // rows_per_run))
     run = F.floor((F.col("place") / F.lit(2.0 ** 64) + 0.5) * n_runs).alias("run")
     placed = rows.select("*", run)

@@ -109,6 +109,35 @@ def test_mixture_meets_its_targets(spark, small):
     assert all(abs(r["taken"] - r["target"]) <= 32 and r["target"] <= 2 * r["size"] + 1e-6 for r in sources)
 
 
+def test_small_sources_keep_their_share_of_a_large_mix(spark):
+    sizes = {"huge": 5 * 10 ** 9, "large": 10 ** 9, "some": 30_000, "few": 900, "one": 1, None: 40}
+    rows = [(source, size, 1.5 * size) for source, size in sizes.items()]
+    goals = spark.createDataFrame(rows, "source string, source_size long, target double")
+    for block in (1, 16):
+        got = {r["source"]: r for r in mixture.apportion(goals, block, 2.0).collect()}
+        assert all(abs(r["quota"] - r["target"]) <= block for r in got.values())
+        assert abs(sum(r["quota"] - r["target"] for r in got.values())) <= block
+
+
+def highest_quotients(goals, block, max_repeats):
+    """Words per source when every quotient is listed."""
+    seats = round(sum(target for _, _, target in goals) / block)
+    claims = sorted((-target / (2 * k - 1), source, k) for source, size, target in goals
+                    for k in range(1, int(size * max_repeats // block) + 1))
+    won = [source for _, source, _ in claims[:seats]]
+    return {source: won.count(source) * block for source, _, _ in goals}
+
+
+def test_blocks_go_to_the_highest_quotients(spark):
+    chance = random.Random(8)
+    for top in (1.0, 2.0):
+        sizes = [chance.choice([3, 20, 150, 900]) + chance.randrange(9) for _ in range(40)]
+        goals = [(f"s{i:02}", size, size * (2.0 if i % 8 else top) * 0.9999) for i, size in enumerate(sizes)]
+        table = spark.createDataFrame(goals, "source string, source_size long, target double")
+        got = {r["source"]: r["quota"] for r in mixture.apportion(table, 7, 2.0).collect()}
+        assert got == highest_quotients(goals, 7, 2.0)
+
+
 def test_mixture_of_odd_rows(spark):
     rows = [(1, "a b c", None), (2, None, None), (3, "", "s"), (4, "d e " * 40, "s"), (4, "d e " * 40, "s")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
