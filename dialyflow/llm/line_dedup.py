@@ -10,8 +10,13 @@ from dialyflow.llm import tables
 LINE_KEY = ["key_1", "key_2"]
 
 
+def _folded(text: Column) -> Column:
+    """``text`` in lower case, white space within its lines folded to single blanks."""
+    return F.regexp_replace(F.lower(text), r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]", " ")
+
+
 def _words(line: Column) -> Column:
-    return F.split(F.trim(line, F.lit(" \t\r")), " ")
+    return F.split(F.trim(line), " ")
 
 
 def _halves(words: Column, n: Column) -> Column:
@@ -61,7 +66,7 @@ def _near(distinct: DataFrame, docs: DataFrame, words_per_edit: int) -> DataFram
              .select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
              .select("doc_id", F.col("w.of_line").alias("line_no"), F.col("w.key_1").alias("key_1"),
                      F.col("w.key_2").alias("key_2"),
-                     _words(F.get("lines", F.col("w.of_line"))).alias("words")))
+                     _words(_folded(F.get("lines", F.col("w.of_line")))).alias("words")))
     # Two rows of one doc_id may differ in text; only the line that was hashed counts.
     # Sorted first, the lines get numbers in the order of their first places.
     lines = tables.written(
@@ -124,7 +129,7 @@ def _line_keys() -> tuple[Column, Column]:
 def repeated_lines(docs: DataFrame, min_words: int = 5, words_per_edit: int = 10) -> DataFrame:
     """doc_id, line_no, like_doc_id, like_line_no: lines that an earlier line repeats.
 
-    Lines are compared as words between blanks, without white space at their ends. Lines of at least ``min_words`` words
+    Lines are compared as lower-case words. Lines of at least ``min_words`` words
     count as repeated when an equal line stands earlier, by doc_id and line number
     (from 0). From ``words_per_edit`` words on, an earlier line that differs in one
     word (changed, added or left out) counts too. Shorter lines never do.
@@ -134,7 +139,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, words_per_edit: int = 10
     """
     docs = docs.select("doc_id", "text")
     n = F.size("words")
-    split = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    split = (docs.select("doc_id", F.posexplode(F.split(_folded(F.col("text")), "\n")).alias("line_no", "line"))
              .select("doc_id", "line_no", _words(F.col("line")).alias("words")))
     halves = F.when(n >= words_per_edit, _halves(F.col("words"), n))
     lines = tables.written(split.select("doc_id", "line_no", *_line_keys(), n.alias("n_words"),

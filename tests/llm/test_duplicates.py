@@ -106,6 +106,13 @@ def test_repeated_lines_equal_brute_force(spark):
     assert {(r["doc_id"], r["line_no"]) for r in found} == expected
 
 
+def test_case_and_white_space_do_not_hide_repeated_lines(spark):
+    rows = [(1, "one line of six short words\na b c d e f g h i j k l"), (2, " One\tline of  SIX short words\r"),
+            (3, "A  b\tc d E f g h i other k l")]
+    found = line_dedup.repeated_lines(frame(spark, rows)).collect()
+    assert {(r["doc_id"], r["like_doc_id"], r["like_line_no"]) for r in found} == {(2, 1, 0), (3, 1, 1)}
+
+
 def test_texts_lose_repeated_lines_only(spark):
     line = "this line has more than five words"
     rows = [(1, f"{line}\nshort"), (2, f"own words\n{line}\nshort"), (3, line), (4, None), (5, "")]
