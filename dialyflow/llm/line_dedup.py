@@ -9,14 +9,17 @@ from dialyflow.llm import tables
 
 LINE_KEY = ["key_1", "key_2"]
 
+#: Scripts written without blanks, with their punctuation: Thai to Tibetan, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = r"[\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3001-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF01-\uFF9F\x{20000}-\x{3FFFF}]"
 
-def _folded(text: Column) -> Column:
-    """``text`` in lower case, white space within its lines folded to single blanks."""
-    return F.regexp_replace(F.lower(text), r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]", " ")
 
+def _folded(text: Column) -> Column:
+    """``text`` in lower case, white space within its lines folded to single blanks.
 
-def _words(line: Column) -> Column:
-    return F.split(F.trim(line), " ")
+    Characters of scripts written without blanks become words of their own.
+    """
+    spaced = F.regexp_replace(F.lower(text), UNSPACED, " $0 ")
+    return F.regexp_replace(spaced, r"[\x20\x09\x0B-\x0D\u3000]{2,}|[\x09\x0B-\x0D\u3000]", " ")
 
 
 def _halves(words: Column, n: Column) -> Column:
@@ -24,15 +27,16 @@ def _halves(words: Column, n: Column) -> Column:
 
     The edit lies in the second half, so the first half is the same, or the other
     way round. An added word shifts the middle, so the halves of n - 1 words count
-    too, of which one is the same as for n.
+    too, of which one is the same as for n. No half is empty.
     """
     def piece(side: str, length: Column) -> Column:
+        length = F.greatest(F.lit(1), length)
         start = F.lit(1) if side == "head" else n - length + 1
         return F.xxhash64(F.lit(side), F.slice(words, start, length))
 
     half = F.floor(n / 2).cast("int")
     shifted = F.when(n % 2 == 1, piece("tail", half)).otherwise(piece("head", half - 1))
-    return F.array(piece("head", half), piece("tail", n - half), shifted)
+    return F.array_distinct(F.array(piece("head", half), piece("tail", n - half), shifted))
 
 
 def _without(words: Column, at: Column) -> Column:
@@ -52,10 +56,9 @@ def within_one_word(a: Column, b: Column) -> Column:
             | ((F.size(longer) == F.size(shorter) + 1) & (_without(longer, first) == shorter)))
 
 
-def _near(distinct: DataFrame, docs: DataFrame, words_per_edit: int) -> DataFrame:
+def _near(distinct: DataFrame, docs: DataFrame, min_shared: int) -> DataFrame:
     """key_1, key_2, near_first: lines for which an earlier line one word apart exists."""
-    long_lines = distinct.where(F.col("n_words") >= words_per_edit)
-    halves = long_lines.select(*LINE_KEY, "first", F.explode("halves").alias("half"))
+    halves = distinct.select(*LINE_KEY, "first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     suspects = (halves.join(shared, "half").select(*LINE_KEY, "first").distinct()
                 .select(*LINE_KEY, F.col("first.doc_id").alias("of_doc"),
@@ -66,13 +69,14 @@ def _near(distinct: DataFrame, docs: DataFrame, words_per_edit: int) -> DataFram
              .select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
              .select("doc_id", F.col("w.of_line").alias("line_no"), F.col("w.key_1").alias("key_1"),
                      F.col("w.key_2").alias("key_2"),
-                     _words(_folded(F.get("lines", F.col("w.of_line")))).alias("words")))
+                     F.trim(_folded(F.get("lines", F.col("w.of_line")))).alias("line")))
     # Two rows of one doc_id may differ in text; only the line that was hashed counts.
     # Sorted first, the lines get numbers in the order of their first places.
     lines = tables.written(
         texts.where(_line_keys()[0] == F.col("key_1")).dropDuplicates(["doc_id", "line_no"])
-        .orderBy("doc_id", "line_no").withColumn("line", F.monotonically_increasing_id()), "suspect_lines")
-    found = _earliest_neighbours(_variants(lines))
+        .orderBy("doc_id", "line_no").withColumn("words", F.split("line", " "))
+        .withColumn("line", F.monotonically_increasing_id()), "suspect_lines")
+    found = _earliest_neighbours(_variants(lines, min_shared))
     other = lines.select(F.struct("doc_id", "line_no").alias("near_first"), F.col("line").alias("near_line"),
                          F.col("words").alias("near_words"))
     return (found.join(lines, "line").join(other, "near_line")
@@ -80,26 +84,28 @@ def _near(distinct: DataFrame, docs: DataFrame, words_per_edit: int) -> DataFram
             .groupBy(*LINE_KEY).agg(F.min("near_first").alias("near_first")))
 
 
-def _variants(lines: DataFrame) -> DataFrame:
+def _variants(lines: DataFrame, min_shared: int) -> DataFrame:
     """line, at, variant: a hash of each line without its word ``at``.
 
     With ``at`` -1 the hash is that of the whole line. A line's hash combines those
     of its words and their places, and behind a missing word places move up by one,
-    so running combinations give all variants in one pass.
+    so running combinations give all variants in one pass. Variants of less than
+    ``min_shared`` characters are left out: lines that share one have too little in common.
     """
     line = Window.partitionBy("line")
     before = line.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     through = line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    words = (lines.select("line", F.posexplode("words").alias("at", "word"))
-             .select("line", "at", F.xxhash64("word", "at").alias("placed"),
+    words = (lines.select("line", F.length(F.array_join("words", " ")).alias("width"), F.posexplode("words").alias("at", "word"))
+             .select("line", "at", (F.col("width") - F.length("word")).alias("shared"), F.xxhash64("word", "at").alias("placed"),
                      F.xxhash64("word", F.col("at") - 1).alias("moved")))
     ahead = F.coalesce(F.bit_xor("placed").over(before), F.lit(0))
     behind = F.bit_xor("moved").over(line).bitwiseXOR(F.bit_xor("moved").over(through))
-    cut = words.select("line", "at", ahead.bitwiseXOR(behind).alias("variant"),
+    cut = words.select("line", "at", "shared", ahead.bitwiseXOR(behind).alias("variant"),
                        F.when(F.col("at") == 0, F.bit_xor("placed").over(line)).alias("whole"))
     entries = F.array(F.struct("at", "variant"), F.struct(F.lit(-1).alias("at"), F.col("whole").alias("variant")))
-    return (cut.select("line", F.explode(F.when(F.col("at") == 0, entries)
-                                                      .otherwise(F.slice(entries, 1, 1))).alias("entry"))
+    return (cut.select("line", "shared", F.explode(F.when(F.col("at") == 0, entries)
+                                                   .otherwise(F.slice(entries, 1, 1))).alias("entry"))
+            .where((F.col("shared") >= min_shared) | (F.col("entry.at") < 0))
             .select("line", "entry.at", "entry.variant"))
 
 
@@ -123,32 +129,32 @@ def _earliest_neighbours(variants: DataFrame) -> DataFrame:
 
 
 def _line_keys() -> tuple[Column, Column]:
-    return F.xxhash64("words").alias("key_1"), F.xxhash64(F.lit(1), "words").alias("key_2")
+    return F.xxhash64("line").alias("key_1"), F.xxhash64(F.lit(1), "line").alias("key_2")
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 5, words_per_edit: int = 10) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_shared: int = 18) -> DataFrame:
     """doc_id, line_no, like_doc_id, like_line_no: lines that an earlier line repeats.
 
-    Lines are compared as lower-case words. Lines of at least ``min_words`` words
-    count as repeated when an equal line stands earlier, by doc_id and line number
-    (from 0). From ``words_per_edit`` words on, an earlier line that differs in one
-    word (changed, added or left out) counts too. Shorter lines never do.
+    Lines are compared as lower-case words; in scripts written without blanks every
+    character is a word. A line counts as repeated when an equal line stands earlier,
+    by doc_id and line number (from 0), or one that differs in one word (changed,
+    added or left out) and shares words of at least ``min_shared`` characters with it,
+    counting a blank behind each word.
 
-    NULL and empty texts have no such lines. Of rows with the same doc_id and text,
-    neither repeats the other. Other columns are ignored.
+    Blank lines never count, and NULL and empty texts have no others. Of rows with the
+    same doc_id and text, neither repeats the other. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    n = F.size("words")
     split = (docs.select("doc_id", F.posexplode(F.split(_folded(F.col("text")), "\n")).alias("line_no", "line"))
-             .select("doc_id", "line_no", _words(F.col("line")).alias("words")))
-    halves = F.when(n >= words_per_edit, _halves(F.col("words"), n))
-    lines = tables.written(split.select("doc_id", "line_no", *_line_keys(), n.alias("n_words"),
-                                        halves.alias("halves")), "lines").where(F.col("n_words") >= min_words)
+             .select("doc_id", "line_no", F.trim("line").alias("line")).where("line != ''"))
+    words = F.split("line", " ")
+    halves = F.when(F.length("line") + 1 >= min_shared, _halves(words, F.size(words)))
+    lines = tables.written(split.select("doc_id", "line_no", *_line_keys(), halves.alias("halves")), "lines")
     distinct = lines.groupBy(*LINE_KEY).agg(
-        F.min(F.struct("doc_id", "line_no", "n_words", "halves")).alias("head"), F.count(F.lit(1)).alias("n_lines"))
+        F.min(F.struct("doc_id", "line_no", "halves")).alias("head"), F.count(F.lit(1)).alias("n_lines"))
     distinct = distinct.select(*LINE_KEY, F.struct("head.doc_id", "head.line_no").alias("first"),
-                               "head.n_words", "head.halves", "n_lines")
-    near = _near(distinct, docs, words_per_edit)
+                               "head.halves", "n_lines")
+    near = _near(distinct, docs, min_shared)
     earlier = (distinct.join(near, LINE_KEY, "left").where("n_lines > 1 or near_first is not null")
                .select(*LINE_KEY, F.coalesce("near_first", "first").alias("like")))
     return (lines.select("doc_id", "line_no", *LINE_KEY).join(earlier, LINE_KEY)

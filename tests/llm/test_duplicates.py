@@ -85,6 +85,12 @@ def one_word_apart(a, b):
     return len(b) == len(a) + 1 and any(b[:k] + b[k + 1:] == a for k in range(len(b)))
 
 
+def shared_width(a, b):
+    """Characters that two lists one word apart share, with a blank behind each word."""
+    same = min(a, b, key=len) if len(a) != len(b) else [x for x, y in zip(a, b) if x == y]
+    return sum(len(word) + 1 for word in same)
+
+
 def test_repeated_lines_equal_brute_force(spark):
     chance = random.Random(3)
     bases = [[chance.choice("abcdefgh") for _ in range(chance.randint(4, 13))] for _ in range(20)]
@@ -93,14 +99,13 @@ def test_repeated_lines_equal_brute_force(spark):
         words = list(chance.choice(bases))
         for _ in range(chance.choice([0, 1, 1, 2])):
             place = chance.randrange(len(words))
-            words[place:place + chance.randrange(2)] = chance.choice([[], ["z"], ["a"]])
+            words[place:place + chance.randrange(2)] = chance.choice([[], ["z"], ["a"], ["long"]])
         lines.append(words or ["a"])
     docs = [(k // 3, "\n".join(map(" ".join, lines[k:k + 3]))) for k in range(0, 240, 3)]
     expected = set()
     for k, words in enumerate(lines):
         for other in lines[:k]:
-            near = min(len(words), len(other)) >= 10 and one_word_apart(words, other)
-            if len(words) >= 5 and (words == other or near):
+            if words == other or one_word_apart(words, other) and shared_width(words, other) >= 18:
                 expected.add((k // 3, k % 3))
     found = line_dedup.repeated_lines(frame(spark, [*docs, (500, None), (501, "")])).collect()
     assert {(r["doc_id"], r["line_no"]) for r in found} == expected
@@ -113,13 +118,24 @@ def test_case_and_white_space_do_not_hide_repeated_lines(spark):
     assert {(r["doc_id"], r["like_doc_id"], r["like_line_no"]) for r in found} == {(2, 1, 0), (3, 1, 1)}
 
 
+def test_short_lines_and_lines_without_blanks_repeat(spark):
+    # A banner made up for the test.
+    page = "本网站使用饼干来改善您的浏览体验并分析网站流量请点击同意"
+    rows = [(1, f"Menu\n{page}\nsubscribe to our weekly newsletter\nanother"), (2, "menu\n\nother"), (3, page),
+            (4, page.replace("点", "按")), (5, "subscribe to our monthly newsletter"), (6, "averyveryverylongword"),
+            (7, "averyveryverylongword too"), (8, "使用饼干"), (9, "使用饼"), (10, "another verylongwordthatdiffers")]
+    found = line_dedup.repeated_lines(frame(spark, rows)).collect()
+    assert {(r["doc_id"], r["line_no"], r["like_line_no"]) for r in found} == {
+        (2, 0, 0), (3, 0, 1), (4, 0, 1), (5, 0, 2), (7, 0, 0)}
+
+
 def test_texts_lose_repeated_lines_only(spark):
     line = "this line has more than five words"
-    rows = [(1, f"{line}\nshort"), (2, f"own words\n{line}\nshort"), (3, line), (4, None), (5, "")]
+    rows = [(1, f"{line}\nshort"), (2, f"own words\n\n{line}\nshort"), (3, line), (4, None), (5, "")]
     kept = line_dedup.without_repeated_lines(frame(spark, rows))
     assert kept.columns == ["doc_id", "text", "kept", "content"]
     assert {r["doc_id"]: r["text"] for r in kept.collect()} == {
-        1: f"{line}\nshort", 2: "own words\nshort", 4: None, 5: ""}
+        1: f"{line}\nshort", 2: "own words\n", 4: None, 5: ""}
 
 
 def test_empty_tables(spark):
