@@ -48,9 +48,67 @@ FAMILIES = [
     ("cc-by", "commons attribution", ["creative commons attribution"]),
     ("public-domain", "public domain", ["(?:in|into|to) the public domain", "public domain dedication"]),
     ("proprietary", "all rights reserved", ["all rights reserved"]),
+    ("gpl", "gpl", ["gpl(?:v?[123])?"]),
+    ("lgpl", "lgpl", ["lgpl(?:v?[23])?"]),
+    ("agpl", "agpl", ["agpl(?:v?[13])?"]),
+    ("fdl", "gfdl", ["gfdl"]),
+    ("mpl", "mpl", ["mpl(?:v?2)? [12] [01]", "mplv?2"]),
+    ("epl", "epl", ["epl [12] 0", "eplv?[12]"]),
+    ("cddl", "cddl", ["cddl"]),
+    ("eupl", "eupl", ["eupl"]),
+    ("bsd", "0bsd", ["0bsd"]),
+    ("boost", "bsl 1 0", ["bsl 1 0"]),
+    ("artistic", "artistic", ["artistic [12] 0"]),
+    ("ofl", "ofl 1", ["ofl 1 [01]"]),
+    ("odbl", "odbl", ["odbl"]),
+    ("wtfpl", "wtfpl", ["wtfpl"]),
 ]
 
-#: Ways to state a license, by priority: a grant, a name with its version, the bare name.
+#: Label, keyword and sentences of the licenses' own texts and file headers.
+TEXTS = [
+    ("mit", "permission", [
+        "permission is hereby granted free of charge(?! to any person or organization)(?! to any person obtaining a copy of the font)",
+        "(?:the )?above copyright notice and this permission notice shall be included in all copies"]),
+    ("boost", "permission", ["permission is hereby granted free of charge to any person or organization"]),
+    ("ofl", "permission", ["permission is hereby granted free of charge to any person obtaining a copy of the font software"]),
+    ("isc", "permission", [
+        "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"]),
+    ("postgresql", "permission", [
+        "permission to use copy modify and distribute this software and its documentation for any purpose without fee "
+        "and without a written agreement is hereby granted"]),
+    ("fdl", "permission", [
+        "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"]),
+    ("bsd", "redistribution", [
+        "redistribution and use in source and binary forms",
+        "redistributions of source code must retain the above copyright notice",
+        "redistributions in binary form must reproduce the above copyright notice"]),
+    ("bsd", "neither the name", ["neither the name (?:[^ ]+ ){1,20}?may be used to endorse or promote products"]),
+    ("gpl", "redistribute", ["redistribute it and or modify it under the terms of (?:version [23] of )?the gnu general public license"]),
+    ("lgpl", "redistribute", ["redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license"]),
+    ("agpl", "redistribute", ["redistribute it and or modify it under the terms of the gnu affero general public license"]),
+    ("apache", "compliance with the license", ["you may not use this (?:file|software|work) except in compliance with the license"]),
+    ("apache", "contributor hereby grants", [
+        "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"]),
+    ("mpl", "source code form", ["this source code form is subject to the terms of the mozilla public license"]),
+    ("epl", "accompanying", [
+        "accompanying materials are made available under the terms of the eclipse public license",
+        "accompanying program is provided under the terms of this eclipse public license"]),
+    ("zlib", "misrepresented", ["misrepresented you must not claim that you wrote the original software"]),
+    ("zlib", "altered source versions", ["altered source versions must be plainly marked as such"]),
+    ("unlicense", "unencumbered", ["unencumbered software released into the public domain"]),
+    ("cc0", "neighboring rights", ["neighboring rights to this work", "neighboring rights to the work"]),
+    ("artistic", "conditions under which a package", ["conditions under which a package may be copied"]),
+    ("psf", "psf hereby grants", ["psf hereby grants licensee a nonexclusive royalty free"]),
+    ("proprietary", "unauthorized copying", ["unauthorized copying of this file via any medium is strictly prohibited"]),
+    *((label, "spdx license identifier", [f"spdx license identifier {name}"]) for label, name in [
+        ("mit", "(?:mit|x11)(?: 0)?"), ("isc", "isc"), ("zlib", "zlib"), ("unlicense", "unlicense"),
+        ("postgresql", "postgresql"), ("psf", "(?:psf|python) 2 0"), ("ncsa", "ncsa")]),
+]
+
+#: A grant takes in a notice of reserved rights shortly before it, which then says nothing of its own.
+RESERVED = "(?:all rights reserved (?:[^ ]+ ){0,12}?)?"
+
+#: Ways to state a license by name, by priority: a grant, a name with its version, the bare name.
 STATEMENTS = [
     (1, "(?:is |are )?licensed under (?:the )?(?:terms of the )?{}"),
     (1, "(?:is |are )?released under (?:the )?(?:terms of the )?{}"),
@@ -76,7 +134,11 @@ def rules() -> dict[str, list[Rule]]:
     gated: dict[str, list[Rule]] = {}
     for label, keyword, names in FAMILIES:
         own = gated.setdefault(keyword, [])
-        own += [Rule(label, priority, form.format(name), False) for name in names for priority, form in STATEMENTS]
+        own += [Rule(label, priority, (RESERVED if priority == 1 and label != "proprietary" else "") + form.format(name), False)
+                for name in names for priority, form in STATEMENTS]
+    for label, keyword, sentences in TEXTS:
+        gated.setdefault(keyword, []).extend(
+            Rule(label, 1, (RESERVED if label != "proprietary" else "") + sentence, False) for sentence in sentences)
     for phrase, label in PHRASES.items():
         gated.setdefault(phrase, []).append(Rule(label, 3, phrase, True))
     return gated

@@ -99,6 +99,20 @@ def test_licenses(spark):
     assert [(rows[k]["n_words"], rows[k]["detections"]) for k in (3, 4, 6)] == [(0, []), (3, []), (0, [])]
 
 
+def test_licenses_by_their_own_text_and_short_names(spark):
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": {"mit"},
+        "Permission is hereby granted, free of charge, to any person or organization obtaining": {"boost"},
+        "Copyright (c) 2001, X. All rights reserved.\n\nRedistribution and use in source and binary forms, with": {"bsd"},
+        "All rights reserved. Licensed under the Apache License, Version 2.0": {"apache"},
+        "Copyright X. All rights reserved.": {"proprietary"}, "GPLv3": {"gpl"}, "(GPL-2.0-only)": {"gpl"},
+        "LGPL-2.1": {"lgpl"}, "under AGPL-3.0-or-later": {"agpl"}, "SPDX-License-Identifier: MIT": {"mit"},
+        "with the permission of the author": set()}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: {d["label"] for d in r["detections"]} for r in licenses.scan(docs).collect()}
+    assert [found[k] for k in range(len(texts))] == list(texts.values())
+
+
 def test_mixture_meets_its_targets(spark, small):
     rows = mixture.mix(tables.read(spark, small, "documents"))
     assert rows.where("taken > 2 * size or taken < 0").count() == 0
