@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 SPACES = (0x20, *range(0x09, 0x0E))
-_BASE = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
+BASE = 0x9E3779B97F4A7C15
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+LONG_WORD = 1024
 
 
 def slices(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -50,23 +51,35 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2^64, and of its inverse."""
-    def up_to(base: int) -> np.ndarray:
-        powers = np.full(n, base, np.uint64)
-        powers[0] = 1
-        return np.cumprod(powers, dtype=np.uint64)
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the stretches of ``data`` from ``starts`` to ``ends``.
 
-    return up_to(_BASE), up_to(pow(_BASE, -1, _MASK + 1))
-
-
-def span_hashes(data: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the stretches of ``data`` from ``starts`` to each of ``ends``."""
-    power, inverse = _powers(1 << max(20, (len(data) - 1).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
-    return mixed((sums[np.stack(ends)] - sums[starts]) * inverse[starts])
+    Eight bytes at a time enter two states that are mixed differently, so that no
+    simple rule gives stretches with equal hashes. Up to eight bytes, different
+    stretches of one length never share a hash. Very long ones take BLAKE2b.
+    """
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    chunks = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    lengths = ends - starts
+    one = lengths.astype(np.uint64) * np.uint64(BASE)
+    two = ~one
+    left = np.flatnonzero((lengths > 0) & (lengths <= LONG_WORD))
+    done = 0
+    while len(left):
+        rest = lengths[left] - done
+        chunk = chunks[starts[left] + done] & _LOW_BYTES[np.minimum(rest, 8)]
+        one[left] = mixed(one[left] + chunk)
+        left_two = left[(rest > 8) | (done > 0)]
+        if len(left_two):
+            own = chunk[(rest > 8) | (done > 0)]
+            two[left_two] = mixed((two[left_two] ^ own) * np.uint64(BASE) + (own >> np.uint64(29)))
+        left = left[rest > 8]
+        done += 8
+    wide = lengths > 8
+    one[wide] = mixed(one[wide] + (two[wide] << np.uint64(1)))
+    for k in np.flatnonzero(lengths > LONG_WORD):
+        one[k] = int.from_bytes(hashlib.blake2b(data[starts[k]:ends[k]].tobytes(), digest_size=8).digest(), "little")
+    return one
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,13 +98,13 @@ class Words(NamedTuple):
     """Index of each text's first word, and the number of all words at the end."""
 
 
-def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Words:
-    """64-bit hashes of the runs of ``is_word`` bytes in lower-cased texts."""
-    data = lower_ascii()[data]
+def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray, lower: bool = True) -> Words:
+    """64-bit hashes of the runs of ``is_word`` bytes in texts, lower-cased unless told not to."""
+    data = lower_ascii()[data] if lower else data
     starts, ends = word_spans(data, offsets, is_word)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    return Words(span_hashes(data, starts, ends)[0], np.searchsorted(starts, offsets))
+    return Words(span_hashes(data, starts, ends), np.searchsorted(starts, offsets))
 
 
 def shingles(found: Words, text: int, width: int) -> np.ndarray:
@@ -105,5 +118,5 @@ def shingles(found: Words, text: int, width: int) -> np.ndarray:
     width = min(width, len(own))
     total = np.full(len(own) - width + 1, width, np.uint64)
     for k in range(width):
-        total = mixed(total * np.uint64(_BASE) + own[k:k + len(total)])
+        total = mixed(total * np.uint64(BASE) + own[k:k + len(total)])
     return np.unique(total)

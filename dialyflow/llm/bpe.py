@@ -71,6 +71,24 @@ def piece_starts(points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def distinct_pieces(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray | None, np.ndarray]:
+    """One piece of each content, and for every piece the place of its content among them.
+
+    Pieces are told apart by hash and then compared; should a hash join different
+    ones, there is no such list (None).
+    """
+    narrow = points.astype("<u2") if not len(points) or points.max() < 1 << 16 else points
+    width = narrow.itemsize
+    _, where, which = np.unique(arrow_text.span_hashes(narrow.view(np.uint8), starts * width, ends * width),
+                                return_index=True, return_inverse=True)
+    first = where[which]
+    lengths = ends - starts
+    equal = np.array_equal(lengths, lengths[first])
+    if equal and len(points):
+        equal = np.array_equal(points[np.repeat(starts[first] - starts, lengths) + np.arange(len(points))], points)
+    return (where if equal else None), which
+
+
 class Encoder(dict):
     """Token ids of text pieces, packed as little-endian 32-bit integers, by piece hash.
 
@@ -176,15 +194,17 @@ class Encoder(dict):
         points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
         starts = piece_starts(points, offsets) if len(points) else np.zeros(0, np.int64)
         ends = np.append(starts[1:], len(points))[:len(starts)]
-        hashes, where, which = np.unique(arrow_text.span_hashes(points, starts, ends)[0], return_index=True,
-                                         return_inverse=True)
-        if len(self) + len(hashes) > CACHED_PIECES:
+        where, which = distinct_pieces(points, starts, ends)
+        if where is None:
+            return [self.encode(text) for text in texts]
+        if len(self) + len(where) > CACHED_PIECES:
             self.clear()
         packed = []
-        for key, start, end in zip(hashes.tolist(), starts[where].tolist(), ends[where].tolist(), strict=True):
-            ids = self.get(key)
+        for start, end in zip(starts[where].tolist(), ends[where].tolist(), strict=True):
+            piece = joined[start:end]
+            ids = self.get(piece)
             if ids is None:
-                ids = self[key] = self.piece_ids(joined[start:end])
+                ids = self[piece] = self.piece_ids(piece)
             packed.append(ids)
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         ids = np.frombuffer(b"".join(packed), "<u4")

@@ -48,7 +48,8 @@ def term_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     if not len(starts):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     text = np.searchsorted(offsets, starts, "right") - 1
-    hashes = arrow_text.span_hashes(data, starts, ends, *(np.minimum(starts + k, ends) for k in STEMS))
+    hashes = np.stack([arrow_text.span_hashes(data, starts, end)
+                       for end in (ends, *(np.minimum(starts + k, ends) for k in STEMS))])
     hashes ^= arrow_text.mixed(np.array([0, *STEMS], np.uint64))[:, None]
     real = np.stack([np.ones(len(starts), bool), *(ends - starts > k for k in STEMS)])
     return np.broadcast_to(text, hashes.shape)[real], hashes[real]

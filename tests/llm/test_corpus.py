@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from dialyflow.llm import bpe, language, licenses, mixture, neighbours, tables, toxicity, warc
+from dialyflow.llm import arrow_text, bpe, language, licenses, mixture, neighbours, tables, toxicity, warc
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -56,6 +56,30 @@ def test_tokens_equal_the_tokenizer_library():
         assert own.decode(packed) == reference.decode(ids, skip_special_tokens=False)
 
 
+def alike_for_weak_hashes():
+    """Two words that every polynomial hash modulo 2^64 takes for the same."""
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate({ord("a"): "b", ord("b"): "a"})
+    return word, word.translate({ord("a"): "b", ord("b"): "a"})
+
+
+def test_pieces_are_told_apart_by_content(monkeypatch):
+    own, texts = bpe.Encoder(open(VOCABULARY).read()), [*alike_for_weak_hashes(), "so be it"]
+    for _ in range(2):
+        assert [own.decode(ids) for ids in own.encode_all(texts)] == texts
+        monkeypatch.setattr(arrow_text, "span_hashes", lambda data, starts, ends: np.zeros(len(starts), np.uint64))
+
+
+def test_different_words_have_different_hashes():
+    chance = random.Random(8)
+    known = {"".join(chance.choices("ab\0é", k=chance.randrange(1, 40))) for _ in range(20000)}
+    known |= {*alike_for_weak_hashes(), "x" * 1024, "x" * 1025, "x" * 5000}
+    text = np.frombuffer(" ".join(known).encode(), np.uint8)
+    found = arrow_text.words(text, np.array([0, len(text)]), arrow_text.word_bytes())
+    assert len(np.unique(found.hashes)) == len(known)
+
+
 def test_tokens_round_trip_through_tables(spark):
     texts = {1: None, 2: "", 3: "some text\n" * 300, 4: "ends with '"}
     docs = spark.createDataFrame([(k, v, "x") for k, v in texts.items()], "doc_id long, text string, ids string")
