@@ -222,15 +222,15 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Results of texts without any shared anchor; the others go on with their text."""
     for batch in batches:
-        alone = pa.compute.is_null(batch.column("shared"))
-        own = batch.filter(alone)
+        alone = batch.column("shared").is_null().to_numpy(zero_copy_only=False)
+        own = batch.filter(pa.array(alone))
         own = own.append_column("spans", pa.nulls(len(own), pa.list_(pa.struct([("start", pa.int64()),
                                                                                 ("stop", pa.int64())]))))
         names = ["doc_id", "version", "text", "shared", "crowded", "n_words", "n_removed", "kept_sha256"]
         for done in _without(iter([own])):
             empty = [pa.nulls(len(done), batch.schema.field(c).type) for c in names[1:5]]
             yield pa.RecordBatch.from_arrays([done.column(0), *empty, *done.columns[1:]], names)
-        rest = batch.filter(pa.compute.invert(alone))
+        rest = batch.filter(pa.array(~alone))
         yield pa.RecordBatch.from_arrays(
             [*(rest.column(c) for c in names[:5]), pa.nulls(len(rest), pa.int64()), pa.nulls(len(rest), pa.int64()),
              pa.nulls(len(rest), pa.string())], names)
