@@ -9,9 +9,12 @@ action or a later stage failure never sends a request again.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as TY
 
 from dialyflow.functions import expressions as X
 from dialyflow.operators import payloads as W
@@ -21,7 +24,7 @@ from dialyflow.plans import static as S
 from dialyflow.plans import telemetry as T
 from dialyflow.session import checkpoint_root, run_folder
 from dialyflow.sources import sinks
-from dialyflow.sources.service import post_bodies
+from dialyflow.sources.service import answered, post_bodies, with_request_ids
 from dialyflow.sources.tables import Tables, read_table
 
 DEFAULT_ZONE = "UTC"
@@ -94,23 +97,36 @@ def replies_of(outcomes: DataFrame, job: str, run_date: dt.date | str,
         F.col("response").alias("body"))
 
 
+def answers_of(spark, run: str) -> str:
+    """The folder that keeps the answers of ``run``, under the shared working folder."""
+    return f"{checkpoint_root(spark)}/answers/{hashlib.sha256(run.encode()).hexdigest()}"
+
+
+def send_once(bodies: DataFrame, transport, named: str, ledger: str) -> DataFrame:
+    """As ``send``, but what ``ledger`` has an answer for isn't sent again."""
+    checkpoint_root(bodies.sparkSession)
+    return answered(with_request_ids(bodies, named), transport, ledger)
+
+
 def score_and_store(spark, bodies: DataFrame, transport, job: str, run_date, run_ts,
-                    table: str) -> DataFrame:
+                    table: str, run: str | None = None) -> DataFrame:
     """Send bodies, flatten the replies and append them to the prediction table.
 
     Returns the appended prediction rows. Rejected replies and entries are
     written beside the table, under ``<table>_rejects``.
+
+    Every call appends, unless it resumes one that died: called again with the same
+    ``run`` name, it sends only what has no answer yet and stores nothing twice.
     """
-    outcomes = send(bodies, transport, f"{job}/{run_date}")
+    run = run or uuid.uuid4().hex
+    outcomes = send_once(bodies, transport, f"{job}/{run_date}", answers_of(spark, f"{table}/{job}/{run_date}/{run}"))
     replies = replies_of(outcomes, job, run_date, run_ts)
     classified = P.classify_replies(replies)
     entries = P.reply_entries(classified)
     flat = P.flatten(entries).select(*PR.FLAT_COLUMNS)
     rows = PR.prediction_rows(flat, run_ts)
-    appended = sinks.append_predictions(spark, rows, table)
-    rej = P.rejects(classified, entries)
-    if not rej.isEmpty():
-        rej.write.mode("append").parquet(f"{table}_rejects")
+    appended = sinks.append_predictions(spark, rows, table, run)
+    sinks.append_run(spark, P.rejects(classified, entries), f"{table}_rejects", run)
     return appended
 
 
@@ -177,69 +193,74 @@ def delivery_outcomes_job(spark, root: str, transport, run_date=S.DEFAULT_RUN_DA
 def score_telemetry_job(spark, root: str, transport, run_date=S.DEFAULT_RUN_DATE,
                         n: int = T.DEFAULT_N, zone: str = DEFAULT_ZONE, run_ts=None,
                         table: str | None = None,
-                        batch_size: int = W.DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Score the day's telemetry and append predictions keyed by chart number."""
+                        batch_size: int = W.DEFAULT_BATCH_SIZE, run: str | None = None) -> DataFrame:
+    """Score the day's telemetry and append predictions keyed by chart number.
+
+    A run that died is resumed by its ``run`` name."""
     run_ts = run_ts or S.default_run_ts(run_date)
     table = table or f"{run_folder(spark, 'score_telemetry')}/predictions"
     bodies = telemetry_request_batches_job(spark, root, run_date, n, zone, batch_size)
     return score_and_store(spark, bodies, transport, "telemetry",
-                           run_date, run_ts, table)
+                           run_date, run_ts, table, run)
 
 
 def score_cohort_job(spark, root: str, transport, run_date=S.DEFAULT_RUN_DATE,
                      run_ts=None, table: str | None = None,
-                     batch_size: int = W.DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Score the previous day's cohort and append predictions keyed by patient id."""
+                     batch_size: int = W.DEFAULT_BATCH_SIZE, run: str | None = None) -> DataFrame:
+    """Score the previous day's cohort and append predictions keyed by patient id.
+
+    A run that died is resumed by its ``run`` name."""
     run_ts = run_ts or S.default_run_ts(run_date)
     table = table or f"{run_folder(spark, 'score_cohort')}/predictions"
     bodies = cohort_request_batches_job(spark, root, run_date, batch_size)
     return score_and_store(spark, bodies, transport, "cohort",
-                           run_date, run_ts, table)
+                           run_date, run_ts, table, run)
 
 
 def write_static_features_job(spark, root: str, out: str, run_date=S.DEFAULT_RUN_DATE,
                               run_ts=None) -> int:
-    """Write the day's feature rows under ``out/run_date=D``, replacing that day.
+    """Store the day's feature rows at ``out`` in place of that day's earlier ones.
 
-    A day without rows writes nothing. Returns the rows written."""
-    t = Tables(spark, root)
-    rows = S.static_features(t.sessions, t.weights, t.plans, t.labs, t.drug_orders,
-                             t.drug_codes, t.intake, run_date, run_ts)
-    return sinks.write_day(rows, out, run_date)
+    Returns the rows written."""
+    return _write_day(S.static_features_job(spark, root, run_date, run_ts), out, run_date)
 
 
 def write_static_features_backfill_job(spark, root: str, out: str,
                                        run_ts=dt.datetime(2024, 3, 1), days=None) -> int:
-    """Write every day's feature rows partitioned by run_date; rerunning replaces
-    only the days written again. ``days`` bounds the backfill to a date range."""
+    """Store every day's feature rows at ``out``; days without any lose their earlier rows.
+    ``days`` bounds the backfill, and what it replaces, to a date range."""
     t = Tables(spark, root)
     rows = S.static_features_backfill(t.sessions, t.weights, t.plans, t.labs, t.drug_orders,
                                       t.drug_codes, t.intake, run_ts, days)
-    return sinks.write_day_partitions(rows, out)
+    return sinks.write_days(rows, out, *(days or ()))
 
 
 def write_telemetry_snapshot_job(spark, root: str, out: str, run_date=S.DEFAULT_RUN_DATE,
                                  n: int = T.DEFAULT_N) -> int:
-    """Write the day's telemetry snapshot under ``out/run_date=D``, replacing that day."""
-    return sinks.write_day(T.telemetry_snapshot_job(spark, root, run_date, n), out, run_date)
+    """Store the day's telemetry snapshot at ``out`` in place of that day's earlier one."""
+    return _write_day(T.telemetry_snapshot_job(spark, root, run_date, n), out, run_date)
 
 
 def write_telemetry_backfill_job(spark, root: str, out: str, n: int = T.DEFAULT_N) -> int:
-    """Write every day's telemetry snapshot partitioned by run_date."""
-    return sinks.write_day_partitions(T.telemetry_backfill_job(spark, root, n), out)
+    """Store every day's telemetry snapshot at ``out``; days without any lose their earlier rows."""
+    return sinks.write_days(T.telemetry_backfill_job(spark, root, n), out)
+
+
+def _write_day(rows: DataFrame, out: str, run_date) -> int:
+    return sinks.write_days(rows.withColumn("run_date", F.lit(str(run_date)).cast("date")), out, run_date)
 
 
 def _written(rows: DataFrame, name: str, out: str | None, run_date=None) -> DataFrame:
-    """``rows`` written by day to ``out`` (a new folder of this run by default) and read back."""
+    """``rows`` stored by day at ``out`` (a new folder of this run by default) and read back."""
     spark = rows.sparkSession
     out = out or f"{run_folder(spark, name)}/{name}"
-    n = sinks.write_day(rows, out, run_date) if run_date else sinks.write_day_partitions(rows, out)
-    if not n:
-        return spark.createDataFrame([], rows.schema)
-    stored = spark.read.parquet(out)
     if run_date:
-        stored = stored.where(F.col("run_date") == F.lit(str(run_date)).cast("date"))
-    return stored.select(*rows.columns)
+        _write_day(rows, out, run_date)
+    else:
+        sinks.write_days(rows, out)
+    fields = [f for f in rows.schema if f.name != "run_date"]
+    stored = TY.StructType([*fields, TY.StructField("run_date", TY.DateType())])
+    return sinks.read_days(spark, out, stored, run_date).select(*rows.columns)
 
 
 def stored_static_features_job(spark, root: str, run_date=S.DEFAULT_RUN_DATE, run_ts=None,

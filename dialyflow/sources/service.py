@@ -14,12 +14,18 @@ from __future__ import annotations
 
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialyflow.sources.tables import read_or_empty
+
+PATIENCE = 3
+UNSENT = "not sent: the service doesn't answer"
 OUTCOME = "n_rows int, ok boolean, status int, error string, response string"
 
 
@@ -42,24 +48,28 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", "replace")
 
 
-def _post_all(batches: Iterator[pd.DataFrame], transport, key: str) -> Iterator[pd.DataFrame]:
+def _post_all(batches: Iterator[pd.DataFrame], transport, keys: list[str], patience: int) -> Iterator[pd.DataFrame]:
+    silent = 0
     for pdf in batches:
         out = []
-        for named, n_rows, body, request_id in zip(pdf[key], pdf["n_rows"], pdf["body"], pdf["request_id"]):
+        for *named, n_rows, body, request_id in pdf[[*keys, "n_rows", "body", "request_id"]].itertuples(index=False):
+            if silent >= patience:
+                out.append((*named, n_rows, False, None, UNSENT, None))
+                continue
             try:
                 status, text = transport(body, request_id)
                 ok = 200 <= int(status) < 300
-                out.append((named, n_rows, ok, int(status),
+                out.append((*named, n_rows, ok, int(status),
                             None if ok else text or "", text))
+                silent = 0
             except Exception as err:
-                out.append((named, n_rows, False, None, f"{type(err).__name__}: {err}", None))
-        yield pd.DataFrame(out, columns=[key, "n_rows", "ok", "status", "error", "response"])
+                out.append((*named, n_rows, False, None, f"{type(err).__name__}: {err}", None))
+                silent += 1
+        yield pd.DataFrame(out, columns=[*keys, "n_rows", "ok", "status", "error", "response"])
 
 
-def post_bodies(bodies: DataFrame, transport, run: str = "") -> DataFrame:
-    """Send every request body once and record its outcome: rows sent, success,
-    status, error text and the reply. Callers checkpoint the result before using
-    it twice, so a second action does not send the requests again.
+def with_request_ids(bodies: DataFrame, run: str = "") -> DataFrame:
+    """``bodies`` as requests: batch_no, n_rows, body and request_id.
 
     A request's id is a hash of ``run`` (what is sent, and for which day), the body's
     number and the body, so equal bodies of one run or of two days have ids of their own.
@@ -67,11 +77,57 @@ def post_bodies(bodies: DataFrame, transport, run: str = "") -> DataFrame:
     if "n_rows" not in bodies.columns:
         bodies = bodies.withColumnRenamed("n_ids", "n_rows")
     request_id = F.sha2(F.concat_ws("\n", F.lit(run), F.col("batch_no").cast("string"), "body"), 256)
-    return bodies.select("batch_no", "n_rows", "body", request_id.alias("request_id")).mapInPandas(
-        lambda it: _post_all(it, transport, "batch_no"), f"batch_no int, {OUTCOME}")
+    return bodies.select("batch_no", "n_rows", "body", request_id.alias("request_id"))
+
+
+def post(requests: DataFrame, transport, keys: tuple[str, ...], patience: int = PATIENCE,
+         parallel: int | None = None) -> DataFrame:
+    """Send every request (n_rows, body, request_id) once and record its outcome beside its ``keys``.
+
+    A task that gets no answer ``patience`` times in a row takes the service for dead:
+    it records its other requests as not sent, without waiting for each. At most
+    ``parallel`` calls run at a time, by default as many as there are task slots.
+    """
+    if parallel:
+        requests = requests.coalesce(parallel)
+    named = requests.select(*keys)
+    return requests.mapInPandas(lambda it: _post_all(it, transport, list(keys), patience),
+                                ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in named.schema), OUTCOME]))
+
+
+def post_bodies(bodies: DataFrame, transport, run: str = "", patience: int = PATIENCE,
+                parallel: int | None = None) -> DataFrame:
+    """Send every request body once and record its outcome: rows sent, success,
+    status, error text and the reply. Callers checkpoint the result before using
+    it twice, so a second action does not send the requests again."""
+    return post(with_request_ids(bodies, run), transport, ("batch_no",), patience, parallel)
 
 
 def post_requests(requests: DataFrame, transport) -> DataFrame:
     """Send every request (request_id, n_items, body) and record its outcome by its id."""
-    return requests.select("request_id", F.col("n_items").alias("n_rows"), "body").mapInPandas(
-        lambda it: _post_all(it, transport, "request_id"), f"request_id string, {OUTCOME}")
+    return post(requests.select("request_id", F.col("n_items").alias("n_rows"), "body"), transport, ("request_id",))
+
+
+def answered(requests: DataFrame, transport, ledger: str, at_once: int = 10_000, patience: int = PATIENCE,
+             parallel: int | None = None) -> DataFrame:
+    """Outcomes (batch_no, request_id, ...) of ``requests``, of which only those without an answer are sent.
+
+    Answers are kept in the table at ``ledger``, a folder for these requests alone, after
+    every ``at_once`` requests or so. When a run dies and is repeated, what the service has
+    answered isn't sent again; requests that failed are. Once a whole portion
+    gets no answer, the rest isn't sent.
+    """
+    spark, keys = requests.sparkSession, ("batch_no", "request_id")
+    schema = f"batch_no int, request_id string, {OUTCOME}"
+    known = read_or_empty(spark, ledger, schema).where("ok").select(*keys, *(c.split()[0] for c in OUTCOME.split(", ")))
+    known = known.checkpoint()
+    missing = requests.join(known.select("request_id"), "request_id", "left_anti").checkpoint()
+    portions, sent = -(-missing.count() // at_once), []
+    for k in range(portions):
+        own = missing.where(F.pmod(F.xxhash64("request_id"), F.lit(portions)) == k)
+        part = f"{ledger}/portion={uuid.uuid4().hex}"
+        post(own, transport, keys, patience, parallel).write.parquet(part)
+        sent.append(spark.read.schema(schema).parquet(part))
+        if sent[-1].where("status IS NOT NULL").isEmpty() and not sent[-1].isEmpty():
+            patience = 0
+    return reduce(DataFrame.union, sent, known)

@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 import os
 from collections import Counter
@@ -7,7 +8,8 @@ import pytest
 from dialyflow.operators.payloads import STATIC_SPEC
 from dialyflow.plans import delivery as D
 from dialyflow.plans import static as S
-from dialyflow.sources.service import post_bodies
+from dialyflow.sources import sinks
+from dialyflow.sources.service import answered, post_bodies, with_request_ids
 from tests.stand_in import LocalRiskModel
 from tests.compare import assert_same_rows, duck
 
@@ -180,3 +182,94 @@ def test_features_are_written_by_day_and_returned(spark, sf001, tmp_path):
     assert stored.dtypes == want.dtypes and sorted(map(str, stored.collect())) == sorted(map(str, want.collect()))
     assert sorted(f for f in os.listdir(out) if "=" in f) == ["run_date=2024-01-15", "run_date=2024-01-16"]
     assert D.stored_static_features_job(spark, sf001, "2023-06-01", out=out).count() == 0
+
+
+def test_a_day_without_rows_loses_its_earlier_ones(spark, tmp_path):
+    out = str(tmp_path / "days")
+
+    def rows(**days):
+        return spark.createDataFrame([(k, dt.date(2024, 1, int(day[1:]))) for day, ks in days.items() for k in ks],
+                                     "k int, run_date date")
+
+    def stored(day=None):
+        got = sinks.read_days(spark, out, rows().schema, day).collect()
+        return sorted((r.run_date.day, r.k) for r in got)
+    assert stored() == []
+    assert sinks.write_days(rows(d1=[1, 2], d2=[3], d3=[4]), out) == 4
+    assert stored() == [(1, 1), (1, 2), (2, 3), (3, 4)] and stored("2024-01-02") == [(2, 3)]
+    files = {f for _, _, names in os.walk(out) for f in names}
+    assert sinks.write_days(rows(), out, "2024-01-02") == 0
+    assert stored() == [(1, 1), (1, 2), (3, 4)]
+    assert sinks.write_days(rows(d2=[5]), out, "2024-01-01", "2024-01-02") == 1
+    assert stored() == [(2, 5), (3, 4)]
+    assert sinks.write_days(rows(d1=[6]), out) == 1
+    assert stored() == [(1, 6)]
+    assert files <= {f for _, _, names in os.walk(out) for f in names}
+
+
+def requests_of(spark, n):
+    bodies = spark.createDataFrame([(k, 1, f"[{k}]") for k in range(n)], "batch_no int, n_rows int, body string")
+    return with_request_ids(bodies)
+
+
+def test_only_requests_without_an_answer_are_sent_again(spark, tmp_path):
+    calls, ledger = tmp_path / "calls", str(tmp_path / "ledger")
+    calls.mkdir()
+    recording = Recording(str(calls))
+
+    def failing(body, request_id):
+        recording(body, request_id)
+        return (500, "busy") if body in ("[3]", "[8]") else (200, body)
+    first = answered(requests_of(spark, 20), failing, ledger).collect()
+    assert sorted(r.batch_no for r in first if not r.ok) == [3, 8]
+    again = answered(requests_of(spark, 20), recording, ledger).collect()
+    assert all(r.ok for r in again) and sorted(r.batch_no for r in again) == list(range(20))
+    sent = sorted(open(calls / name).read() for name in os.listdir(calls))
+    assert sent == sorted(f"[{k}]" * (2 if k in (3, 8) else 1) for k in range(20))
+
+
+def test_answers_survive_a_run_that_dies(spark, tmp_path):
+    calls, ledger = tmp_path / "calls", str(tmp_path / "ledger")
+    calls.mkdir()
+    recording = Recording(str(calls))
+
+    class Killed(BaseException):
+        """Not an answer that could be recorded: it ends the task."""
+
+    def dying(body, request_id):
+        if len(os.listdir(calls)) >= 30:
+            raise Killed
+        return recording(body, request_id)
+    with pytest.raises(Exception, match="Killed"):
+        answered(requests_of(spark, 60), dying, ledger, at_once=10).collect()
+    kept = spark.read.parquet(ledger).where("ok").count()
+    assert 0 < kept <= 30
+    before = set(os.listdir(calls))
+    assert answered(requests_of(spark, 60), recording, ledger, at_once=10).where("ok").count() == 60
+    repeated = [name for name in before if open(calls / name).read().count("[") > 1]
+    assert len(os.listdir(calls)) == 60 and len(repeated) <= len(before) - kept
+
+
+def test_a_dead_service_is_left_alone(spark, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    recording = Recording(str(calls))
+
+    def silent(body, request_id):
+        recording(body, request_id)
+        raise TimeoutError("no answer")
+    got = answered(requests_of(spark, 200), silent, str(tmp_path / "ledger"), at_once=50, parallel=2).collect()
+    assert len(got) == 200 and not any(r.ok for r in got) and all(r.error for r in got)
+    assert 0 < len(os.listdir(calls)) <= 2 * 3
+
+
+def test_a_resumed_run_stores_nothing_twice(spark, sf001, tmp_path):
+    table = str(tmp_path / "predictions")
+    first = D.score_cohort_job(spark, sf001, LocalRiskModel(), table=table, run="monday").count()
+
+    def never(body, request_id):
+        raise AssertionError("sent again")
+    assert D.score_cohort_job(spark, sf001, never, table=table, run="monday").count() == first > 0
+    assert spark.read.parquet(table).count() == first
+    D.score_cohort_job(spark, sf001, LocalRiskModel(), table=table, run="tuesday")
+    assert spark.read.parquet(table).count() == 2 * first
