@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialyflow.functions import calibration as C
 from dialyflow.functions import expressions as X
 from dialyflow.plans import static as S
 from dialyflow.plans import telemetry as T
@@ -213,8 +214,49 @@ def lab_freshness(sessions: DataFrame, labs: DataFrame,
         F.datediff(day, X.calendar_day("x.value_date")).cast("int").alias("age_days"))
 
 
+# ---------------------------------------------------------------- vendor units
+
+def _applied_factor(rules: list[C.Rule]) -> F.Column:
+    """The product of the factors that ``rules`` apply to a row's vendor and field."""
+    product = F.lit(1.0)
+    for rule in rules:
+        factor = float(rule.factor) if rule.operator == "*" else 1 / float(rule.factor)
+        own = (F.col("field") == rule.field) & F.col("vendor").startswith(rule.vendor_prefix.upper())
+        product = product * F.when(own, F.lit(factor)).otherwise(F.lit(1.0))
+    return product
+
+
+def unit_factor_check(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Vendors whose raw values seem to need another unit correction than the rules give.
+
+    A vendor is a machine id up to the end of its first run of letters. For each of its
+    fields, the median of its positive values is held against the median over all
+    vendors; the power of ten that brings them closest is the factor needed. Medians
+    ignore stray values, and every vendor counts once, however many readings it has.
+    """
+    vendor = F.regexp_extract(F.upper("machineid"), "^[^A-Z]*[A-Z]+", 0)
+    rows = (readings.where((F.col("startflag") == "1") & (vendor != ""))
+            .select("reading_id", vendor.alias("vendor"), *T.READING_FIELDS.values()).distinct())
+    wide = rows.groupBy("vendor").agg(*(F.median(F.when(F.col(source) > 0, F.col(source))).alias(name)
+                                        for name, source in T.READING_FIELDS.items()))
+    medians = (wide.unpivot("vendor", list(T.READING_FIELDS), "field", "vendor_median")
+               .where("vendor_median IS NOT NULL"))
+    usual = medians.groupBy("field").agg(F.median("vendor_median").alias("usual_median"))
+    needed = F.pow(F.lit(10.0), F.round(F.log10(F.col("usual_median") / F.col("vendor_median"))))
+    return (medians.join(usual, "field")
+            .select("vendor", "field", "vendor_median", "usual_median", needed.alias("needed_factor"),
+                    _applied_factor(C.valid_rules(rules)).alias("applied_factor"))
+            .where(F.abs(F.col("applied_factor") / F.col("needed_factor") - 1) > 1e-6))
+
+
 # ---------------------------------------------------------------- jobs over a table root
 
+def unit_factor_check_job(spark, root: str) -> DataFrame:
+    """Missing or doubtful unit corrections of machine vendors."""
+    t = Tables(spark, root)
+    return unit_factor_check(t.readings, t.calibration_rules)
+
+
 def feature_coverage_job(spark, root: str) -> DataFrame:
     """Daily reach of the feature job and where patients are lost."""
     return feature_coverage(Tables(spark, root))

@@ -125,6 +125,25 @@ def latest_labs(labs: DataFrame) -> DataFrame:
     return out.select("patientid", *LAB_COLUMNS)
 
 
+def lab_state(labs: DataFrame) -> DataFrame:
+    """Per patient and lab test, its latest non-missing value and when that was: what
+    ``merged_lab_states`` needs to go on with later rows alone."""
+    place = _lab_order()[0].alias("place")
+    return labs.groupBy("patientid").agg(*(
+        F.max(F.when(F.col(source).isNotNull(), F.struct(place, F.col(source).alias("value")))).alias(name)
+        for name, source in LAB_COLUMNS.items()))
+
+
+def merged_lab_states(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The state of all lab rows behind two states, whatever their order or overlap."""
+    return earlier.unionByName(later).groupBy("patientid").agg(*(F.max(name).alias(name) for name in LAB_COLUMNS))
+
+
+def lab_values(state: DataFrame) -> DataFrame:
+    """``latest_labs`` of the rows behind a state."""
+    return state.select("patientid", *(F.col(f"{name}.value").alias(name) for name in LAB_COLUMNS))
+
+
 def latest_labs_as_of(labs: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Latest non-missing lab values among dated rows before ``as_of``, plus the
     patient's latest date before ``as_of``."""
@@ -239,16 +258,19 @@ def _features(sessions: DataFrame, weights: DataFrame, plans: DataFrame, lab_val
 def static_features(sessions: DataFrame, weights: DataFrame, plans: DataFrame,
                     labs: DataFrame, drug_orders: DataFrame, drug_codes: DataFrame,
                     intake: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE,
-                    run_ts: dt.datetime | str | None = None) -> DataFrame:
+                    run_ts: dt.datetime | str | None = None, stored_labs: DataFrame | None = None) -> DataFrame:
     """The day's feature rows, one per matching weight, plan and intake row of
-    each patient's latest session; labs over the whole history, NULLs kept."""
+    each patient's latest session; labs over the whole history, NULLs kept.
+
+    With ``stored_labs``, the latest lab values kept from earlier runs, ``labs`` isn't read."""
     run_ts = run_ts or default_run_ts(run_date)
     # Only the day's patients need their lab history and orders reduced; the
     # semi-joins cut both aggregates to them before the shuffle.
     cohort = latest_sessions(sessions, run_date).select("patientid")
-    labs = labs.join(cohort, "patientid", "left_semi")
     drug_orders = drug_orders.join(cohort, "patientid", "left_semi")
-    out = _features(sessions, weights, plans, latest_labs(labs), ["patientid"],
+    if stored_labs is None:
+        stored_labs = latest_labs(labs.join(cohort, "patientid", "left_semi"))
+    out = _features(sessions, weights, plans, stored_labs, ["patientid"],
                     medication_flags(drug_orders, drug_codes), intake, run_date, run_ts)
     return out.select(*FEATURE_COLUMNS)
 
