@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,14 +14,23 @@ LINE_KEY = ["key_1", "key_2"]
 #: Scripts written without blanks, with their punctuation: Thai to Tibetan, Burmese, Khmer, Chinese and Japanese.
 UNSPACED = r"[\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3001-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF01-\uFF9F\x{20000}-\x{3FFFF}]"
 
+#: Any character after the alphabets of Europe, the Near East and India.
+BEYOND_ALPHABETS = r"[\u0E00-\x{10FFFF}]"
+#: Longer lines are taken apart word by word and not in one piece.
+WORDS_AT_ONCE = 1000
+
 
 def _folded(text: Column) -> Column:
     """``text`` in lower case, white space within its lines folded to single blanks.
 
-    Characters of scripts written without blanks become words of their own.
+    Characters of scripts written without blanks become words of their own. Most texts
+    have neither, which is quicker to find out than to replace nothing.
     """
-    spaced = F.regexp_replace(F.lower(text), UNSPACED, " $0 ")
-    return F.regexp_replace(spaced, r"[\x20\x09\x0B-\x0D\u3000]{2,}|[\x09\x0B-\x0D\u3000]", " ")
+    low = F.lower(text)
+    spaced = F.when(low.rlike(BEYOND_ALPHABETS), F.regexp_replace(low, UNSPACED, " $0 ")).otherwise(low)
+    folded = F.regexp_replace(spaced, r"[\x20\x09\x0B-\x0D\u3000]{2,}|[\x09\x0B-\x0D\u3000]", " ")
+    uneven = reduce(Column.__or__, (text.contains(s) for s in ("  ", "\t", "\v", "\f", "\r")))
+    return F.when(uneven | low.rlike(BEYOND_ALPHABETS), folded).otherwise(low)
 
 
 def _halves(words: Column, n: Column) -> Column:
@@ -76,7 +87,7 @@ def _near(distinct: DataFrame, docs: DataFrame, min_shared: int) -> DataFrame:
         texts.where(_line_keys()[0] == F.col("key_1")).dropDuplicates(["doc_id", "line_no"])
         .orderBy("doc_id", "line_no").withColumn("words", F.split("line", " "))
         .withColumn("line", F.monotonically_increasing_id()), "suspect_lines")
-    found = _earliest_neighbours(_variants(lines, min_shared))
+    found = _earliest_neighbours(tables.written(_variants(lines, min_shared), "line_variants"))
     other = lines.select(F.struct("doc_id", "line_no").alias("near_first"), F.col("line").alias("near_line"),
                          F.col("words").alias("near_words"))
     return (found.join(lines, "line").join(other, "near_line")
@@ -84,29 +95,49 @@ def _near(distinct: DataFrame, docs: DataFrame, min_shared: int) -> DataFrame:
             .groupBy(*LINE_KEY).agg(F.min("near_first").alias("near_first")))
 
 
+def _running(hashes: Column) -> Column:
+    """The combined hashes before every place of a list, and those of all of it last."""
+    none = F.array(F.lit(0).cast("long"))
+    return F.aggregate(hashes, none, lambda done, h: F.concat(done, F.array(F.element_at(done, -1).bitwiseXOR(h))))
+
+
 def _variants(lines: DataFrame, min_shared: int) -> DataFrame:
     """line, at, variant: a hash of each line without its word ``at``.
 
     With ``at`` -1 the hash is that of the whole line. A line's hash combines those
     of its words and their places, and behind a missing word places move up by one,
-    so running combinations give all variants in one pass. Variants of less than
+    so running combinations from either end give all variants in one pass. Variants of less than
     ``min_shared`` characters are left out: lines that share one have too little in common.
     """
+    long = F.size("words") > WORDS_AT_ONCE
+    placed = F.transform("words", lambda word, at: F.xxhash64(word, at))
+    moved = F.transform("words", lambda word, at: F.xxhash64(word, at - 1))
+    ahead, behind = _running(placed), F.reverse(_running(F.reverse(moved)))
+    # One longer than the list of words: behind the last word nothing is missing.
+    cut = F.zip_with(ahead, F.slice(behind, F.lit(2), F.size("words")),
+                     lambda a, b: a.bitwiseXOR(F.coalesce(b, F.lit(0))))
+    entries = (lines.where(~long)
+               .select("line", F.length(F.array_join("words", " ")).alias("width"), F.size("words").alias("n"),
+                       F.posexplode(F.arrays_zip(cut.alias("variant"), F.col("words").alias("word"))).alias("at", "entry"))
+               .where((F.col("at") == F.col("n")) | (F.col("width") - F.length("entry.word") >= min_shared))
+               .select("line", F.when(F.col("at") < F.col("n"), F.col("at")).otherwise(-1).alias("at"),
+                       F.col("entry.variant").alias("variant")))
+    return entries.union(_variants_of_long_lines(lines.where(long)))
+
+
+def _variants_of_long_lines(lines: DataFrame) -> DataFrame:
+    """The same hashes for lines of any length, whose variants are all long enough."""
     line = Window.partitionBy("line")
     before = line.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     through = line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    words = (lines.select("line", F.length(F.array_join("words", " ")).alias("width"), F.posexplode("words").alias("at", "word"))
-             .select("line", "at", (F.col("width") - F.length("word")).alias("shared"), F.xxhash64("word", "at").alias("placed"),
+    words = (lines.select("line", F.posexplode("words").alias("at", "word"))
+             .select("line", "at", F.xxhash64("word", "at").alias("placed"),
                      F.xxhash64("word", F.col("at") - 1).alias("moved")))
     ahead = F.coalesce(F.bit_xor("placed").over(before), F.lit(0))
     behind = F.bit_xor("moved").over(line).bitwiseXOR(F.bit_xor("moved").over(through))
-    cut = words.select("line", "at", "shared", ahead.bitwiseXOR(behind).alias("variant"),
-                       F.when(F.col("at") == 0, F.bit_xor("placed").over(line)).alias("whole"))
-    entries = F.array(F.struct("at", "variant"), F.struct(F.lit(-1).alias("at"), F.col("whole").alias("variant")))
-    return (cut.select("line", "shared", F.explode(F.when(F.col("at") == 0, entries)
-                                                   .otherwise(F.slice(entries, 1, 1))).alias("entry"))
-            .where((F.col("shared") >= min_shared) | (F.col("entry.at") < 0))
-            .select("line", "entry.at", "entry.variant"))
+    cut = words.select("line", "at", ahead.bitwiseXOR(behind).alias("variant"))
+    whole = words.groupBy("line").agg(F.bit_xor("placed").alias("variant"))
+    return cut.union(whole.select("line", F.lit(-1).alias("at"), "variant"))
 
 
 def _earliest_neighbours(variants: DataFrame) -> DataFrame:
@@ -171,12 +202,12 @@ def without_repeated_lines(docs: DataFrame, **settings: int) -> DataFrame:
     """
     cut = (repeated_lines(docs, **settings).groupBy("doc_id")
            .agg(F.collect_set("line_no").alias("_cut")).withColumnRenamed("doc_id", "_cut_id"))
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("_cut", i))
-    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(cut, docs["doc_id"] == cut["_cut_id"], "left").withColumn("text", text)
-    return (joined.where(F.col("_cut").isNull() | (F.trim("text") != ""))
-            .select(*docs.columns))
+    lines = docs.withColumn("text", F.split("text", "\n"))
+    joined = lines.join(cut, docs["doc_id"] == cut["_cut_id"], "left")
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("text") - 1), F.col("_cut"))
+    kept = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.transform(numbers, lambda i: F.get("text", i)))
+    return (joined.withColumn("text", F.array_join(kept, "\n"))
+            .where(F.col("_cut").isNull() | (F.trim("text") != "")).select(*docs.columns))
 
 
 def repeated_lines_job(spark: SparkSession, root: str) -> DataFrame:

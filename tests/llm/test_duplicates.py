@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -129,6 +130,23 @@ def test_short_lines_and_lines_without_blanks_repeat(spark):
         (2, 0, 0), (3, 0, 1), (4, 0, 1), (5, 0, 2), (7, 0, 0)}
 
 
+def test_long_lines_have_the_same_variants_by_either_way(spark, monkeypatch):
+    lines = spark.createDataFrame([(k, [f"w{k * i % 7}" for i in range(k)]) for k in range(1, 30)],
+                                  "line long, words array<string>")
+    at_once = {tuple(r) for r in line_dedup._variants(lines, 0).collect()}
+    monkeypatch.setattr(line_dedup, "WORDS_AT_ONCE", 0)
+    assert {tuple(r) for r in line_dedup._variants(lines, 0).collect()} == at_once
+    assert len(at_once) == sum(k + 1 for k in range(1, 30))
+
+
+def test_texts_of_very_many_repeated_lines(spark):
+    started = time.monotonic()
+    rows = [(1, "the same line again and again\n" * 200000 + "last")]
+    kept = line_dedup.without_repeated_lines(frame(spark, rows)).collect()
+    assert [r["text"] for r in kept] == ["the same line again and again\nlast"]
+    assert time.monotonic() - started < 120
+
+
 def test_texts_lose_repeated_lines_only(spark):
     line = "this line has more than five words"
     rows = [(1, f"{line}\nshort"), (2, f"own words\n\n{line}\nshort"), (3, line), (4, None), (5, "")]
