@@ -83,9 +83,10 @@ def _near(distinct: DataFrame, docs: DataFrame, min_shared: int) -> DataFrame:
                      F.trim(_folded(F.get("lines", F.col("w.of_line")))).alias("line")))
     # Two rows of one doc_id may differ in text; only the line that was hashed counts.
     # Sorted first, the lines get numbers in the order of their first places.
+    texts = tables.written(texts.where(_line_keys()[0] == F.col("key_1")).dropDuplicates(["doc_id", "line_no"]),
+                           "suspect_texts")
     lines = tables.written(
-        texts.where(_line_keys()[0] == F.col("key_1")).dropDuplicates(["doc_id", "line_no"])
-        .orderBy("doc_id", "line_no").withColumn("words", F.split("line", " "))
+        texts.orderBy("doc_id", "line_no").withColumn("words", F.split("line", " "))
         .withColumn("line", F.monotonically_increasing_id()), "suspect_lines")
     found = _earliest_neighbours(tables.written(_variants(lines, min_shared), "line_variants"))
     other = lines.select(F.struct("doc_id", "line_no").alias("near_first"), F.col("line").alias("near_line"),
@@ -177,9 +178,9 @@ def repeated_lines(docs: DataFrame, min_shared: int = 18) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     split = (docs.select("doc_id", F.posexplode(F.split(_folded(F.col("text")), "\n")).alias("line_no", "line"))
-             .select("doc_id", "line_no", F.trim("line").alias("line")).where("line != ''"))
-    words = F.split("line", " ")
-    halves = F.when(F.length("line") + 1 >= min_shared, _halves(words, F.size(words)))
+             .select("doc_id", "line_no", F.trim("line").alias("line")).where("line != ''")
+             .withColumn("words", F.split("line", " ")))
+    halves = F.when(F.length("line") + 1 >= min_shared, _halves(F.col("words"), F.size("words")))
     lines = tables.written(split.select("doc_id", "line_no", *_line_keys(), halves.alias("halves")), "lines")
     distinct = lines.groupBy(*LINE_KEY).agg(
         F.min(F.struct("doc_id", "line_no", "halves")).alias("head"), F.count(F.lit(1)).alias("n_lines"))
