@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialyflow import schemas
 from dialyflow.functions import expressions as X
 from dialyflow.operators import predictions as P
 from dialyflow.session import run_folder
