@@ -16,8 +16,8 @@ UNSPACED = r"[\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3001-\u30FF\u3400-\u9FFF\
 
 #: Any character after the alphabets of Europe, the Near East and India.
 BEYOND_ALPHABETS = r"[\u0E00-\x{10FFFF}]"
-#: Longer lines are taken apart word by word and not in one piece.
-WORDS_AT_ONCE = 1000
+#: From this many words on, lines are taken apart word by word and not in one piece.
+LONG_LINE = 300
 
 
 def _folded(text: Column) -> Column:
@@ -27,14 +27,25 @@ def _folded(text: Column) -> Column:
     have neither, which is quicker to find out than to replace nothing.
     """
     low = F.lower(text)
-    spaced = F.when(low.rlike(BEYOND_ALPHABETS), F.regexp_replace(low, UNSPACED, " $0 ")).otherwise(low)
+    # ASCII texts have as many bytes as characters, which takes no search.
+    beyond = (F.octet_length(low) > F.length(low)) & low.rlike(BEYOND_ALPHABETS)
+    spaced = F.when(beyond, F.regexp_replace(low, UNSPACED, " $0 ")).otherwise(low)
     folded = F.regexp_replace(spaced, r"[\x20\x09\x0B-\x0D\u3000]{2,}|[\x09\x0B-\x0D\u3000]", " ")
     uneven = reduce(Column.__or__, (text.contains(s) for s in ("  ", "\t", "\v", "\f", "\r")))
-    return F.when(uneven | low.rlike(BEYOND_ALPHABETS), folded).otherwise(low)
+    return F.when(uneven | beyond, folded).otherwise(low)
 
 
-def _halves(words: Column, n: Column) -> Column:
-    """Hashes of a line's halves: lines one word apart have at least one in common.
+def _cut(line: Column, n: Column) -> Column:
+    """``line`` before its ``n``-th blank or, with ``n`` below 0, behind the blank that is -``n``-th from its end."""
+    return F.call_function("substring_index", line, F.lit(" "), n)
+
+
+def _n_words(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
+def _halves(line: Column, n: Column) -> Column:
+    """Hashes of the halves of a line of ``n`` words: lines one word apart have at least one in common.
 
     The edit lies in the second half, so the first half is the same, or the other
     way round. An added word shifts the middle, so the halves of n - 1 words count
@@ -42,8 +53,7 @@ def _halves(words: Column, n: Column) -> Column:
     """
     def piece(side: str, length: Column) -> Column:
         length = F.greatest(F.lit(1), length)
-        start = F.lit(1) if side == "head" else n - length + 1
-        return F.xxhash64(F.lit(side), F.slice(words, start, length))
+        return F.xxhash64(F.lit(side), _cut(line, length if side == "head" else -length))
 
     half = F.floor(n / 2).cast("int")
     shifted = F.when(n % 2 == 1, piece("tail", half)).otherwise(piece("head", half - 1))
@@ -86,52 +96,45 @@ def _near(distinct: DataFrame, docs: DataFrame, min_shared: int) -> DataFrame:
     texts = tables.written(texts.where(_line_keys()[0] == F.col("key_1")).dropDuplicates(["doc_id", "line_no"]),
                            "suspect_texts")
     lines = tables.written(
-        texts.orderBy("doc_id", "line_no").withColumn("words", F.split("line", " "))
-        .withColumn("line", F.monotonically_increasing_id()), "suspect_lines")
+        texts.orderBy("doc_id", "line_no").withColumnRenamed("line", "content")
+        .withColumns({"line": F.monotonically_increasing_id(), "n": _n_words(F.col("content"))}), "suspect_lines")
     found = _earliest_neighbours(tables.written(_variants(lines, min_shared), "line_variants"))
     other = lines.select(F.struct("doc_id", "line_no").alias("near_first"), F.col("line").alias("near_line"),
-                         F.col("words").alias("near_words"))
+                         F.col("content").alias("near_content"))
     return (found.join(lines, "line").join(other, "near_line")
-            .where(within_one_word(F.col("words"), F.col("near_words")))
+            .where(within_one_word(F.split("content", " "), F.split("near_content", " ")))
             .groupBy(*LINE_KEY).agg(F.min("near_first").alias("near_first")))
 
 
-def _running(hashes: Column) -> Column:
-    """The combined hashes before every place of a list, and those of all of it last."""
-    none = F.array(F.lit(0).cast("long"))
-    return F.aggregate(hashes, none, lambda done, h: F.concat(done, F.array(F.element_at(done, -1).bitwiseXOR(h))))
-
-
 def _variants(lines: DataFrame, min_shared: int) -> DataFrame:
     """line, at, variant: a hash of each line without its word ``at``.
 
-    With ``at`` -1 the hash is that of the whole line. A line's hash combines those
-    of its words and their places, and behind a missing word places move up by one,
-    so running combinations from either end give all variants in one pass. Variants of less than
-    ``min_shared`` characters are left out: lines that share one have too little in common.
+    With ``at`` -1 the hash is that of the whole line. Variants of less than ``min_shared``
+    characters, with a blank behind each word, are left out: lines that share one have too
+    little in common. Lines of ``LONG_LINE`` words get both kinds of hashes, so that they
+    meet those with a word less and those with a word more.
     """
-    long = F.size("words") > WORDS_AT_ONCE
-    placed = F.transform("words", lambda word, at: F.xxhash64(word, at))
-    moved = F.transform("words", lambda word, at: F.xxhash64(word, at - 1))
-    ahead, behind = _running(placed), F.reverse(_running(F.reverse(moved)))
-    # One longer than the list of words: behind the last word nothing is missing.
-    cut = F.zip_with(ahead, F.slice(behind, F.lit(2), F.size("words")),
-                     lambda a, b: a.bitwiseXOR(F.coalesce(b, F.lit(0))))
-    entries = (lines.where(~long)
-               .select("line", F.length(F.array_join("words", " ")).alias("width"), F.size("words").alias("n"),
-                       F.posexplode(F.arrays_zip(cut.alias("variant"), F.col("words").alias("word"))).alias("at", "entry"))
-               .where((F.col("at") == F.col("n")) | (F.col("width") - F.length("entry.word") >= min_shared))
-               .select("line", F.when(F.col("at") < F.col("n"), F.col("at")).otherwise(-1).alias("at"),
-                       F.col("entry.variant").alias("variant")))
-    return entries.union(_variants_of_long_lines(lines.where(long)))
+    ended = F.concat("content", F.lit(" "))
+    # Of the whole line, all is behind the word that is missing.
+    ahead = F.when(F.col("at") > 0, F.concat(_cut(ended, F.col("at")), F.lit(" "))).otherwise("")
+    rest = F.concat(ahead, _cut(ended, F.col("at") - F.col("n")))
+    short = (lines.where(F.col("n") <= LONG_LINE)
+             .select("line", "content", "n", F.explode(F.sequence(F.lit(-1), F.col("n") - 1)).alias("at"))
+             .select("line", "at", rest.alias("rest")).where((F.col("at") < 0) | (F.length("rest") >= min_shared))
+             .select("line", "at", F.xxhash64("rest").alias("variant")))
+    return short.union(_variants_of_long_lines(lines.where(F.col("n") >= LONG_LINE)))
 
 
 def _variants_of_long_lines(lines: DataFrame) -> DataFrame:
-    """The same hashes for lines of any length, whose variants are all long enough."""
+    """Such hashes for lines of any length, whose variants are all long enough.
+
+    A line's hash combines those of its words and their places, and behind a missing word
+    places move up by one, so running combinations from either end give all variants in one pass.
+    """
     line = Window.partitionBy("line")
     before = line.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     through = line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    words = (lines.select("line", F.posexplode("words").alias("at", "word"))
+    words = (lines.select("line", F.posexplode(F.split("content", " ")).alias("at", "word"))
              .select("line", "at", F.xxhash64("word", "at").alias("placed"),
                      F.xxhash64("word", F.col("at") - 1).alias("moved")))
     ahead = F.coalesce(F.bit_xor("placed").over(before), F.lit(0))
@@ -179,8 +182,8 @@ def repeated_lines(docs: DataFrame, min_shared: int = 18) -> DataFrame:
     docs = docs.select("doc_id", "text")
     split = (docs.select("doc_id", F.posexplode(F.split(_folded(F.col("text")), "\n")).alias("line_no", "line"))
              .select("doc_id", "line_no", F.trim("line").alias("line")).where("line != ''")
-             .withColumn("words", F.split("line", " ")))
-    halves = F.when(F.length("line") + 1 >= min_shared, _halves(F.col("words"), F.size("words")))
+             .withColumn("n", _n_words(F.col("line"))))
+    halves = F.when(F.length("line") + 1 >= min_shared, _halves(F.col("line"), F.col("n")))
     lines = tables.written(split.select("doc_id", "line_no", *_line_keys(), halves.alias("halves")), "lines")
     distinct = lines.groupBy(*LINE_KEY).agg(
         F.min(F.struct("doc_id", "line_no", "halves")).alias("head"), F.count(F.lit(1)).alias("n_lines"))

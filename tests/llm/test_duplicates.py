@@ -5,6 +5,7 @@ import random
 import re
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from dialyflow.llm import exact_dedup, graph, line_dedup, near_duplicates
@@ -92,7 +93,9 @@ def shared_width(a, b):
     return sum(len(word) + 1 for word in same)
 
 
-def test_repeated_lines_equal_brute_force(spark):
+@pytest.mark.parametrize("long_line", [300, 10])
+def test_repeated_lines_equal_brute_force(spark, monkeypatch, long_line):
+    monkeypatch.setattr(line_dedup, "LONG_LINE", long_line)
     chance = random.Random(3)
     bases = [[chance.choice("abcdefgh") for _ in range(chance.randint(4, 13))] for _ in range(20)]
     lines = []
@@ -130,13 +133,20 @@ def test_short_lines_and_lines_without_blanks_repeat(spark):
         (2, 0, 0), (3, 0, 1), (4, 0, 1), (5, 0, 2), (7, 0, 0)}
 
 
-def test_long_lines_have_the_same_variants_by_either_way(spark, monkeypatch):
-    lines = spark.createDataFrame([(k, [f"w{k * i % 7}" for i in range(k)]) for k in range(1, 30)],
-                                  "line long, words array<string>")
-    at_once = {tuple(r) for r in line_dedup._variants(lines, 0).collect()}
-    monkeypatch.setattr(line_dedup, "WORDS_AT_ONCE", 0)
-    assert {tuple(r) for r in line_dedup._variants(lines, 0).collect()} == at_once
-    assert len(at_once) == sum(k + 1 for k in range(1, 30))
+def test_long_lines_share_the_same_variants_by_either_way(spark, monkeypatch):
+    lines = spark.createDataFrame([(k, " ".join(f"w{k * i % 7}" for i in range(k)), k) for k in range(1, 30)],
+                                  "line long, content string, n int")
+
+    def sharing():
+        groups = {}
+        for line, at, variant in line_dedup._variants(lines, 0).collect():
+            groups.setdefault(variant, set()).add((line, at))
+        return {frozenset(group) for group in groups.values()}
+
+    in_one_piece = sharing()
+    assert sum(map(len, in_one_piece)) == sum(k + 1 for k in range(1, 30))
+    monkeypatch.setattr(line_dedup, "LONG_LINE", 0)
+    assert sharing() == in_one_piece
 
 
 def test_texts_of_very_many_repeated_lines(spark):
