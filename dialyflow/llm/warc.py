@@ -15,9 +15,12 @@ from dialyflow.session import run_folder
 LINE = "\r\n"
 VERSION = "WARC/1.1"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD = ("record_id string, record_type string, concurrent_to string, refers_to string, target_uri string, "
+RECORD = ("record_id string, record_type string, concurrent_to array<string>, refers_to string, target_uri string, "
           "payload_digest string, payload binary")
-RECORDS_AT_ONCE = 200
+BATCH = pa.schema({"record_id": pa.string(), "record_type": pa.string(), "concurrent_to": pa.list_(pa.string()),
+                   "refers_to": pa.string(), "target_uri": pa.string(), "payload_digest": pa.string(),
+                   "payload": pa.binary()})
+BYTES_AT_ONCE = 4 << 20
 
 
 def _record_id(kind: str, page_id: Column) -> Column:
@@ -81,15 +84,17 @@ def _records(content: pa.Buffer) -> Iterator[dict[str, str | bytes]]:
                 continue
             if not line.startswith(b"WARC/"):
                 raise ValueError(f"a record should begin here: {line[:80]!r}")
-            fields = {}
+            fields, concurrent = {}, []
             while (line := file.readline()).strip():
                 name, _, value = line.decode().partition(":")
                 fields[name.lower()] = value.strip()
+                if name.lower() == "warc-concurrent-to":
+                    concurrent.append(value.strip())
             block = file.read(int(fields["content-length"]))
             if fields.get("content-type", "").startswith("application/http"):
                 block = block.partition(b"\r\n\r\n")[2]
             yield {"record_id": fields["warc-record-id"], "record_type": fields["warc-type"],
-                   "concurrent_to": fields.get("warc-concurrent-to"), "refers_to": fields.get("warc-refers-to"),
+                   "concurrent_to": concurrent, "refers_to": fields.get("warc-refers-to"),
                    "target_uri": fields.get("warc-target-uri"), "payload_digest": fields.get("warc-payload-digest"),
                    "payload": block}
 
@@ -99,49 +104,68 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     The payload is what follows the HTTP head, or the whole block of other records.
     """
-    schema = pa.schema([(field.split()[0], pa.binary() if field.endswith("binary") else pa.string())
-                        for field in RECORD.split(", ")])
-
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
-                rows = []
+                rows, size = [], 0
                 for record in _records(content.as_buffer()):
                     rows.append(record)
-                    if len(rows) == RECORDS_AT_ONCE:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows = []
-                yield pa.RecordBatch.from_pylist(rows, schema)
+                    size += 1000 + len(record["payload"])
+                    if size > BYTES_AT_ONCE:
+                        yield pa.RecordBatch.from_pylist(rows, BATCH)
+                        rows, size = [], 0
+                yield pa.RecordBatch.from_pylist(rows, BATCH)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, RECORD)
 
 
-PARTS = ("capture", "request", "metadata")
+#: The columns of a capture, with the types of records that they hold.
+PARTS = {"capture": ("response", "revisit", "resource"), "requests": ("request",), "metadata": ("metadata",)}
 
 
-def captures(records: DataFrame, with_payload: tuple[str, ...] = PARTS) -> DataFrame:
-    """One nested row per capture: capture_id, capture, request, metadata.
+def _capture_ids(records: DataFrame) -> DataFrame:
+    """record_id, capture_id: the record that each one belongs to, at most two links away.
 
-    Records belong together through WARC-Concurrent-To: requests and metadata name
-    the response or revisit they were made with. A part that is missing is NULL, and
-    of a record stored twice one copy counts. Payloads of parts outside
-    ``with_payload`` are NULL and aren't moved; their length and SHA-1 stay.
+    That is a capture where there is one, else a request, and of several the one with the smallest id.
+    """
+    rank = F.when(F.col("record_type").isin(*PARTS["capture"]), 0).when(F.col("record_type") == "request", 1).otherwise(2)
+    heads = records.select("record_id", F.struct(rank.alias("rank"), "record_id").alias("head")).distinct()
+    named = records.select("record_id", F.explode("concurrent_to").alias("other"))
+    links = named.union(named.select("other", "record_id")).distinct()
+    for _ in range(2):
+        near = links.join(heads.withColumnRenamed("record_id", "other"), "other").select("record_id", "head")
+        heads = heads.union(near).groupBy("record_id").agg(F.min("head").alias("head"))
+    return heads.select("record_id", F.col("head.record_id").alias("capture_id"))
+
+
+def captures(records: DataFrame, with_payload: tuple[str, ...] = tuple(PARTS)) -> DataFrame:
+    """One nested row per capture: capture_id, capture, requests, metadata.
+
+    A capture is a response, revisit or resource record. Requests and metadata records
+    belong to it through WARC-Concurrent-To, whichever of them names the other, also by way
+    of one record between them. Those without a capture form a row in which it is NULL.
+    Records of other types are left out, and of a record stored twice one copy counts. An
+    empty table gives no rows.
+
+    Payloads of parts outside ``with_payload`` are NULL and aren't moved; their length and
+    SHA-1 stay. ``records`` is read twice, so that payloads of captures move only once.
     """
-    parts = {"capture": F.col("record_type").isin("response", "revisit"),
-             "request": F.col("record_type") == "request", "metadata": F.col("record_type") == "metadata"}
-    columns = {"record_id": F.col("record_id"), "record_type": F.col("record_type"), "refers_to": F.col("refers_to"),
-               "target_uri": F.col("target_uri"), "payload_digest": F.col("payload_digest"),
-               "payload": F.col("payload"), "payload_bytes": F.octet_length("payload").cast("long"),
-               "payload_sha1": F.sha1("payload")}
-    rows = records.select(
-        F.coalesce("concurrent_to", "record_id").alias("capture_id"),
-        *(F.when(own & F.lit(name != "payload" or part in with_payload), value).alias(f"{part}_{name}")
-          for part, own in parts.items() for name, value in columns.items()))
-    grouped = rows.groupBy("capture_id").agg(
-        *(F.max(c).alias(c) for c in rows.columns if c != "capture_id"))
-    return grouped.select("capture_id", *(
-        F.when(F.col(f"{part}_record_id").isNotNull(),
-               F.struct(*(F.col(f"{part}_{name}").alias(name) for name in columns))).alias(part) for part in parts))
+    captured = F.col("record_type").isin(*PARTS["capture"])
+    moved = F.col("record_type").isin(*(kind for part in with_payload for kind in PARTS[part]))
+    record = F.struct("record_id", "record_type", "refers_to", "target_uri", "payload_digest",
+                      F.when(moved, F.col("payload")).alias("payload"),
+                      F.octet_length("payload").cast("long").alias("payload_bytes"),
+                      F.sha1("payload").alias("payload_sha1")).alias("record")
+    known = records.where(F.col("record_type").isin(*(kind for kinds in PARTS.values() for kind in kinds)))
+    light = tables.written(known.withColumn("payload", F.when(~captured, F.col("payload"))), "light_records")
+    others = (light.where(~captured).select("record_id", record).groupBy("record_id").agg(F.max("record").alias("record"))
+              .join(_capture_ids(light), "record_id").select("capture_id", "record"))
+    kind = F.col("record.record_type")
+    return (known.where(captured).select(F.col("record_id").alias("capture_id"), record).union(others)
+            .groupBy("capture_id").agg(
+                F.max(F.when(kind.isin(*PARTS["capture"]), F.col("record"))).alias("capture"),
+                *(F.sort_array(F.collect_list(F.when(kind.isin(*PARTS[part]), F.col("record")))).alias(part)
+                  for part in ("requests", "metadata"))))
 
 
 def archive_job(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +174,7 @@ def archive_job(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_folder(spark, 'archives')}/warc"
     write_archives(tables.read(spark, root, "pages"), path, date="2024-01-01T00:00:00Z")
     rows = captures(read_archives(spark, path), with_payload=("metadata",)).select(
-        "capture_id", F.regexp_extract(F.col("metadata.payload").cast("string"), r"page-id: (\S+)", 1)
+        "capture_id", F.regexp_extract(F.get("metadata", F.lit(0))["payload"].cast("string"), r"page-id: (\S+)", 1)
         .cast("long").alias("page_id"),
         F.col("capture.record_type").alias("record_type"), F.col("capture.refers_to").alias("source"),
         F.col("capture.payload_bytes").alias("own_bytes"), F.col("capture.payload_sha1").alias("own_digest"))

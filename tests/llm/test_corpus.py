@@ -1,5 +1,6 @@
 """Language, tokens, toxicity, licenses, mixing, vectors, archives and the pipeline."""
 
+import gzip
 import hashlib
 import math
 import os
@@ -211,8 +212,8 @@ def test_archives_return_what_was_written(spark, tmp_path):
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path, "2024-01-01T00:00:00Z")
     found = {}
     for r in warc.captures(warc.read_archives(spark, path)).collect():
-        found[int(bytes(r["metadata"]["payload"]).split()[1])] = r["capture"]
-        assert r["request"]["record_type"] == "request"
+        assert [part["record_type"] for part in r["requests"] + r["metadata"]] == ["request", "metadata"]
+        found[int(bytes(r["metadata"][0]["payload"]).split()[1])] = r["capture"]
     assert {k: c["record_type"] for k, c in found.items()} == {**dict.fromkeys(pages, "response"), 1: "revisit"}
     assert found[1]["refers_to"] == found[2]["record_id"]
     for k in (2, 3, 4, 5, 6):
@@ -220,6 +221,49 @@ def test_archives_return_what_was_written(spark, tmp_path):
         assert bytes(found[k]["payload"]) == body and found[k]["payload_digest"] == f"sha1:{hashlib.sha1(body).hexdigest()}"
 
 
+def test_captures_of_archives_written_elsewhere(spark, tmp_path):
+    # Archives made up for the test: whichever record names which, a capture is one row.
+    links = {"response 1": ["request 1"], "request 1": [], "metadata 1": ["response 1"],
+             "response 2": ["request 2", "metadata 2"], "request 2": [], "metadata 2": [],
+             "response 3": [], "request 3": ["response 3"], "metadata 3": ["request 3"], "metadata 3b": ["response 3"],
+             "request 4": ["response 4"], "metadata 4": ["response 4"], "resource 5": [], "warcinfo 6": []}
+    folder = tmp_path / "archives"
+    folder.mkdir()
+    for copy in range(2):
+        with gzip.open(folder / f"{copy}.warc.gz", "wb") as file:
+            for name, others in links.items():
+                block = f"{name} {copy}".encode()
+                named = "".join(f"WARC-Concurrent-To: {other}\r\n" for other in others)
+                file.write(f"WARC/1.0\r\nWARC-Type: {name.split()[0]}\r\nWARC-Record-ID: {name}\r\n{named}"
+                           f"Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+    records = warc.read_archives(spark, str(folder))
+    found = set()
+    for r in warc.captures(records).collect():
+        parts = [r["capture"]] * (r["capture"] is not None) + r["requests"] + r["metadata"]
+        assert all(bytes(part["payload"]).decode().startswith(part["record_id"]) for part in parts)
+        assert all(part["payload_sha1"] == hashlib.sha1(part["payload"]).hexdigest() for part in parts)
+        found.add(tuple(part["record_id"] for part in parts))
+    assert found == {("response 1", "request 1", "metadata 1"), ("response 2", "request 2", "metadata 2"),
+                     ("response 3", "request 3", "metadata 3", "metadata 3b"), ("request 4", "metadata 4"), ("resource 5",)}
+    assert warc.captures(records.where("false")).count() == 0
+
+
+def test_archived_pages_equal_plain_python(spark, tmp_path):
+    chance = random.Random(5)
+    bodies = ["a" * 999, "b" * 1000, "é" * 500, "c" * 70000, "", None, "\r\n\r\n" * 300]
+    pages = {k: chance.choice(bodies) for k in range(60)}
+    rows = [(k, f"http://x/{k}" if k % 7 else None, html) for k, html in pages.items()]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    expected = set()
+    for k, html in pages.items():
+        body = (html or "").encode()
+        last = max(other for other, text in pages.items() if (text or "") == (html or ""))
+        again = len(body) >= 1000 and last != k
+        expected.add((k, len(body), hashlib.sha1(body).hexdigest(), "revisit" if again else "response", last if again else None))
+    got = warc.archive_job(spark, str(tmp_path)).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     docs = tables.read(spark, root, "documents")
