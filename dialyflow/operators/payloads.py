@@ -151,63 +151,13 @@ def _number_bodies(bodies: DataFrame) -> DataFrame:
 
 def pack_values(df: DataFrame, value: Column, key: str, batch_size: int = DEFAULT_BATCH_SIZE
                 ) -> DataFrame:
-    """Pack single values into JSON array bodies of 1 to ``batch_size`` values.
+    """Pack single values into JSON array bodies of 1 to ``batch_size`` values; NULL is written as null.
 
-    Rows are hash-partitioned on ``key`` and sorted inside each partition, so the
-    split is the same on every task retry; each body is cut from one partition.
+    Rows are hash-partitioned on ``key``; a body may hold some values of a key and the next one the others.
     """
-    ordered = (df.select(F.col(key).alias("__k"), value.alias("__v"))
-               .repartition("__k").sortWithinPartitions("__k"))
-    rid = F.monotonically_increasing_id()
-    tagged = ordered.select(
-        (rid / F.lit(1 << 33)).cast("long").cast("int").alias("pid"),
-        ((rid % F.lit(1 << 33)) / batch_size).cast("long").cast("int").alias("chunk"),
-        "__v")
-    bodies = tagged.groupBy("pid", "chunk").agg(
-        F.count(F.lit(1)).cast("int").alias("n_rows"),
-        F.to_json(F.collect_list("__v")).alias("body"))
-    return _number_bodies(bodies).select("batch_no", "n_rows", "body")
-
-
-def _greedy_groups(batches: Iterator[pd.DataFrame], batch_size: int) -> Iterator[pd.DataFrame]:
-    """Assign consecutive key groups of one sorted partition to bodies of at most
-    ``batch_size`` records; a group larger than that gets a body of its own.
-
-    The last group of an Arrow batch may continue in the next batch, so its rows
-    are carried over until the key changes.
-    """
-    body, filled = 0, 0
-    carry: pd.DataFrame | None = None
-    for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if pdf.empty:
-            continue
-        keys = pdf["__k"].fillna("\x00").to_numpy()
-        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        # Hold back the last group: its key may go on in the next batch.
-        carry = pdf.iloc[starts[-1]:]
-        done = pdf.iloc[:starts[-1]]
-        if done.empty:
-            continue
-        sizes = np.diff(np.append(starts, len(keys)))[:-1]
-        chunk = np.empty(len(done), dtype=np.int32)
-        pos = 0
-        for n in sizes:
-            if filled > 0 and filled + n > batch_size:
-                body, filled = body + 1, 0
-            filled += n
-            chunk[pos:pos + n] = body
-            pos += n
-        yield pd.DataFrame({"pid": done["pid"].to_numpy(), "chunk": chunk,
-                            "__v": done["__v"].to_numpy()})
-    if carry is not None and not carry.empty:
-        n = len(carry)
-        if filled > 0 and filled + n > batch_size:
-            body += 1
-        yield pd.DataFrame({"pid": carry["pid"].to_numpy(),
-                            "chunk": np.full(n, body, dtype=np.int32),
-                            "__v": carry["__v"].to_numpy()})
+    listed = F.to_json(F.array(value))
+    rows = df.select(F.col(key).alias("__k"), F.substring(listed, F.lit(2), F.length(listed) - 2).alias("__v"))
+    return _pack(rows, batch_size, whole_keys=False)
 
 
 def pack_records(df: DataFrame, record: Column, key: str,
@@ -215,15 +165,55 @@ def pack_records(df: DataFrame, record: Column, key: str,
     """Pack JSON records into array bodies, never splitting one key's records.
 
     A body holds at most ``batch_size`` records unless one key alone has more.
-    Records are hash-partitioned and sorted on the key, then each partition is
-    packed greedily in one pass that buffers a single key's records at a time.
+    Records without a key have nothing in common, so each goes wherever there is room.
     """
-    ordered = (df.select(F.col(key).alias("__k"), record.alias("__v"))
-               .repartition("__k").sortWithinPartitions("__k", "__v")
+    return _pack(df.select(F.col(key).alias("__k"), record.alias("__v")), batch_size, whole_keys=True)
+
+
+def _pack(rows: DataFrame, batch_size: int, whole_keys: bool) -> DataFrame:
+    """The only shuffle brings the rows of a key together; each partition then writes its bodies in one pass."""
+    keyless = F.when(F.col("__k").isNull(), F.xxhash64("__v"))
+    ordered = (rows.repartition("__k", keyless).sortWithinPartitions("__k", "__v")
                .withColumn("pid", F.spark_partition_id()))
-    packed = ordered.mapInPandas(
-        lambda it: _greedy_groups(it, batch_size), "pid int, chunk int, __v string")
-    bodies = packed.groupBy("pid", "chunk").agg(
-        F.count(F.lit(1)).cast("int").alias("n_rows"),
-        F.concat(F.lit("["), F.array_join(F.collect_list("__v"), ","), F.lit("]")).alias("body"))
+    bodies = ordered.mapInPandas(lambda batches: _bodies(batches, batch_size, whole_keys),
+                                 "pid int, chunk int, n_rows int, body string")
     return _number_bodies(bodies).select("batch_no", "n_rows", "body")
+
+
+def _bodies(batches: Iterator[pd.DataFrame], batch_size: int, whole_keys: bool) -> Iterator[pd.DataFrame]:
+    """The bodies of one partition sorted by key, numbered from 0.
+
+    Holds one body and the records of one key at a time. The last key of a batch may go
+    on in the next one, so its records wait until another key follows.
+    """
+    body: list[str] = []
+    unit: list[str] = []
+    pid, chunk, last = 0, 0, None
+
+    def full(more: int) -> list[tuple[int, int, int, str]]:
+        """The body as a row, if ``more`` records don't fit in."""
+        nonlocal body, chunk
+        if not body or len(body) + more <= batch_size:
+            return []
+        row = (pid, chunk, len(body), f"[{','.join(body)}]")
+        body, chunk = [], chunk + 1
+        return [row]
+
+    for rows in batches:
+        if rows.empty:
+            continue
+        pid, done = int(rows["pid"].iloc[0]), []
+        keys, values = rows["__k"].to_numpy(object), rows["__v"].tolist()
+        alone = pd.isna(keys) | (not whole_keys)
+        starts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]) | alone[1:])))
+        for start, end in zip(starts, [*starts[1:], len(keys)]):
+            if alone[start] or keys[start] != last:
+                done += full(len(unit))
+                body += unit
+                unit = []
+            unit += values[start:end]
+            last = keys[start]
+        yield pd.DataFrame(done, columns=["pid", "chunk", "n_rows", "body"])
+    done = full(len(unit))
+    body += unit
+    yield pd.DataFrame(done + full(batch_size + 1), columns=["pid", "chunk", "n_rows", "body"])

@@ -3,8 +3,11 @@ import json
 import os
 from collections import Counter
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from dialyflow.operators import payloads
 from dialyflow.operators.payloads import STATIC_SPEC
 from dialyflow.plans import delivery as D
 from dialyflow.plans import static as S
@@ -57,6 +60,30 @@ def test_telemetry_batches_keep_patients_whole(spark, sf001, size):
     assert len({b.batch_no for b in bodies}) == len(bodies)
 
 
+def test_records_without_a_key_are_spread(spark):
+    rows = [(None, f"{k}") for k in range(95)] + [("a", "1000")] * 30 + [("b", "2000")] * 4 + [(None, "7")] * 20
+    df = spark.createDataFrame(rows, "k string, v string")
+    bodies = [(b.n_rows, json.loads(b.body)) for b in payloads.pack_records(df, F.col("v"), "k", 10).collect()]
+    assert Counter(v for _, items in bodies for v in items) == Counter(int(v) for _, v in rows)
+    assert all(n == len(items) and (n <= 10 or set(items) == {1000}) for n, items in bodies)
+    assert [sum(key in items for _, items in bodies) for key in (1000, 2000)] == [1, 1]
+
+
+@pytest.mark.parametrize("rows_at_once", [1, 3, 100])
+def test_bodies_are_the_same_however_rows_arrive(rows_at_once):
+    keys = [None, None, "a", "a", "a", "b", "c", "c", "c", "c", "c", "d"]
+    rows = pd.DataFrame({"__k": keys, "__v": [str(k) for k in range(12)], "pid": 3})
+    batches = [rows[k:k + rows_at_once] for k in range(0, 12, rows_at_once)]
+
+    def packed(whole_keys):
+        return [(r.pid, r.chunk, r.n_rows, json.loads(r.body)) for part in payloads._bodies(iter(batches), 4, whole_keys)
+                for r in part.itertuples()]
+
+    assert packed(True) == [(3, 0, 2, [0, 1]), (3, 1, 4, [2, 3, 4, 5]), (3, 2, 5, [6, 7, 8, 9, 10]), (3, 3, 1, [11])]
+    assert packed(False) == [(3, k, 4, list(range(4 * k, 4 * k + 4))) for k in range(3)]
+    assert not [r for part in payloads._bodies(iter([]), 4, True) for r in part.itertuples()]
+
+
 def test_local_model_reply_flattens(spark, sf001):
     out = D.score_cohort_job(spark, sf001, LocalRiskModel())
     ids = D.cohort_ids_job(spark, sf001).distinct().count()
