@@ -17,22 +17,24 @@ UNSPACED = r"[\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3001-\u30FF\u3400-\u9FFF\
 #: Any character after the alphabets of Europe, the Near East and India.
 BEYOND_ALPHABETS = r"[\u0E00-\x{10FFFF}]"
 #: From this many words on, lines are taken apart word by word and not in one piece.
-LONG_LINE = 300
+LONG_LINE = 1000
 
 
-def _folded(text: Column) -> Column:
-    """``text`` in lower case, white space within its lines folded to single blanks.
+def _folded(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with column ``name`` in lower case, white space within its lines folded to single blanks.
 
     Characters of scripts written without blanks become words of their own. Most texts
-    have neither, which is quicker to find out than to replace nothing.
+    have neither, which is quicker to find out than to replace nothing. Each step is a
+    column of its own, so that it is computed once.
     """
-    low = F.lower(text)
+    text = F.col(name)
     # ASCII texts have as many bytes as characters, which takes no search.
-    beyond = (F.octet_length(low) > F.length(low)) & low.rlike(BEYOND_ALPHABETS)
-    spaced = F.when(beyond, F.regexp_replace(low, UNSPACED, " $0 ")).otherwise(low)
-    folded = F.regexp_replace(spaced, r"[\x20\x09\x0B-\x0D\u3000]{2,}|[\x09\x0B-\x0D\u3000]", " ")
+    beyond = (F.octet_length(text) > F.length(text)) & text.rlike(BEYOND_ALPHABETS)
     uneven = reduce(Column.__or__, (text.contains(s) for s in ("  ", "\t", "\v", "\f", "\r")))
-    return F.when(uneven | beyond, folded).otherwise(low)
+    spaced = F.when(F.col("beyond"), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    folded = F.regexp_replace(spaced, r"[\x20\x09\x0B-\x0D\u3000]{2,}|[\x09\x0B-\x0D\u3000]", " ")
+    return (rows.withColumn(name, F.lower(text)).withColumn("beyond", beyond)
+            .withColumn(name, F.when(F.col("beyond") | uneven, folded).otherwise(text)).drop("beyond"))
 
 
 def _cut(line: Column, n: Column) -> Column:
@@ -90,11 +92,11 @@ def _near(distinct: DataFrame, docs: DataFrame, min_shared: int) -> DataFrame:
              .select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
              .select("doc_id", F.col("w.of_line").alias("line_no"), F.col("w.key_1").alias("key_1"),
                      F.col("w.key_2").alias("key_2"),
-                     F.trim(_folded(F.get("lines", F.col("w.of_line")))).alias("line")))
+                     F.get("lines", F.col("w.of_line")).alias("line")))
+    texts = tables.written(_folded(texts, "line").withColumn("line", F.trim("line")), "suspect_texts")
     # Two rows of one doc_id may differ in text; only the line that was hashed counts.
+    texts = texts.where(_line_keys()[0] == F.col("key_1")).dropDuplicates(["doc_id", "line_no"])
     # Sorted first, the lines get numbers in the order of their first places.
-    texts = tables.written(texts.where(_line_keys()[0] == F.col("key_1")).dropDuplicates(["doc_id", "line_no"]),
-                           "suspect_texts")
     lines = tables.written(
         texts.orderBy("doc_id", "line_no").withColumnRenamed("line", "content")
         .withColumns({"line": F.monotonically_increasing_id(), "n": _n_words(F.col("content"))}), "suspect_lines")
@@ -180,7 +182,7 @@ def repeated_lines(docs: DataFrame, min_shared: int = 18) -> DataFrame:
     same doc_id and text, neither repeats the other. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    split = (docs.select("doc_id", F.posexplode(F.split(_folded(F.col("text")), "\n")).alias("line_no", "line"))
+    split = (_folded(docs, "text").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
              .select("doc_id", "line_no", F.trim("line").alias("line")).where("line != ''")
              .withColumn("n", _n_words(F.col("line"))))
     halves = F.when(F.length("line") + 1 >= min_shared, _halves(F.col("line"), F.col("n")))
