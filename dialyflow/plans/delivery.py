@@ -24,7 +24,7 @@ from dialyflow.plans import static as S
 from dialyflow.plans import telemetry as T
 from dialyflow.session import checkpoint_root, run_folder
 from dialyflow.sources import sinks
-from dialyflow.sources.service import answered, post_bodies, with_request_ids
+from dialyflow.sources.service import answered, post_bodies, small_batches, with_request_ids
 from dialyflow.sources.tables import Tables, read_table
 
 DEFAULT_ZONE = "UTC"
@@ -83,7 +83,8 @@ def send(bodies: DataFrame, transport, run: str) -> DataFrame:
     """Post every body once; the outcomes are checkpointed so they are final.
     ``run`` names the job and its day and enters the request ids."""
     checkpoint_root(bodies.sparkSession)
-    return post_bodies(bodies, transport, run).checkpoint()
+    with small_batches(bodies.sparkSession):
+        return post_bodies(bodies, transport, run).checkpoint()
 
 
 def replies_of(outcomes: DataFrame, job: str, run_date: dt.date | str,

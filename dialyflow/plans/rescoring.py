@@ -12,7 +12,7 @@ from dialyflow.plans import delivery as D
 from dialyflow.plans import static as S
 from dialyflow.plans import telemetry as T
 from dialyflow.session import checkpoint_root, run_folder
-from dialyflow.sources.service import post_requests
+from dialyflow.sources.service import post_requests, small_batches
 from dialyflow.sources.tables import Tables
 
 # About as many bodies are packed in one group; a day with more rows has more groups.
@@ -79,5 +79,6 @@ def rescoring_requests_job(spark: SparkSession, root: str, transport, batch_size
         cohort_items(Tables(spark, root).sessions))
     sent = requests(items, batch_size).checkpoint()
     outcomes = outcomes or f"{run_folder(spark, 'rescoring_requests')}/outcomes"
-    post_requests(sent, transport).write.mode("append").parquet(outcomes)
+    with small_batches(spark):
+        post_requests(sent, transport).write.mode("append").parquet(outcomes)
     return sent

@@ -16,15 +16,17 @@ import urllib.error
 import urllib.request
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialyflow.sources.tables import read_or_empty
 
 PATIENCE = 3
+BATCH_BYTES = "8m"
 UNSENT = "not sent: the service doesn't answer"
 OUTCOME = "n_rows int, ok boolean, status int, error string, response string"
 
@@ -48,6 +50,21 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", "replace")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Requests sent by actions inside reach Python about ``BATCH_BYTES`` at a time.
+
+    Bodies are long, and a task holds a batch of them several times over, along with the replies.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _post_all(batches: Iterator[pd.DataFrame], transport, keys: list[str], patience: int) -> Iterator[pd.DataFrame]:
     silent = 0
     for pdf in batches:
@@ -87,6 +104,7 @@ def post(requests: DataFrame, transport, keys: tuple[str, ...], patience: int =
     A task that gets no answer ``patience`` times in a row takes the service for dead:
     it records its other requests as not sent, without waiting for each. At most
     ``parallel`` calls run at a time, by default as many as there are task slots.
+    Run the action that sends them under ``small_batches``.
     """
     if parallel:
         requests = requests.coalesce(parallel)
@@ -126,7 +144,8 @@ def answered(requests: DataFrame, transport, ledger: str, at_once: int = 10_000,
     for k in range(portions):
         own = missing.where(F.pmod(F.xxhash64("request_id"), F.lit(portions)) == k)
         part = f"{ledger}/portion={uuid.uuid4().hex}"
-        post(own, transport, keys, patience, parallel).write.parquet(part)
+        with small_batches(spark):
+            post(own, transport, keys, patience, parallel).write.parquet(part)
         sent.append(spark.read.schema(schema).parquet(part))
         if sent[-1].where("status IS NOT NULL").isEmpty() and not sent[-1].isEmpty():
             patience = 0

@@ -300,3 +300,17 @@ def test_a_resumed_run_stores_nothing_twice(spark, sf001, tmp_path):
     assert spark.read.parquet(table).count() == first
     D.score_cohort_job(spark, sf001, LocalRiskModel(), table=table, run="tuesday")
     assert spark.read.parquet(table).count() == 2 * first
+
+
+def test_long_bodies_are_held_a_few_at_a_time(spark):
+    def held(body, request_id):
+        """Answers with the most bodies that any frame in this process holds."""
+        import gc
+        return 200, str(max(len(o) for o in gc.get_objects() if isinstance(o, pd.DataFrame) and "body" in o))
+
+    bodies = spark.range(0, 40, 1, 1).select(
+        F.col("id").cast("int").alias("batch_no"), F.lit(1).alias("n_rows"), F.repeat(F.lit("x"), 1_000_000).alias("body"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    got = D.send(bodies, held, "test").collect()
+    assert len(got) == 40 and max(int(r.response) for r in got) <= 10
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
